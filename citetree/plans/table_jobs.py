@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citetree.operators import analysis as ana
+from citetree.operators import history as his
+from citetree.operators import quality as qua
 from citetree.operators import report as rep
 from citetree.operators import vocabulary as voc
 from citetree.operators.annotate import annotate
 from citetree.operators.vocabulary import Vocabulary
-from citetree.sources.tables import read_citations_table, read_vocabulary_table
+from citetree.sources.tables import read_citations_table, read_deletes_table, read_vocabulary_table
 
 
 def _vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
@@ -91,3 +94,96 @@ def major_topic_subtree_report(spark: SparkSession, folder: str, root: str = "A1
 
 def top_level_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rep.top_level_category_counts(read_citations_table(spark, folder), _vocabulary(spark, folder))
+
+
+def subtree_report(spark: SparkSession, folder: str, root: str = "A11") -> DataFrame:
+    """Job two over annotations derived from the tables (no intermediate files)."""
+    vocab = _vocabulary(spark, folder)
+    return rep.report_from_annotations(annotate(read_citations_table(spark, folder), vocab), vocab, root)
+
+
+# --- analyses over annotations ----------------------------------------------------
+
+def _with_vocab(fn):
+    def job(spark: SparkSession, folder: str, **params) -> DataFrame:
+        return fn(read_citations_table(spark, folder), _vocabulary(spark, folder), **params)
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+information_content = _with_vocab(ana.information_content)
+node_share_of_citations = _with_vocab(ana.node_share_of_citations)
+depth_profile = _with_vocab(ana.depth_profile)
+unnamed_nodes = _with_vocab(ana.unnamed_nodes)
+node_year_counts = _with_vocab(ana.node_year_counts)
+approx_subtree_report = _with_vocab(ana.approx_subtree_report)
+sampled_subtree_report = _with_vocab(ana.sampled_subtree_report)
+subtree_citations = _with_vocab(ana.subtree_citations)
+citation_node_sets = _with_vocab(ana.citation_node_sets)
+journal_category_counts = _with_vocab(ana.journal_category_counts)
+status_category_counts = _with_vocab(ana.status_category_counts)
+top_nodes_per_journal = _with_vocab(ana.top_nodes_per_journal)
+descriptor_citation_counts = _with_vocab(ana.descriptor_citation_counts)
+top_descriptors_per_year = _with_vocab(ana.top_descriptors_per_year)
+emerging_descriptors = _with_vocab(ana.emerging_descriptors)
+descriptor_cooccurrence = _with_vocab(ana.descriptor_cooccurrence)
+category_pair_counts = _with_vocab(ana.category_pair_counts)
+descriptor_similarity_topk = _with_vocab(ana.descriptor_similarity_topk)
+preview_annotations = _with_vocab(ana.preview_annotations)
+unknown_descriptors = _with_vocab(qua.unknown_descriptors)
+file_run_summary = _with_vocab(qua.file_run_summary)
+
+
+def approx_top_descriptors(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    return ana.top_descriptors(read_citations_table(spark, folder), k)
+
+
+def approx_headings_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return ana.approx_headings_quantiles(read_citations_table(spark, folder))
+
+
+# --- record quality and history ---------------------------------------------------
+
+def validate_citations(spark: SparkSession, folder: str) -> DataFrame:
+    return qua.citation_problems(read_citations_table(spark, folder))
+
+
+def headings_per_citation_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return qua.headings_histogram(read_citations_table(spark, folder))
+
+
+def repeated_headings(spark: SparkSession, folder: str) -> DataFrame:
+    return qua.repeated_headings(read_citations_table(spark, folder))
+
+
+def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    return his.duplicate_records(read_citations_table(spark, folder))
+
+
+def late_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return his.late_revisions(read_citations_table(spark, folder))
+
+
+def pmid_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    return his.pmid_version_history(read_citations_table(spark, folder), read_deletes_table(spark, folder))
+
+
+def deletion_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return his.deletion_outcomes(read_citations_table(spark, folder), read_deletes_table(spark, folder))
+
+
+def merge_citation_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The current citation table after replaying every file and notice."""
+    return his.current_citations(read_citations_table(spark, folder), read_deletes_table(spark, folder))
+
+
+def annotate_current_citations(spark: SparkSession, folder: str) -> DataFrame:
+    current = merge_citation_updates(spark, folder)
+    return annotate(current, _vocabulary(spark, folder))
+
+
+def current_subtree_report(spark: SparkSession, folder: str, root: str = "A11") -> DataFrame:
+    current = merge_citation_updates(spark, folder)
+    return rep.subtree_report(current, _vocabulary(spark, folder), root)
