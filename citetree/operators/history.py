@@ -84,7 +84,9 @@ def replay_events(citations: DataFrame, deletes: DataFrame) -> DataFrame:
 
 def latest_events(events: DataFrame) -> DataFrame:
     """Per key, the event with the greatest position (tombstones included)."""
-    return events.groupBy("pmid", "version").agg(F.max_by("record", "pos").alias("record"), F.max("pos").alias("pos"))
+    return events.groupBy("pmid", "version").agg(
+        F.max("pos").alias("pos"), F.max_by("record", "pos").alias("record")
+    )
 
 
 def current_from_latest(latest: DataFrame) -> DataFrame:
