@@ -87,12 +87,16 @@ def node_year_counts(citations: DataFrame, vocabulary: Vocabulary, root: str = "
     return count_citations(ann, by=("tree_number", "pub_year"))
 
 
-def approx_subtree_report(citations: DataFrame, vocabulary: Vocabulary, root: str = "A11", rsd: float = 0.02) -> DataFrame:
-    """The subtree report with HyperLogLog++ distinct counts: one fixed-size
-    sketch per node instead of a shuffle of (node, pmid) pairs. Small counts
-    fall in the sketch's linear-counting range and come out near exact."""
+def approx_subtree_report(citations: DataFrame, vocabulary: Vocabulary, root: str = "A11", lg_k: int = 14) -> DataFrame:
+    """The subtree report with approximate distinct counts from HyperLogLog
+    sketches: each task keeps one mergeable sketch per node (at most 2**lg_k
+    registers, relative error about 1.04 / 2**(lg_k/2)) and only sketches are
+    shuffled, instead of (node, pmid) pairs. Sketches of small nodes stay in
+    their exact list mode, so small counts come out exact or nearly so."""
     ann = annotate(citations, vocabulary, root=root)
-    counts = ann.groupBy("tree_number").agg(F.approx_count_distinct("pmid", rsd).alias("approx_count"))
+    counts = ann.groupBy("tree_number").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("pmid", lg_k)).alias("approx_count")
+    )
     return attach_names(counts, vocabulary).select("tree_number", "name", "approx_count").orderBy(
         F.desc("approx_count"), "tree_number"
     )
