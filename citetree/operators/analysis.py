@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from citetree.functions.paths import is_strictly_under, path_depth, top_segment
+from citetree.functions.paths import is_strictly_under, path_depth
 from citetree.operators.annotate import annotate, heading_rows
-from citetree.operators.report import attach_names, count_citations
+from citetree.operators.report import attach_names, count_citations, sort_by_count
 from citetree.operators.vocabulary import Vocabulary
-from citetree.sizing import broadcast_if_bounded
 
 
 def known_heading_rows(citations: DataFrame, vocabulary: Vocabulary, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -28,7 +27,7 @@ def descriptor_roots(vocabulary: Vocabulary) -> DataFrame:
     pairs = vocabulary.closure.where(path_depth("tree_number") == 1).select(
         "descriptor", F.col("tree_number").alias("root")
     )
-    return broadcast_if_bounded(pairs, vocabulary.broadcast_rows)
+    return vocabulary.side(pairs)
 
 
 def _total_annotated(annotations: DataFrame) -> Column:
@@ -97,9 +96,7 @@ def approx_subtree_report(citations: DataFrame, vocabulary: Vocabulary, root: st
     counts = ann.groupBy("tree_number").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("pmid", lg_k)).alias("approx_count")
     )
-    return attach_names(counts, vocabulary).select("tree_number", "name", "approx_count").orderBy(
-        F.desc("approx_count"), "tree_number"
-    )
+    return sort_by_count(attach_names(counts, vocabulary).select("tree_number", "name", "approx_count"), "approx_count")
 
 
 def sampled_subtree_report(
@@ -244,7 +241,7 @@ def descriptor_cooccurrence(citations: DataFrame, vocabulary: Vocabulary, min_ci
         .where(F.col("n") >= min_citations)
         .select("descriptor")
     )
-    sets = descriptor_sets(citations, vocabulary, keep=broadcast_if_bounded(frequent, vocabulary.broadcast_rows))
+    sets = descriptor_sets(citations, vocabulary, keep=vocabulary.side(frequent))
     pairs = sets.select(F.explode(_pairs_of(F.col("ds"))).alias("p"))
     return (
         pairs.groupBy(F.col("p.a").alias("descriptor_a"), F.col("p.b").alias("descriptor_b"))
@@ -287,7 +284,7 @@ def descriptor_similarity_topk(citations: DataFrame, vocabulary: Vocabulary, k:
     both = shared.select(F.col("a").alias("descriptor"), F.col("b").alias("other"), "shared").unionByName(
         shared.select(F.col("b").alias("descriptor"), F.col("a").alias("other"), "shared")
     )
-    sized = broadcast_if_bounded(sizes, vocabulary.broadcast_rows)
+    sized = vocabulary.side(sizes)
     scored = (
         both.join(sized.select("descriptor", F.col("n").alias("n_d")), "descriptor")
         .join(sized.select(F.col("descriptor").alias("other"), F.col("n").alias("n_o")), "other")

@@ -125,7 +125,7 @@ def file_run_summary(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     sizes = vocabulary.closure.groupBy("descriptor").agg(F.count(F.lit(1)).alias("nodes"))
     heads = citations.select("source_file", "pmid", F.explode("headings.descriptor").alias("descriptor"))
     per_file = (
-        heads.join(F.broadcast(sizes), "descriptor", "left")
+        heads.join(vocabulary.side(sizes), "descriptor", "left")
         .groupBy("source_file")
         .agg(
             F.count(F.when(F.col("nodes").isNull(), 1)).alias("unknown_headings"),

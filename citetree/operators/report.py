@@ -33,8 +33,12 @@ def attach_names(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def sort_by_count(report: DataFrame, count_col: str = "citation_count") -> DataFrame:
-    """Highest count first; ties by tree number ascending."""
-    return report.orderBy(F.desc(count_col), F.asc("tree_number"))
+    """Highest count first; ties by tree number ascending.
+
+    A report has one row per node, so it is bounded by the vocabulary; it is
+    sorted inside a single partition, which needs no sampling pass.
+    """
+    return report.repartition(1).sortWithinPartitions(F.desc(count_col), F.asc("tree_number"))
 
 
 def report_from_annotations(annotations: DataFrame, vocabulary: Vocabulary, root: str = "A11") -> DataFrame:
@@ -95,7 +99,7 @@ def multi_root_report(citations: DataFrame, vocabulary: Vocabulary, roots: list[
         "*",
         F.explode(F.slice(ancestor_paths("tree_number"), 1, path_depth("tree_number") - 1)).alias("root"),
     )
-    tagged = tagged.join(F.broadcast(root_df), "root", "left_semi")
+    tagged = tagged.join(vocabulary.side(root_df), "root", "left_semi")
     return attach_names(tagged, vocabulary).select("root", "tree_number", "name", "citation_count")
 
 

@@ -219,35 +219,48 @@ def validate_vocabulary(lines: DataFrame) -> DataFrame:
 class Vocabulary:
     """The vocabulary lines plus the derived sides the jobs join against.
 
-    ``lines`` has ``line_no, descriptor, name, tree_number``. The closure and
-    the name index are counted once before they are broadcast.
+    ``lines`` has ``line_no, descriptor, name, tree_number``. Every derived
+    side (closure pairs, names, known descriptors, any set of descriptors or
+    nodes) has at most as many rows as the vocabulary's lines times their
+    depths. That bound is computed once, in one pass over the lines, and
+    decides whether the sides are broadcast or joined with a shuffle.
     """
 
     def __init__(self, lines: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
         self.lines = lines.select("line_no", "descriptor", "name", "tree_number")
         self.broadcast_rows = broadcast_rows
 
+    @cached_property
+    def row_bound(self) -> int:
+        """Upper bound on the rows of any side derived from the vocabulary."""
+        depth = F.coalesce(path_depth(F.regexp_replace("tree_number", r"\.+$", "")), F.lit(0))
+        row = self.lines.agg(F.count(F.lit(1)).alias("n"), F.sum(depth).alias("d")).first()
+        return max(int(row.n or 0), int(row.d or 0))
+
+    @property
+    def broadcastable(self) -> bool:
+        return self.row_bound <= self.broadcast_rows
+
+    def side(self, df: DataFrame) -> DataFrame:
+        """Mark a vocabulary-derived side for broadcast when the bound allows."""
+        return F.broadcast(df) if self.broadcastable else df
+
     @cached_property
     def closure(self) -> DataFrame:
-        return broadcast_if_bounded(closure_pairs(self.lines), self.broadcast_rows)
+        return self.side(closure_pairs(self.lines))
 
     def closure_under(self, root: str) -> DataFrame:
         """Closure restricted to strict descendants of ``root`` (filter before the join)."""
-        pairs = closure_pairs(self.lines).where(F.col("tree_number").startswith(root + "."))
-        return broadcast_if_bounded(pairs, self.broadcast_rows)
+        return self.side(closure_pairs(self.lines).where(F.col("tree_number").startswith(root + ".")))
 
     @cached_property
     def names(self) -> DataFrame:
-        return broadcast_if_bounded(
-            name_index(self.lines).select("tree_number", "name"), self.broadcast_rows
-        )
+        return self.side(name_index(self.lines).select("tree_number", "name"))
 
     @cached_property
     def known_descriptors(self) -> DataFrame:
         """Distinct descriptors placed in the tree (exact strings)."""
-        return broadcast_if_bounded(
-            placements(self.lines).select("descriptor").distinct(), self.broadcast_rows
-        )
+        return self.side(placements(self.lines).select("descriptor").distinct())
 
 
 __all__ = [
