@@ -43,6 +43,18 @@ def ancestor_paths(path: Column | str) -> Column:
     )
 
 
+def explode_prefixes(df, path: str, keep: list[str], alias: str = "tree_number", depth_alias: str | None = None):
+    """One row per dotted prefix of ``path`` (trailing dots stripped), keeping
+    the ``keep`` columns. Uses ``posexplode`` over the split path and
+    ``substring_index``, so the whole step runs in generated code."""
+    stripped = strip_trailing_dots(path)
+    parts = df.select(*keep, stripped.alias("_p"), F.posexplode(F.split(stripped, r"\.", -1)).alias("_i", "_s"))
+    cols = [*keep, _prefix(F.col("_p"), F.col("_i") + 1).alias(alias)]
+    if depth_alias:
+        cols.append((F.col("_i") + 1).cast("int").alias(depth_alias))
+    return parts.select(*cols)
+
+
 def ancestors_with_steps(path: Column | str) -> Column:
     """Array of ``struct(ancestor, steps)`` from the path itself (steps 0) up to its root.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from citetree.functions.paths import (
     ancestor_paths,
     ancestors_with_steps,
+    explode_prefixes,
     parent_path,
     path_depth,
 )
@@ -36,11 +37,7 @@ def closure_pairs(lines: DataFrame) -> DataFrame:
     Trailing dots are stripped; ancestors come from the path string, so they
     need no line of their own.
     """
-    return (
-        placements(lines)
-        .select("descriptor", F.explode(ancestor_paths("tree_number")).alias("tree_number"))
-        .distinct()
-    )
+    return explode_prefixes(placements(lines), "tree_number", ["descriptor"]).distinct()
 
 
 def descriptor_closure(lines: DataFrame) -> DataFrame:
@@ -91,13 +88,8 @@ def descriptor_count(lines: DataFrame) -> DataFrame:
 
 def ancestor_path_rows(lines: DataFrame) -> DataFrame:
     """Every distinct raw tree number with each of its prefixes and their depth."""
-    return (
-        lines.where(F.col("tree_number").isNotNull())
-        .select("tree_number")
-        .distinct()
-        .select("tree_number", F.posexplode(ancestor_paths("tree_number")).alias("pos", "ancestor"))
-        .select("tree_number", "ancestor", (F.col("pos") + 1).cast("int").alias("depth"))
-    )
+    raw = lines.where(F.col("tree_number").isNotNull()).select("tree_number").distinct()
+    return explode_prefixes(raw, "tree_number", ["tree_number"], alias="ancestor", depth_alias="depth")
 
 
 def hierarchy_nodes(lines: DataFrame, placed_only: bool = True) -> DataFrame:
@@ -106,7 +98,7 @@ def hierarchy_nodes(lines: DataFrame, placed_only: bool = True) -> DataFrame:
     With ``placed_only`` only lines that also name a descriptor contribute.
     """
     src = placements(lines) if placed_only else lines.where(F.col("tree_number").isNotNull())
-    return src.select(F.explode(ancestor_paths("tree_number")).alias("tree_number")).distinct()
+    return explode_prefixes(src, "tree_number", []).distinct()
 
 
 def tree_edges(lines: DataFrame) -> DataFrame:

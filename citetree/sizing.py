@@ -31,6 +31,15 @@ def broadcast_if_bounded(df: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if row_count_at_most(df, limit) is not None else df
 
 
+def spread_partitions(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin repartition a scan that yields fewer partitions than the
+    cluster can run at once (one unsplittable gzip file, a single parquet row
+    group). A scan of many files already has enough partitions and is
+    returned unchanged, so large inputs pay no extra shuffle."""
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def shared_scratch(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint folder.
 

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citetree.sizing import spread_partitions
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_citations_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "citations")
+def read_citations_table(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    """The citations table; a scan with too few partitions is spread over the cluster."""
+    df = read_table(spark, folder, "citations")
+    return spread_partitions(df) if spread else df
 
 
 def read_deletes_table(spark: SparkSession, folder: str) -> DataFrame:
