@@ -15,6 +15,7 @@ from citetree.operators import history as his
 from citetree.operators import quality as qua
 from citetree.operators import report as rep
 from citetree.operators import similarity as sim
+from citetree.operators import suggest as sug
 from citetree.operators import vocabulary as voc
 from citetree.operators.annotate import annotate
 from citetree.operators.vocabulary import Vocabulary
@@ -135,6 +136,7 @@ descriptor_similarity_topk = _with_vocab(ana.descriptor_similarity_topk)
 preview_annotations = _with_vocab(ana.preview_annotations)
 unknown_descriptors = _with_vocab(qua.unknown_descriptors)
 similar_citations = _with_vocab(sim.similar_citations)
+suggest_headings_from_text = _with_vocab(sug.suggest_headings)
 file_run_summary = _with_vocab(qua.file_run_summary)
 
 
