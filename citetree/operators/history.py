@@ -56,19 +56,21 @@ def distinct_positions(citations: DataFrame) -> DataFrame:
     return citations.dropDuplicates(["source_file", "file_pos"])
 
 
-def replay_events(citations: DataFrame, deletes: DataFrame) -> DataFrame:
+def replay_events(citations: DataFrame, deletes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Records and notices as events ``pmid, version, pos, record``.
 
     ``pos`` orders events: file, then records before notices, then file_pos.
-    Notices carry a null record.
+    Notices carry a null record. ``columns`` limits the record to the columns
+    a caller needs, so the per-key reduction does not carry whole records.
     """
+    keep = RECORD_COLUMNS if columns is None else [c for c in RECORD_COLUMNS if c in set(columns) | {"pmid", "pmid_version"}]
     rec = citations.where(F.col("pmid").isNotNull()).select(
         "pmid",
         version_key().alias("version"),
         F.struct(
             "loaded_at", "source_file", F.lit(RECORD).alias("kind"), F.col("file_pos").alias("file_pos")
         ).alias("pos"),
-        F.struct(*[F.col(c) for c in RECORD_COLUMNS]).alias("record"),
+        F.struct(*[F.col(c) for c in keep]).alias("record"),
     )
     record_type = rec.schema["record"].dataType
     notes = deletes.where(F.col("pmid").isNotNull()).select(
@@ -92,16 +94,20 @@ def latest_events(events: DataFrame) -> DataFrame:
 def current_from_latest(latest: DataFrame) -> DataFrame:
     """Surviving keys with the winning record's columns; the version is the key's."""
     alive = latest.where(F.col("pos.kind") == RECORD)
+    fields = latest.schema["record"].dataType.fieldNames()
     cols = [
         F.col("version").alias("pmid_version") if c == "pmid_version" else F.col(f"record.{c}").alias(c)
-        for c in RECORD_COLUMNS
+        for c in fields
     ]
     return alive.select(*cols)
 
 
-def current_citations(citations: DataFrame, deletes: DataFrame) -> DataFrame:
-    """The current citation table: latest record per key unless deleted later."""
-    return current_from_latest(latest_events(replay_events(citations, deletes)))
+def current_citations(citations: DataFrame, deletes: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The current citation table: latest record per key unless deleted later.
+
+    ``columns`` restricts the returned record columns (pmid and pmid_version
+    are always kept)."""
+    return current_from_latest(latest_events(replay_events(citations, deletes, columns)))
 
 
 def deletion_outcomes(citations: DataFrame, deletes: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

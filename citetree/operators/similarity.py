@@ -47,6 +47,11 @@ def similar_sets(sets: DataFrame, threshold: float = 0.8, bands: int = 20, rows:
     """Pairs of distinct sets ``(set_a, set_b, jaccard)`` with set_a < set_b and
     exact Jaccard at least ``threshold``. ``sets`` has ``set_id, ds`` (one row
     per distinct sorted array)."""
+    # Signatures cost CPU, not bytes: spread the (small in bytes) set table over
+    # the configured shuffle partitions so adaptive coalescing does not pack it
+    # into a few tasks.
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = sets.repartition(partitions, "set_id")
     sig = sets.select("set_id", "ds", minhash_signature(F.col("ds"), bands * rows).alias("sig"))
     keyed = sig.select("set_id", F.explode(band_keys(F.col("sig"), bands, rows)).alias("k")).select(
         "set_id", "k.band", "k.key"

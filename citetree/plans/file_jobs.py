@@ -19,7 +19,7 @@ from citetree.operators import vocabulary as voc
 from citetree.operators.annotate import annotate, heading_rows
 from citetree.operators.vocabulary import Vocabulary
 from citetree.sources.annotation_csv import committed_files, read_annotations, write_annotation_run
-from citetree.sources.citation_xml import list_input_files, read_citation_records
+from citetree.sources.citation_xml import list_input_files, read_citations
 from citetree.sources.report_csv import write_report, write_reports_per_root
 from citetree.sources.vocabulary_csv import read_vocabulary_csv
 
@@ -38,7 +38,7 @@ def quarantine_null_pmid(records: DataFrame, quarantine: str | None) -> DataFram
 def citation_headings(spark: SparkSession, citations_path: str | list[str], quarantine: str | None = None) -> DataFrame:
     """Citation XML flattened to ``pmid, descriptor, major_topic``, one row per
     heading element of every record with a pmid."""
-    records = quarantine_null_pmid(read_citation_records(spark, citations_path), quarantine)
+    records = quarantine_null_pmid(read_citations(spark, citations_path), quarantine)
     return heading_rows(records)
 
 
@@ -56,7 +56,7 @@ def annotate_files(
     With a quarantine folder the parsed records are kept (memory, then disk)
     so the XML is parsed once for both outputs.
     """
-    records = read_citation_records(spark, citations_path)
+    records = read_citations(spark, citations_path)
     files = input_files if input_files is not None else list_input_files(spark, citations_path)
     if quarantine is not None:
         records = records.persist(StorageLevel.MEMORY_AND_DISK)

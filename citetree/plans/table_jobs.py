@@ -183,11 +183,16 @@ def merge_citation_updates(spark: SparkSession, folder: str) -> DataFrame:
     return his.current_citations(read_citations_table(spark, folder), read_deletes_table(spark, folder))
 
 
+def _current_headings(spark: SparkSession, folder: str) -> DataFrame:
+    """Current citations carrying only what annotation needs."""
+    return his.current_citations(
+        read_citations_table(spark, folder), read_deletes_table(spark, folder), columns=["headings"]
+    )
+
+
 def annotate_current_citations(spark: SparkSession, folder: str) -> DataFrame:
-    current = merge_citation_updates(spark, folder)
-    return annotate(current, _vocabulary(spark, folder))
+    return annotate(_current_headings(spark, folder), _vocabulary(spark, folder))
 
 
 def current_subtree_report(spark: SparkSession, folder: str, root: str = "A11") -> DataFrame:
-    current = merge_citation_updates(spark, folder)
-    return rep.subtree_report(current, _vocabulary(spark, folder), root)
+    return rep.subtree_report(_current_headings(spark, folder), _vocabulary(spark, folder), root)

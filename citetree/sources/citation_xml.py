@@ -68,7 +68,7 @@ def xml_records(xml: DataFrame, full: bool = False) -> DataFrame:
     )
 
 
-def read_citation_records(spark: SparkSession, path: str | list[str], full: bool = False) -> DataFrame:
+def read_citations(spark: SparkSession, path: str | list[str], full: bool = False) -> DataFrame:
     """Citation records from XML with ``pmid, pmid_version, headings, source_path``."""
     return xml_records(read_citation_xml(spark, path, full), full)
 

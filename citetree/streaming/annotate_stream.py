@@ -31,7 +31,8 @@ def start_annotation_stream(
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    vocabulary.closure  # size-checked once here, reused by every batch
+    # The closure is small and reused by every micro-batch: keep it cached.
+    vocabulary.closure.persist()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)

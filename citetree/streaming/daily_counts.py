@@ -31,6 +31,8 @@ def start_daily_node_counts(
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
+    # The closure is small and reused by every micro-batch: keep it cached.
+    vocabulary.closure_under(root).persist()
     records = citation_table_stream(spark, landing, files_per_batch).withColumn(
         "day_ts", F.date_trunc("day", "loaded_at")
     )

@@ -31,6 +31,8 @@ def start_subtree_count_stream(
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
+    # The closure is small and reused by every micro-batch: keep it cached.
+    vocabulary.closure_under(root).persist()
     records = citation_table_stream(spark, landing, files_per_batch)
     pairs = annotate(records, vocabulary, root=root).select("tree_number", "pmid").dropDuplicates()
     counts = pairs.groupBy("tree_number").agg(F.count(F.lit(1)).alias("citation_count"))
