@@ -157,20 +157,36 @@ def pmid_version_history(citations: DataFrame, deletes: DataFrame) -> DataFrame:
 
 def late_revisions(citations: DataFrame) -> DataFrame:
     """Records stating an older revision date than an earlier record of the
-    same pmid. A running maximum per pmid in replay order (a streaming window
-    frame, constant memory per task)."""
+    same pmid (replay order: file, then file_pos).
+
+    The greatest earlier date is split in two parts so that no task ever holds
+    all deliveries of one pmid:
+
+    * across files: the greatest date per (pmid, file), an aggregate combined
+      map-side, then a running maximum over each pmid's files (one row per
+      file that delivered the pmid);
+    * inside the record's own file: a running maximum over the records of that
+      pmid in that file (bounded by the size of one delivered file).
+    """
     recs = distinct_positions(
         citations.where(F.col("pmid").isNotNull() & F.col("date_revised").isNotNull())
     ).select("pmid", "source_file", "file_pos", "loaded_at", "date_revised")
-    w = (
-        Window.partitionBy("pmid")
-        .orderBy("loaded_at", "source_file", "file_pos")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    per_file = recs.groupBy("pmid", "loaded_at", "source_file").agg(F.max("date_revised").alias("file_max"))
+    files_before = (
+        Window.partitionBy("pmid").orderBy("loaded_at", "source_file").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    earlier_files = per_file.select(
+        "pmid", "source_file", F.max("file_max").over(files_before).alias("earlier_files_max")
+    )
+    in_file_before = (
+        Window.partitionBy("pmid", "source_file").orderBy("file_pos").rowsBetween(Window.unboundedPreceding, -1)
     )
+    with_in_file = recs.select("*", F.max("date_revised").over(in_file_before).alias("in_file_max"))
+    prior = F.greatest("earlier_files_max", "in_file_max")
     return (
-        recs.select("*", F.max("date_revised").over(w).alias("prior_date_revised"))
+        with_in_file.join(earlier_files, ["pmid", "source_file"])
+        .select("pmid", "source_file", "file_pos", "date_revised", prior.alias("prior_date_revised"))
         .where(F.col("date_revised") < F.col("prior_date_revised"))
-        .select("pmid", "source_file", "file_pos", "date_revised", "prior_date_revised")
     )
 
 
