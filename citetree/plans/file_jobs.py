@@ -25,7 +25,11 @@ from citetree.sources.vocabulary_csv import read_vocabulary_csv
 
 
 def load_vocabulary(spark: SparkSession, vocabulary_path: str) -> Vocabulary:
-    return Vocabulary(read_vocabulary_csv(spark, vocabulary_path))
+    """Parse and number the vocabulary file once and keep the lines cached:
+    every derived side (bound, closure, names) reads them again. The lines are
+    bounded by the vocabulary; a lost cache block is rebuilt from the file."""
+    lines = read_vocabulary_csv(spark, vocabulary_path).persist(StorageLevel.MEMORY_AND_DISK)
+    return Vocabulary(lines)
 
 
 def quarantine_null_pmid(records: DataFrame, quarantine: str | None) -> DataFrame:
