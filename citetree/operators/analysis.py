@@ -7,6 +7,7 @@ hot group such as a very common descriptor or journal over all partitions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -268,11 +269,14 @@ def descriptor_similarity_topk(citations: DataFrame, vocabulary: Vocabulary, k:
     """For each descriptor, the ``k`` descriptors with the highest Jaccard
     similarity of their citation sets (ties by the other id ascending).
 
-    Shared counts come from pairs formed inside each citation's set; set sizes
-    from the same sets. Each descriptor's candidates are bounded by the
-    vocabulary, so the ranking window fits one task.
+    The per-citation descriptor sets are built once and kept (memory, then
+    disk): set sizes and shared counts both come from them, so the citations
+    are scanned once. Shared counts come from pairs formed inside each set;
+    sizes are bounded by the vocabulary and joined as a broadcast side. Each
+    descriptor's candidates are bounded by the vocabulary, so the ranking
+    window fits one task.
     """
-    sets = descriptor_sets(citations, vocabulary)
+    sets = descriptor_sets(citations, vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = sets.select(F.explode("ds").alias("descriptor")).groupBy("descriptor").agg(
         F.count(F.lit(1)).alias("n")
     )

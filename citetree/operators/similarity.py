@@ -11,11 +11,14 @@ of 8 rows a pair at Jaccard 0.8 is found with probability
 Citations with identical sets are collapsed to one set first: they are
 similar to each other with Jaccard 1, and hashing work is done once per
 distinct set. Pairs between members of the same set, and between members of
-two similar sets, are the result itself and are produced by joins on set ids.
+two similar sets, are the result itself and are produced by joins on set ids;
+a set shared by very many citations is a skewed join key, which adaptive
+execution splits across tasks.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,10 +84,13 @@ def similar_citations(
 ) -> DataFrame:
     """Pairs ``pmid_a < pmid_b`` whose known-descriptor sets (at least
     ``min_set_size`` each) have exact Jaccard at least ``threshold``."""
+    # Members feed the distinct sets and both sides of the pair expansion, so
+    # they are kept (memory, then disk) instead of being rebuilt from the scan.
     members = (
         descriptor_sets(citations, vocabulary)
         .where(F.size("ds") >= min_set_size)
         .select("pmid", "ds", F.sha2(F.array_join("ds", "\u0001"), 256).alias("set_id"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     sets = members.select("set_id", "ds").dropDuplicates(["set_id"])
     pairs = similar_sets(sets, threshold, bands, rows)
