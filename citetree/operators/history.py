@@ -190,6 +190,64 @@ def late_revisions(citations: DataFrame) -> DataFrame:
     )
 
 
+def heading_revisions(citations: DataFrame) -> DataFrame:
+    """What each re-delivery of a citation version changed in its indexing.
+
+    For every record of a key ``(pmid, pmid_version or 1)`` after its first
+    delivery (replay order; a position read twice counts once): the distinct
+    non-null descriptors it adds and removes relative to the key's previous
+    record. Only records that change something are returned.
+
+    The previous record is found without gathering a key's deliveries in one
+    task: inside a file by a window over (key, file) in file_pos order, and
+    across files from each file's last record of the key, shifted by a window
+    over the key's files (one row per file).
+    """
+    key = ["pmid", "version"]
+    recs = distinct_positions(citations.where(F.col("pmid").isNotNull())).select(
+        "pmid",
+        version_key().alias("version"),
+        "loaded_at",
+        "source_file",
+        "file_pos",
+        F.array_sort(
+            F.array_distinct(F.filter(F.coalesce(F.col("headings.descriptor"), F.array()), lambda d: d.isNotNull()))
+        ).alias("ds"),
+    )
+    in_file = Window.partitionBy(*key, "source_file").orderBy("file_pos")
+    recs = recs.select(
+        "*",
+        F.lag("ds").over(in_file).alias("prev_in_file"),
+        F.lag("file_pos").over(in_file).alias("prev_pos_in_file"),
+    )
+    last_in_file = recs.groupBy(*key, "loaded_at", "source_file").agg(
+        F.max_by("ds", "file_pos").alias("last_ds"), F.max("file_pos").alias("last_pos")
+    )
+    by_file = Window.partitionBy(*key).orderBy("loaded_at", "source_file")
+    prev_file = last_in_file.select(
+        *key,
+        "source_file",
+        F.lag("last_ds").over(by_file).alias("prev_file_ds"),
+        F.lag("source_file").over(by_file).alias("prev_file"),
+        F.lag("last_pos").over(by_file).alias("prev_file_pos"),
+    )
+    joined = recs.join(prev_file, [*key, "source_file"])
+    same_file = F.col("prev_pos_in_file").isNotNull()
+    prev_ds = F.when(same_file, F.col("prev_in_file")).otherwise(F.col("prev_file_ds"))
+    has_prev = same_file | F.col("prev_file").isNotNull()
+    out = joined.where(has_prev).select(
+        "pmid",
+        F.col("version").alias("pmid_version"),
+        "source_file",
+        "file_pos",
+        F.when(same_file, F.col("source_file")).otherwise(F.col("prev_file")).alias("previous_source_file"),
+        F.when(same_file, F.col("prev_pos_in_file")).otherwise(F.col("prev_file_pos")).alias("previous_file_pos"),
+        F.array_except("ds", prev_ds).alias("added"),
+        F.array_except(prev_ds, "ds").alias("removed"),
+    )
+    return out.where((F.size("added") > 0) | (F.size("removed") > 0))
+
+
 def duplicate_records(citations: DataFrame) -> DataFrame:
     """Positions read more than once, with their pmid and number of copies."""
     return (

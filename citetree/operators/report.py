@@ -113,3 +113,19 @@ def top_level_category_counts(citations: DataFrame, vocabulary: Vocabulary) -> D
     )
     names = vocabulary.names.withColumnRenamed("tree_number", "root")
     return agg.join(names, "root", "left").select("root", "name", "citation_count", "headings")
+
+
+def report_drift(delivered: DataFrame, current: DataFrame, vocabulary: Vocabulary, root: str = "A11") -> DataFrame:
+    """Per node below ``root``: distinct citations over every delivered record
+    and over the current citations only, and how many the updates and
+    deletions removed. Nodes present in either report appear."""
+    before = count_citations(annotate(delivered, vocabulary, root=root), alias="delivered_count")
+    after = count_citations(annotate(current, vocabulary, root=root), alias="current_count")
+    both = before.join(after, "tree_number", "full_outer")
+    return attach_names(both, vocabulary).select(
+        "tree_number",
+        "name",
+        F.coalesce("delivered_count", F.lit(0)).alias("delivered_count"),
+        F.coalesce("current_count", F.lit(0)).alias("current_count"),
+        (F.coalesce("delivered_count", F.lit(0)) - F.coalesce("current_count", F.lit(0))).alias("removed"),
+    )

@@ -196,3 +196,14 @@ def annotate_current_citations(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_subtree_report(spark: SparkSession, folder: str, root: str = "A11") -> DataFrame:
     return rep.subtree_report(_current_headings(spark, folder), _vocabulary(spark, folder), root)
+
+
+def heading_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return his.heading_revisions(read_citations_table(spark, folder))
+
+
+def report_drift(spark: SparkSession, folder: str, root: str = "A11") -> DataFrame:
+    """Delivered versus current distinct citations per node below ``root``."""
+    return rep.report_drift(
+        read_citations_table(spark, folder), _current_headings(spark, folder), _vocabulary(spark, folder), root
+    )
