@@ -5,6 +5,8 @@
     python -m citetree reports   --tables folder/ --output reports/ [--roots A11,C04]
     python -m citetree merge     --tables folder/ --table current/
     python -m citetree validate  --vocabulary tree.csv.gz --accepted accepted/
+    python -m citetree stream-annotate --landing in/ --vocabulary tree.csv.gz --output ann/ --checkpoint ck/ [--interval '5 minutes']
+    python -m citetree stream-merge    --landing in/ --notices notices/ --table current/ --checkpoint ck/ [--interval '5 minutes']
 
 ``annotate`` is restartable: it annotates only files its output folder has not
 recorded yet. The session comes from ``SparkSession.builder.getOrCreate()``, so
@@ -21,6 +23,8 @@ from pyspark.sql import SparkSession
 from citetree.operators.vocabulary import Vocabulary
 from citetree.plans import current_table, file_jobs
 from citetree.sources.tables import read_citations_table, read_deletes_table, read_vocabulary_table
+from citetree.streaming.annotate_stream import start_annotation_stream
+from citetree.streaming.merge_stream import start_current_table_stream
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -48,6 +52,19 @@ def _parser() -> argparse.ArgumentParser:
     v.add_argument("--vocabulary", required=True)
     v.add_argument("--accepted", required=True)
     v.add_argument("--problems")
+    sa = sub.add_parser("stream-annotate", help="annotate citation XML files as they land")
+    sa.add_argument("--landing", required=True)
+    sa.add_argument("--vocabulary", required=True)
+    sa.add_argument("--output", required=True)
+    sa.add_argument("--checkpoint", required=True)
+    sa.add_argument("--quarantine")
+    sa.add_argument("--interval", help="run continuously at this interval; default: drain and stop")
+    sm = sub.add_parser("stream-merge", help="merge record and notice files into the current table as they land")
+    sm.add_argument("--landing", required=True)
+    sm.add_argument("--notices", required=True)
+    sm.add_argument("--table", required=True)
+    sm.add_argument("--checkpoint", required=True)
+    sm.add_argument("--interval")
     return p
 
 
@@ -72,6 +89,17 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.table, read_citations_table(spark, args.tables, spread=False), read_deletes_table(spark, args.tables)
         )
         print(f"committed snapshot: {sid}")
+    elif args.command == "stream-annotate":
+        vocab = file_jobs.load_vocabulary(spark, args.vocabulary)
+        start_annotation_stream(
+            spark, args.landing, vocab, args.output, args.checkpoint, args.quarantine,
+            available_now=args.interval is None, interval=args.interval,
+        ).awaitTermination()
+    elif args.command == "stream-merge":
+        start_current_table_stream(
+            spark, args.landing, args.notices, args.table, args.checkpoint,
+            available_now=args.interval is None, interval=args.interval,
+        ).awaitTermination()
     elif args.command == "validate":
         problems = file_jobs.validate_vocabulary_file(spark, args.vocabulary, args.accepted)
         if args.problems:

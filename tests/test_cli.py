@@ -27,3 +27,16 @@ def test_multi_root_files_and_merge(spark, small, scratch):
     table = os.path.join(scratch, "current")
     assert main(["merge", "--tables", small, "--table", table]) == 0
     assert main(["merge", "--tables", small, "--table", table]) == 0
+
+
+def test_stream_annotate_from_the_command_line(spark, scratch):
+    from citetree.sources.annotation_csv import read_annotations
+
+    landing = os.path.join(scratch, "landing")
+    write_gz(landing, "set.xml.gz", CITATIONS)
+    vocab = write_gz(os.path.join(scratch, "v"), "tree.csv.gz", VOCABULARY)
+    out, ck = os.path.join(scratch, "ann"), os.path.join(scratch, "ck")
+    args = ["stream-annotate", "--landing", landing, "--vocabulary", vocab, "--output", out, "--checkpoint", ck]
+    assert main(args) == 0
+    assert main(args) == 0  # restart: nothing new, nothing doubled
+    assert read_annotations(spark, out).count() == 24
