@@ -1,4 +1,4 @@
-"""DuckDB reference SQL stating what each table job returns.
+"""DuckDB SQL stating the expected result of each table job.
 
 Each ``<name>.sql`` is one query over the tables ``citations``,
 ``citation_deletes`` and ``descriptor_tree``. It may use the shared

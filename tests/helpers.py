@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL, as multisets."""
+"""Comparison of Spark results with DuckDB expected-result SQL, as multisets."""
 
 from __future__ import annotations
 

@@ -1,13 +1,13 @@
-"""Every table job that has reference SQL returns exactly the SQL's rows,
+"""Every table job that has expected-result SQL returns exactly the SQL's rows,
 on the small tables and on the odd copy (nulls, repeats, repeated keys)."""
 
 import pytest
 
-from citetree.plans import sql as reference_sql
+from citetree.plans import sql as expected_sql
 from citetree.plans import table_jobs
 from tests.helpers import assert_same_rows, duckdb_rows, rows_of_spark
 
-JOBS = {name: getattr(table_jobs, name) for name in reference_sql.names() if hasattr(table_jobs, name)}
+JOBS = {name: getattr(table_jobs, name) for name in expected_sql.names() if hasattr(table_jobs, name)}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -15,16 +15,16 @@ JOBS = {name: getattr(table_jobs, name) for name in reference_sql.names() if has
 def test_job_matches_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     actual = rows_of_spark(JOBS[name](spark, folder))
-    expected = duckdb_rows(folder, reference_sql.load(name))
+    expected = duckdb_rows(folder, expected_sql.load(name))
     assert_same_rows(actual, expected)
 
 
 def test_every_sql_has_a_job():
-    missing = [n for n in reference_sql.names() if n not in JOBS]
+    missing = [n for n in expected_sql.names() if n not in JOBS]
     assert not missing or all(n in EXTERNAL_SQL for n in missing), missing
 
 
-# Reference SQL for jobs that read delivered files rather than the tables;
+# Expected-result SQL for jobs that read delivered files rather than the tables;
 # their tests live with the file-based jobs.
 EXTERNAL_SQL = {
     "annotate_citations",
