@@ -5,6 +5,7 @@
     python -m citetree reports   --tables folder/ --output reports/ [--roots A11,C04]
     python -m citetree merge     --tables folder/ --table current/
     python -m citetree validate  --vocabulary tree.csv.gz --accepted accepted/
+    python -m citetree vocabulary --vocabulary tree.csv.gz --output vocab/
     python -m citetree stream-annotate --landing in/ --vocabulary tree.csv.gz --output ann/ --checkpoint ck/ [--interval '5 minutes']
     python -m citetree stream-merge    --landing in/ --notices notices/ --table current/ --checkpoint ck/ [--interval '5 minutes']
 
@@ -52,6 +53,9 @@ def _parser() -> argparse.ArgumentParser:
     v.add_argument("--vocabulary", required=True)
     v.add_argument("--accepted", required=True)
     v.add_argument("--problems")
+    vb = sub.add_parser("vocabulary", help="write the vocabulary's lines, closure and names as parquet")
+    vb.add_argument("--vocabulary", required=True)
+    vb.add_argument("--output", required=True)
     sa = sub.add_parser("stream-annotate", help="annotate citation XML files as they land")
     sa.add_argument("--landing", required=True)
     sa.add_argument("--vocabulary", required=True)
@@ -100,6 +104,8 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.landing, args.notices, args.table, args.checkpoint,
             available_now=args.interval is None, interval=args.interval,
         ).awaitTermination()
+    elif args.command == "vocabulary":
+        file_jobs.load_vocabulary(spark, args.vocabulary).save(args.output)
     elif args.command == "validate":
         problems = file_jobs.validate_vocabulary_file(spark, args.vocabulary, args.accepted)
         if args.problems:

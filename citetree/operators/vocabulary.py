@@ -218,9 +218,39 @@ class Vocabulary:
     decides whether the sides are broadcast or joined with a shuffle.
     """
 
-    def __init__(self, lines: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+    def __init__(
+        self,
+        lines: DataFrame,
+        broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+        closure_pairs: DataFrame | None = None,
+        names: DataFrame | None = None,
+    ):
         self.lines = lines.select("line_no", "descriptor", "name", "tree_number")
         self.broadcast_rows = broadcast_rows
+        self._closure_pairs = closure_pairs
+        self._names = names
+
+    def save(self, folder: str, mode: str = "overwrite") -> None:
+        """Write the lines, the closure pairs and the name index as parquet
+        tables, so that later jobs read them instead of deriving them."""
+        base = folder.rstrip("/")
+        self.lines.write.mode(mode).parquet(f"{base}/lines")
+        closure_pairs(self.lines).write.mode(mode).parquet(f"{base}/closure")
+        name_index(self.lines).write.mode(mode).parquet(f"{base}/names")
+
+    @classmethod
+    def load(cls, spark, folder: str, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> "Vocabulary":
+        """A vocabulary whose closure and names come from tables written by ``save``."""
+        base = folder.rstrip("/")
+        return cls(
+            spark.read.parquet(f"{base}/lines"),
+            broadcast_rows,
+            closure_pairs=spark.read.parquet(f"{base}/closure"),
+            names=spark.read.parquet(f"{base}/names").select("tree_number", "name"),
+        )
+
+    def _pairs(self) -> DataFrame:
+        return self._closure_pairs if self._closure_pairs is not None else closure_pairs(self.lines)
 
     @cached_property
     def row_bound(self) -> int:
@@ -239,15 +269,16 @@ class Vocabulary:
 
     @cached_property
     def closure(self) -> DataFrame:
-        return self.side(closure_pairs(self.lines))
+        return self.side(self._pairs())
 
     def closure_under(self, root: str) -> DataFrame:
         """Closure restricted to strict descendants of ``root`` (filter before the join)."""
-        return self.side(closure_pairs(self.lines).where(F.col("tree_number").startswith(root + ".")))
+        return self.side(self._pairs().where(F.col("tree_number").startswith(root + ".")))
 
     @cached_property
     def names(self) -> DataFrame:
-        return self.side(name_index(self.lines).select("tree_number", "name"))
+        names = self._names if self._names is not None else name_index(self.lines).select("tree_number", "name")
+        return self.side(names)
 
     @cached_property
     def known_descriptors(self) -> DataFrame:

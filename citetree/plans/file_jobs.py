@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +26,17 @@ from citetree.sources.vocabulary_csv import read_vocabulary_csv
 
 
 def load_vocabulary(spark: SparkSession, vocabulary_path: str) -> Vocabulary:
-    """Parse and number the vocabulary file once and keep the lines cached:
+    """The vocabulary from its CSV file, or from a folder written by
+    ``Vocabulary.save`` (closure and names precomputed).
+
+    A CSV file is parsed and numbered once and its lines are kept cached:
     every derived side (bound, closure, names) reads them again. The lines are
     bounded by the vocabulary; a lost cache block is rebuilt from the file."""
-    lines = read_vocabulary_csv(spark, vocabulary_path).persist(StorageLevel.MEMORY_AND_DISK)
-    return Vocabulary(lines)
+    try:
+        return Vocabulary.load(spark, vocabulary_path)
+    except AnalysisException:
+        lines = read_vocabulary_csv(spark, vocabulary_path).persist(StorageLevel.MEMORY_AND_DISK)
+        return Vocabulary(lines)
 
 
 def quarantine_null_pmid(records: DataFrame, quarantine: str | None) -> DataFrame:

@@ -40,3 +40,14 @@ def test_stream_annotate_from_the_command_line(spark, scratch):
     assert main(args) == 0
     assert main(args) == 0  # restart: nothing new, nothing doubled
     assert read_annotations(spark, out).count() == 24
+
+
+def test_saved_vocabulary_gives_the_same_report(spark, scratch):
+    xml = write_gz(os.path.join(scratch, "in"), "set.xml.gz", CITATIONS)
+    vocab = write_gz(os.path.join(scratch, "v"), "tree.csv.gz", VOCABULARY)
+    saved, ann, rep = (os.path.join(scratch, n) for n in ("vocab", "ann", "rep"))
+    assert main(["vocabulary", "--vocabulary", vocab, "--output", saved]) == 0
+    assert main(["annotate", "--citations", xml, "--vocabulary", saved, "--output", ann]) == 0
+    assert main(["report", "--annotations", ann, "--vocabulary", saved, "--output", rep]) == 0
+    files = glob.glob(os.path.join(rep, "part-*.csv"))
+    assert len(files) == 1 and open(files[0], encoding="utf-8").read() == EXPECTED_REPORT
