@@ -77,10 +77,17 @@ def train(
     min_pair: int = 5,
     min_z: float = 4.0,
     k: int = 5,
+    only_tokens: DataFrame | None = None,
 ) -> NaiveBayesModel:
+    """Learn priors and token evidence. ``only_tokens`` (a ``token`` column)
+    limits the evidence to tokens that the documents to be scored contain:
+    other tokens can never contribute to a score, so this is exact and keeps
+    the token-descriptor pairs proportional to what is needed."""
     labelled = doc_labels.select("pmid").distinct()
     n_docs = labelled.select(F.count(F.lit(1))).scalar()
     tokens = doc_tokens.join(labelled, "pmid", "left_semi")
+    if only_tokens is not None:
+        tokens = tokens.join(only_tokens, "token", "left_semi")
     df_t = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n_t"))
     useful = df_t.where((F.col("n_t") >= min_df) & (F.col("n_t") <= F.lit(max_df_fraction) * n_docs)).select("token")
     tokens = tokens.join(useful, "token", "left_semi")
@@ -139,8 +146,10 @@ def suggest_headings(citations: DataFrame, vocabulary: Vocabulary, k: int = 5) -
     from every pmid that has at least one known descriptor."""
     tokens = document_tokens(citations).persist(StorageLevel.MEMORY_AND_DISK)
     labels = document_labels(citations, vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
-    model = train(tokens, labels, vocabulary, k=k)
-    return score(model, tokens, unindexed_pmids(citations), k)
+    targets = unindexed_pmids(citations)
+    needed = tokens.join(targets, "pmid", "left_semi").select("token").distinct()
+    model = train(tokens, labels, vocabulary, k=k, only_tokens=needed)
+    return score(model, tokens, targets, k)
 
 
 def held_out_precision(
@@ -153,7 +162,14 @@ def held_out_precision(
     labels = document_labels(citations, vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("pmid")), F.lit(1000)) / F.lit(1000.0)
     test_ids = labels.select("pmid").distinct().where(u < holdout)
-    model = train(tokens.join(test_ids, "pmid", "left_anti"), labels.join(test_ids, "pmid", "left_anti"), vocabulary, k=k)
+    needed = tokens.join(test_ids, "pmid", "left_semi").select("token").distinct()
+    model = train(
+        tokens.join(test_ids, "pmid", "left_anti"),
+        labels.join(test_ids, "pmid", "left_anti"),
+        vocabulary,
+        k=k,
+        only_tokens=needed,
+    )
     test_labels = labels.join(test_ids, "pmid", "left_semi")
     hits = score(model, tokens, test_ids, k).join(test_labels, ["pmid", "descriptor"], "left_semi").count()
     base_hits = test_labels.where(F.col("descriptor").isin(model.top_prior)).count()
