@@ -78,9 +78,10 @@ def name_index(lines: DataFrame) -> DataFrame:
 
 
 def descriptor_count(lines: DataFrame) -> DataFrame:
-    """One row: distinct descriptors placed in the tree, and the number of such lines."""
-    placed = placements(lines)
-    return placed.agg(
+    """One row: distinct non-null descriptors among lines that carry a tree
+    number, and the number of lines that carry a tree number."""
+    in_tree = lines.where(F.col("tree_number").isNotNull())
+    return in_tree.agg(
         F.count_distinct("descriptor").alias("descriptors"),
         F.count(F.lit(1)).alias("lines"),
     )
