@@ -3,8 +3,9 @@
 State is one row per key ``(pmid, version)`` holding its latest event: the
 winning record, or a tombstone when a deletion notice came last. Tombstones
 stay in the state so that a batch merged later still compares replay
-positions correctly. A merge unions the previous snapshot with the new
-events, keeps the greatest event per key and writes the next snapshot; the
+positions correctly. A merge keeps the greatest event per key over the
+new events and the previous state of the keys they name, copies every other
+key's state unchanged, and writes the next snapshot; the
 log ``_snapshots`` records which snapshots are complete. Because the
 reduction is a maximum, merging the same files again changes nothing.
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citetree.operators.history import current_from_latest, latest_events, replay_events
+from citetree.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 
 LOG = "_snapshots"
 LOG_DDL = "snapshot BIGINT, committed_at TIMESTAMP"
@@ -77,15 +79,32 @@ def merge_batch(
     return merge_events(spark, table, replay_events(citations, deletes), snapshot)
 
 
-def merge_events(spark: SparkSession, table: str, events: DataFrame, snapshot: int | None = None) -> int:
+def merge_events(
+    spark: SparkSession,
+    table: str,
+    events: DataFrame,
+    snapshot: int | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> int:
     """Merge replay events (``pmid, version, pos, record``) into the table."""
     if snapshot is None:
         last = latest_snapshot_id(spark, table)
         snapshot = 0 if last is None else last + 1
     prev = read_state(spark, table, before=snapshot)
-    if prev is not None:
-        events = events.unionByName(prev.select("pmid", "version", "pos", "record"))
-    latest_events(events).write.mode("overwrite").parquet(_snapshot_path(table, snapshot))
+    if prev is None:
+        state = latest_events(events)
+    else:
+        # Only keys named by the batch can change. With the batch's keys
+        # broadcast (they are counted first), the previous state is split
+        # map-side: untouched keys are copied, touched keys are reduced again
+        # together with the new events, so only the batch-sized part shuffles.
+        key = ["pmid", "version"]
+        keys = broadcast_if_bounded(events.select(*key).distinct(), broadcast_rows)
+        prev = prev.select("pmid", "version", "pos", "record")
+        untouched = prev.join(keys, key, "left_anti")
+        touched = prev.join(keys, key, "left_semi")
+        state = latest_events(events.unionByName(touched)).unionByName(untouched)
+    state.write.mode("overwrite").parquet(_snapshot_path(table, snapshot))
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     spark.createDataFrame([(snapshot, now)], LOG_DDL).coalesce(1).write.mode("append").parquet(
         f"{table.rstrip('/')}/{LOG}"
