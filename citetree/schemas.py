@@ -152,14 +152,6 @@ CITATION_XML_HEADINGS = T.StructType(
     ]
 )
 
-HEADING_ROWS = T.StructType(
-    [
-        T.StructField("pmid", T.LongType()),
-        T.StructField("descriptor", T.StringType()),
-        T.StructField("major_topic", T.StringType()),
-    ]
-)
-
 ANNOTATIONS = T.StructType(
     [
         T.StructField("pmid", T.LongType()),

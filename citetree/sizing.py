@@ -1,4 +1,4 @@
-"""Size checks before broadcasting, and the shared folder for lineage cuts.
+"""Size checks before broadcasting, and spreading of under-split scans.
 
 The vocabulary and everything derived from it (closures, names) is bounded by
 the size of the vocabulary, not by the number of citations. It is still
@@ -8,9 +8,7 @@ shuffle instead, so a bigger vocabulary degrades speed, never correctness.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows of a vocabulary-derived side that may be broadcast. A closure row is a
@@ -38,15 +36,3 @@ def spread_partitions(df: DataFrame, minimum: int | None = None) -> DataFrame:
     returned unchanged, so large inputs pay no extra shuffle."""
     target = minimum or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-def shared_scratch(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
-
-    Reads ``spark.checkpoint.dir`` from the session (set by the cluster); it
-    never falls back to a machine-local temporary folder.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

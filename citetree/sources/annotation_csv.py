@@ -18,7 +18,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ANNOTATION_DDL = "pmid BIGINT, descriptor STRING, major_topic STRING, tree_number STRING"
+from citetree.schemas import ANNOTATIONS
+
+ANNOTATION_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ANNOTATIONS.fields)
 RUN_LOG = "_commits"
 RUN_LOG_DDL = "run STRING, input_file STRING, committed_at TIMESTAMP"
 

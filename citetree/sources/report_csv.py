@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REPORT_DDL = "tree_number STRING, name STRING, citation_count BIGINT"
+from citetree.schemas import REPORT
+
+REPORT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REPORT.fields)
 
 
 def write_report(report: DataFrame, folder: str, mode: str = "append", count_col: str = "citation_count") -> None:

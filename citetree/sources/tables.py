@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citetree.schemas import VOCABULARY
 from citetree.sizing import spread_partitions
 
 
@@ -23,5 +24,5 @@ def read_deletes_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_vocabulary_table(spark: SparkSession, folder: str, with_extra: bool = False) -> DataFrame:
-    cols = ["line_no", "descriptor", "name", "tree_number"] + (["extra"] if with_extra else [])
+    cols = VOCABULARY.fieldNames() + (["extra"] if with_extra else [])
     return read_table(spark, folder, "descriptor_tree").select(*[F.col(c) for c in cols])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-VOCABULARY_DDL = "descriptor STRING, name STRING, tree_number STRING, extra STRING"
+from citetree.schemas import VOCABULARY_FIELDS
 
 CSV_OPTIONS = {
     "escape": '"',
@@ -60,7 +60,7 @@ def read_vocabulary_csv(
     ``keep_blank``; it still occupies its line number.
     """
     parsed = number_lines(spark, path).select(
-        "line_no", F.from_csv("value", VOCABULARY_DDL, CSV_OPTIONS).alias("f")
+        "line_no", F.from_csv("value", VOCABULARY_FIELDS.simpleString(), CSV_OPTIONS).alias("f")
     )
     lines = parsed.select("line_no", "f.descriptor", "f.name", "f.tree_number", "f.extra")
     if not keep_blank:
