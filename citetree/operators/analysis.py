@@ -135,6 +135,21 @@ def citation_node_sets(citations: DataFrame, vocabulary: Vocabulary) -> DataFram
     )
 
 
+def qualifier_subtree_report(citations: DataFrame, vocabulary: Vocabulary, root: str = "A11") -> DataFrame:
+    """Distinct citations per node below ``root`` and per qualifier of the
+    heading that reached the node (headings without qualifiers do not count).
+    Only qualifier ids and descriptor ids are read from the heading list."""
+    rows = (
+        citations.where(F.col("pmid").isNotNull())
+        .select("pmid", F.explode("headings").alias("h"))
+        .select("pmid", F.col("h.descriptor").alias("descriptor"), F.explode("h.qualifiers.qualifier").alias("qualifier"))
+        .where(F.col("qualifier").isNotNull())
+    )
+    ann = rows.join(vocabulary.closure_under(root), "descriptor")
+    counts = count_citations(ann, by=("tree_number", "qualifier"))
+    return attach_names(counts, vocabulary).select("tree_number", "name", "qualifier", "citation_count")
+
+
 # --- cross-tabs by record attribute --------------------------------------------
 
 def _root_counts(citations: DataFrame, vocabulary: Vocabulary, attribute: str) -> DataFrame:

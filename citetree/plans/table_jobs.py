@@ -120,6 +120,7 @@ node_share_of_citations = _with_vocab(ana.node_share_of_citations)
 depth_profile = _with_vocab(ana.depth_profile)
 unnamed_nodes = _with_vocab(ana.unnamed_nodes)
 node_year_counts = _with_vocab(ana.node_year_counts)
+qualifier_subtree_report = _with_vocab(ana.qualifier_subtree_report)
 approx_subtree_report = _with_vocab(ana.approx_subtree_report)
 sampled_subtree_report = _with_vocab(ana.sampled_subtree_report)
 subtree_citations = _with_vocab(ana.subtree_citations)
