@@ -8,6 +8,9 @@
     python -m citetree vocabulary --vocabulary tree.csv.gz --output vocab/
     python -m citetree stream-annotate --landing in/ --vocabulary tree.csv.gz --output ann/ --checkpoint ck/ [--interval '5 minutes']
     python -m citetree stream-merge    --landing in/ --notices notices/ --table current/ --checkpoint ck/ [--interval '5 minutes']
+    python -m citetree stream-report   --landing in/ --vocabulary tree.csv.gz --output report/ --checkpoint ck/ [--root A11]
+    python -m citetree stream-daily    --landing in/ --vocabulary tree.csv.gz --output daily/ --checkpoint ck/ [--root A11]
+    python -m citetree stream-weekly   --landing in/ --state weekly/ --checkpoint ck/ [--lateness-days 30]
 
 ``annotate`` is restartable: it annotates only files its output folder has not
 recorded yet. The session comes from ``SparkSession.builder.getOrCreate()``, so
@@ -25,7 +28,10 @@ from citetree.operators.vocabulary import Vocabulary
 from citetree.plans import current_table, file_jobs
 from citetree.sources.tables import read_citations_table, read_deletes_table, read_vocabulary_table
 from citetree.streaming.annotate_stream import start_annotation_stream
+from citetree.streaming.daily_counts import start_daily_node_counts
 from citetree.streaming.merge_stream import start_current_table_stream
+from citetree.streaming.subtree_counts import start_subtree_count_stream
+from citetree.streaming.weekly_revisions import start_weekly_revisions
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -69,6 +75,23 @@ def _parser() -> argparse.ArgumentParser:
     sm.add_argument("--table", required=True)
     sm.add_argument("--checkpoint", required=True)
     sm.add_argument("--interval")
+    for name, help_text in (
+        ("stream-report", "keep the subtree report current as record files land"),
+        ("stream-daily", "distinct citations per arrival day and node as record files land"),
+    ):
+        sr = sub.add_parser(name, help=help_text)
+        sr.add_argument("--landing", required=True)
+        sr.add_argument("--vocabulary", required=True)
+        sr.add_argument("--output", required=True)
+        sr.add_argument("--checkpoint", required=True)
+        sr.add_argument("--root", default="A11")
+        sr.add_argument("--interval")
+    sw = sub.add_parser("stream-weekly", help="revisions per revision week, dropping late records")
+    sw.add_argument("--landing", required=True)
+    sw.add_argument("--state", required=True)
+    sw.add_argument("--checkpoint", required=True)
+    sw.add_argument("--lateness-days", type=int, default=30)
+    sw.add_argument("--interval")
     return p
 
 
@@ -104,6 +127,18 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.landing, args.notices, args.table, args.checkpoint,
             available_now=args.interval is None, interval=args.interval,
         ).awaitTermination()
+    elif args.command in ("stream-report", "stream-daily"):
+        vocab = file_jobs.load_vocabulary(spark, args.vocabulary)
+        start = start_subtree_count_stream if args.command == "stream-report" else start_daily_node_counts
+        start(
+            spark, args.landing, vocab, args.output, args.checkpoint, root=args.root,
+            available_now=args.interval is None, interval=args.interval,
+        ).awaitTermination()
+    elif args.command == "stream-weekly":
+        start_weekly_revisions(
+            spark, args.landing, args.state, args.checkpoint, lateness_days=args.lateness_days,
+            available_now=args.interval is None, interval=args.interval,
+        ).awaitTermination()
     elif args.command == "vocabulary":
         file_jobs.load_vocabulary(spark, args.vocabulary).save(args.output)
     elif args.command == "validate":

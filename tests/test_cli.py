@@ -51,3 +51,20 @@ def test_saved_vocabulary_gives_the_same_report(spark, scratch):
     assert main(["report", "--annotations", ann, "--vocabulary", saved, "--output", rep]) == 0
     files = glob.glob(os.path.join(rep, "part-*.csv"))
     assert len(files) == 1 and open(files[0], encoding="utf-8").read() == EXPECTED_REPORT
+
+
+def test_stream_report_and_weekly_from_the_command_line(spark, small, scratch):
+    from citetree.plans import table_jobs
+    from citetree.sources.report_csv import read_report
+    from tests.helpers import rows_of_spark
+
+    landing = os.path.join(scratch, "landing")
+    spark.read.parquet(f"{small}/citations.parquet").coalesce(1).write.parquet(landing)
+    vocab = os.path.join(scratch, "vocab")
+    table_jobs._vocabulary(spark, small).save(vocab)
+    out = os.path.join(scratch, "report")
+    args = ["stream-report", "--landing", landing, "--vocabulary", vocab, "--output", out, "--checkpoint", os.path.join(scratch, "ck")]
+    assert main(args) == 0
+    assert rows_of_spark(read_report(spark, out)) == rows_of_spark(table_jobs.annotate_and_report(spark, small))
+    weekly = ["stream-weekly", "--landing", landing, "--state", os.path.join(scratch, "w"), "--checkpoint", os.path.join(scratch, "ck2")]
+    assert main(weekly) == 0
