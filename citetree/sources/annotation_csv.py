@@ -86,6 +86,7 @@ def read_annotations(spark: SparkSession, folder: str) -> DataFrame:
             .option("pathGlobFilter", "*.csv")
             .csv(base)
         )
+    # One row per committed run: bounded by how often the job ran, not by data.
     runs = log.select("run").distinct()
     df = spark.read.schema(ANNOTATION_DDL + ", run STRING").options(**CSV_OPTIONS).csv(base)
     return df.join(F.broadcast(runs), "run", "left_semi").select("pmid", "descriptor", "major_topic", "tree_number")
