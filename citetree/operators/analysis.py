@@ -49,6 +49,7 @@ def ranked(df: DataFrame, partition: list[str], order: list[Column], k: int) ->
 # --- per-node measures -------------------------------------------------------
 
 def information_content(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per annotated node: distinct citations and ln(annotated citations / that count)."""
     ann = annotate(citations, vocabulary)
     counts = count_citations(ann)
     total = _total_annotated(ann)
@@ -56,6 +57,7 @@ def information_content(citations: DataFrame, vocabulary: Vocabulary) -> DataFra
 
 
 def node_share_of_citations(citations: DataFrame, vocabulary: Vocabulary, root: str = "A11") -> DataFrame:
+    """Per node below ``root``: distinct citations and their share of all annotated citations."""
     ann = annotate(citations, vocabulary)
     total = _total_annotated(ann)
     counts = count_citations(ann.where(is_strictly_under("tree_number", root)))
@@ -63,6 +65,7 @@ def node_share_of_citations(citations: DataFrame, vocabulary: Vocabulary, root:
 
 
 def depth_profile(citations: DataFrame, vocabulary: Vocabulary, root: str = "A11") -> DataFrame:
+    """Per depth below ``root``: distinct nodes, annotation rows and distinct citations."""
     ann = annotate(citations, vocabulary, root=root)
     return ann.groupBy(path_depth("tree_number").alias("depth")).agg(
         F.count_distinct("tree_number").alias("nodes"),
@@ -83,6 +86,7 @@ def unnamed_nodes(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def node_year_counts(citations: DataFrame, vocabulary: Vocabulary, root: str = "A11") -> DataFrame:
+    """Distinct citations per node below ``root`` and publication year."""
     ann = annotate(citations.where(F.col("pub_year").isNotNull()), vocabulary, carry=("pub_year",), root=root)
     return count_citations(ann, by=("tree_number", "pub_year"))
 
@@ -118,6 +122,7 @@ def sampled_subtree_report(
 
 
 def subtree_citations(citations: DataFrame, vocabulary: Vocabulary, root: str = "A11") -> DataFrame:
+    """Citations with headings below ``root``: how many distinct descriptors reach it, and whether any is a major topic."""
     ann = annotate(citations, vocabulary, root=root)
     return ann.groupBy("pmid").agg(
         F.count_distinct("descriptor").alias("headings"),
@@ -161,14 +166,17 @@ def _root_counts(citations: DataFrame, vocabulary: Vocabulary, attribute: str) -
 
 
 def journal_category_counts(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Distinct citations per journal and root."""
     return _root_counts(citations, vocabulary, "journal")
 
 
 def status_category_counts(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Distinct citations per record status and root."""
     return _root_counts(citations, vocabulary, "status")
 
 
 def top_nodes_per_journal(citations: DataFrame, vocabulary: Vocabulary, root: str = "A11", k: int = 5) -> DataFrame:
+    """Per journal, the ``k`` nodes below ``root`` with the most of its citations."""
     ann = annotate(citations, vocabulary, carry=("journal",), root=root)
     counts = count_citations(ann, by=("journal", "tree_number"), alias="citations")
     top = ranked(counts, ["journal"], [F.desc("citations"), F.asc("tree_number")], k)
@@ -178,6 +186,7 @@ def top_nodes_per_journal(citations: DataFrame, vocabulary: Vocabulary, root: st
 # --- descriptors -----------------------------------------------------------------
 
 def descriptor_citation_counts(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per known descriptor: heading elements, distinct citations, distinct major-topic citations."""
     rows = known_heading_rows(citations, vocabulary)
     return rows.groupBy("descriptor").agg(
         F.count(F.lit(1)).alias("headings"),
@@ -187,6 +196,7 @@ def descriptor_citation_counts(citations: DataFrame, vocabulary: Vocabulary) ->
 
 
 def top_descriptors_per_year(citations: DataFrame, vocabulary: Vocabulary, k: int = 10) -> DataFrame:
+    """Per publication year, the ``k`` descriptors on the most distinct citations."""
     rows = known_heading_rows(citations.where(F.col("pub_year").isNotNull()), vocabulary, ("pub_year",))
     counts = rows.groupBy("pub_year", "descriptor").agg(F.count_distinct("pmid").alias("citations"))
     top = ranked(counts, ["pub_year"], [F.desc("citations"), F.asc("descriptor")], k)

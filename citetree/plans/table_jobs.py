@@ -41,60 +41,74 @@ def annotations(spark: SparkSession, folder: str) -> DataFrame:
 # --- vocabulary ------------------------------------------------------------
 
 def descriptor_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Per descriptor, its tree numbers in file order, repeats kept."""
     return voc.descriptor_index(read_vocabulary_table(spark, folder))
 
 
 def name_index(spark: SparkSession, folder: str) -> DataFrame:
+    """One name per exact tree number (last line wins) and how many descriptors claim it."""
     return voc.name_index(read_vocabulary_table(spark, folder))
 
 
 def descriptor_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct descriptors among lines with a tree number, and the number of such lines."""
     return voc.descriptor_count(read_vocabulary_table(spark, folder))
 
 
 def descriptor_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per descriptor, the sorted set of its nodes and all their ancestors."""
     return voc.descriptor_closure(read_vocabulary_table(spark, folder))
 
 
 def ancestor_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tree number with each of its dotted prefixes and their depth."""
     return voc.ancestor_path_rows(read_vocabulary_table(spark, folder))
 
 
 def tree_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Parent and child edges derived from the dotted paths."""
     return voc.tree_edges(read_vocabulary_table(spark, folder))
 
 
 def nearest_named_ancestor(spark: SparkSession, folder: str) -> DataFrame:
+    """Each node labelled with its nearest named ancestor, itself included."""
     return voc.nearest_named_ancestor(read_vocabulary_table(spark, folder))
 
 
 def subtree_vocabulary_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per node, the descriptors whose closure contains it and its descendant nodes."""
     return voc.subtree_vocabulary_sizes(read_vocabulary_table(spark, folder))
 
 
 def tree_number_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tree numbers claimed by several descriptors or names, with the name reports use."""
     return voc.tree_number_conflicts(read_vocabulary_table(spark, folder))
 
 
 def validate_vocabulary_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems of each vocabulary line: short, malformed, unnamed, extra field, repeated."""
     return voc.validate_vocabulary(read_vocabulary_table(spark, folder, with_extra=True))
 
 
 # --- reports -----------------------------------------------------------------
 
 def full_tree_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct citations for every annotated node, roots included, with names and depth."""
     return rep.full_tree_report(read_citations_table(spark, folder), _vocabulary(spark, folder))
 
 
 def multi_root_report(spark: SparkSession, folder: str, roots: list[str] | None = None) -> DataFrame:
+    """Subtree reports for several roots (default: every root of the vocabulary) at once."""
     return rep.multi_root_report(read_citations_table(spark, folder), _vocabulary(spark, folder), roots)
 
 
 def major_topic_subtree_report(spark: SparkSession, folder: str, root: str = "A11") -> DataFrame:
+    """The subtree report counting only headings flagged as a major topic."""
     return rep.major_topic_report(read_citations_table(spark, folder), _vocabulary(spark, folder), root)
 
 
 def top_level_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct citations under each root, with its name and the rows at the root itself."""
     return rep.top_level_category_counts(read_citations_table(spark, folder), _vocabulary(spark, folder))
 
 
@@ -142,40 +156,49 @@ file_run_summary = _with_vocab(qua.file_run_summary)
 
 
 def approx_top_descriptors(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The most frequently indexed descriptors with their heading counts."""
     return ana.top_descriptors(read_citations_table(spark, folder), k)
 
 
 def approx_headings_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of the number of headings per record."""
     return ana.approx_headings_quantiles(read_citations_table(spark, folder))
 
 
 # --- record quality and history ---------------------------------------------------
 
 def validate_citations(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems of each record that make it unfit for annotation."""
     return qua.citation_problems(read_citations_table(spark, folder))
 
 
 def headings_per_citation_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per number of headings (null for a missing list)."""
     return qua.headings_histogram(read_citations_table(spark, folder))
 
 
 def repeated_headings(spark: SparkSession, folder: str) -> DataFrame:
+    """Records naming the same descriptor in several headings."""
     return qua.repeated_headings(read_citations_table(spark, folder))
 
 
 def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    """File positions read more than once."""
     return his.duplicate_records(read_citations_table(spark, folder))
 
 
 def late_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Records stating an older revision date than an earlier record of the same pmid."""
     return his.late_revisions(read_citations_table(spark, folder))
 
 
 def pmid_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pmid: deliveries, files, versions, first and last load, deletion notices."""
     return his.pmid_version_history(read_citations_table(spark, folder), read_deletes_table(spark, folder))
 
 
 def deletion_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per deletion notice: did it remove a delivered citation, and did it come back."""
     return his.deletion_outcomes(read_citations_table(spark, folder), read_deletes_table(spark, folder))
 
 
@@ -192,14 +215,17 @@ def _current_headings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def annotate_current_citations(spark: SparkSession, folder: str) -> DataFrame:
+    """Annotations of the current state of each citation version only."""
     return annotate(_current_headings(spark, folder), _vocabulary(spark, folder))
 
 
 def current_subtree_report(spark: SparkSession, folder: str, root: str = "A11") -> DataFrame:
+    """The subtree report over current citations only."""
     return rep.subtree_report(_current_headings(spark, folder), _vocabulary(spark, folder), root)
 
 
 def heading_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptors each re-delivery of a citation version adds or removes."""
     return his.heading_revisions(read_citations_table(spark, folder))
 
 

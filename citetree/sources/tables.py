@@ -10,6 +10,7 @@ from citetree.sizing import spread_partitions
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The parquet table ``name`` of a folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -20,9 +21,11 @@ def read_citations_table(spark: SparkSession, folder: str, spread: bool = True)
 
 
 def read_deletes_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Deletion notices: pmid, version, the file that carried them and when it landed."""
     return read_table(spark, folder, "citation_deletes")
 
 
 def read_vocabulary_table(spark: SparkSession, folder: str, with_extra: bool = False) -> DataFrame:
+    """Vocabulary lines with their line numbers (and the optional fourth field)."""
     cols = VOCABULARY.fieldNames() + (["extra"] if with_extra else [])
     return read_table(spark, folder, "descriptor_tree").select(*[F.col(c) for c in cols])
