@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from citetree.schemas import CITATION_XML, CITATION_XML_HEADINGS
 
+# Element names of the delivered citation XML: each record element sits inside
+# one set element per file.
 ROW_TAG = "PubmedArticle"
 ROOT_TAG = "PubmedArticleSet"
 
