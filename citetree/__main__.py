@@ -140,11 +140,11 @@ def main(argv: list[str] | None = None) -> int:
             available_now=args.interval is None, interval=args.interval,
         ).awaitTermination()
     elif args.command == "vocabulary":
-        file_jobs.load_vocabulary(spark, args.vocabulary).save(args.output)
+        file_jobs.load_vocabulary(spark, args.vocabulary).save(args.output, mode="error")
     elif args.command == "validate":
         problems = file_jobs.validate_vocabulary_file(spark, args.vocabulary, args.accepted)
         if args.problems:
-            problems.write.mode("overwrite").parquet(args.problems)
+            problems.write.mode("error").parquet(args.problems)
     return 0
 
 

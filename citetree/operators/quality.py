@@ -60,7 +60,7 @@ def split_clean_and_rejected(citations: DataFrame) -> tuple[DataFrame, DataFrame
     return clean, rejected
 
 
-def write_validated(citations: DataFrame, clean_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
+def write_validated(citations: DataFrame, clean_path: str, quarantine_path: str, mode: str = "error") -> None:
     """Write clean records to one table and rejected ones, with reasons, to a quarantine table."""
     clean, rejected = split_clean_and_rejected(citations)
     clean.write.mode(mode).parquet(clean_path)

@@ -231,7 +231,7 @@ class Vocabulary:
         self._closure_pairs = closure_pairs
         self._names = names
 
-    def save(self, folder: str, mode: str = "overwrite") -> None:
+    def save(self, folder: str, mode: str = "error") -> None:
         """Write the lines, the closure pairs and the name index as parquet
         tables, so that later jobs read them instead of deriving them."""
         base = folder.rstrip("/")

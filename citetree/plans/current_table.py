@@ -5,53 +5,45 @@ winning record, or a tombstone when a deletion notice came last. Tombstones
 stay in the state so that a batch merged later still compares replay
 positions correctly. A merge keeps the greatest event per key over the
 new events and the previous state of the keys they name, copies every other
-key's state unchanged, and writes the next snapshot; the
-log ``_snapshots`` records which snapshots are complete. Because the
-reduction is a maximum, merging the same files again changes nothing.
+key's state unchanged, and writes the next snapshot. Because the reduction is
+a maximum, merging the same files again changes nothing.
 
-Layout: ``<table>/state/snapshot=<id>/`` (parquet) and ``<table>/_snapshots``.
-Old snapshots are left in place for readers still using them.
+Snapshots are written with ``citetree.sources.commit_log``: each attempt gets
+its own folder under ``<table>/state`` and only logged attempts are read, so
+nothing is overwritten and a stopped merge leaves no half snapshot in use.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citetree.operators.history import current_from_latest, latest_events, replay_events
 from citetree.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
-
-LOG = "_snapshots"
-LOG_DDL = "snapshot BIGINT, committed_at TIMESTAMP"
+from citetree.sources.commit_log import attempt_path, chosen_attempts, write_batch
 
 
-def _log(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LOG_DDL).parquet(f"{table.rstrip('/')}/{LOG}")
-    except AnalysisException:
-        return None
+def _state_base(table: str) -> str:
+    return f"{table.rstrip('/')}/state"
 
 
-def latest_snapshot_id(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    log = _log(spark, table)
-    if log is None:
+def _latest(spark: SparkSession, table: str, before: int | None = None):
+    chosen = chosen_attempts(spark, _state_base(table))
+    if chosen is None:
         return None
     if before is not None:
-        log = log.where(F.col("snapshot") < before)
-    row = log.agg(F.max("snapshot").alias("m")).first()
-    return None if row is None or row.m is None else int(row.m)
+        chosen = chosen.where(F.col("batch") < before)
+    return chosen.orderBy(F.desc("batch")).first()
 
 
-def _snapshot_path(table: str, snapshot: int) -> str:
-    return f"{table.rstrip('/')}/state/snapshot={snapshot:012d}"
+def latest_snapshot_id(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    row = _latest(spark, table, before)
+    return None if row is None else int(row.batch)
 
 
 def read_state(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    sid = latest_snapshot_id(spark, table, before)
-    return None if sid is None else spark.read.parquet(_snapshot_path(table, sid))
+    row = _latest(spark, table, before)
+    return None if row is None else spark.read.parquet(attempt_path(_state_base(table), row.batch, row.attempt))
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
@@ -73,8 +65,8 @@ def merge_batch(
     table and commit a new snapshot. Returns the snapshot id.
 
     ``snapshot`` fixes the id (a streaming batch id); the merge then starts from
-    the latest snapshot before it, so replaying that batch rewrites the same
-    snapshot with the same content.
+    the latest snapshot before it, so replaying that batch gives a snapshot
+    with the same content.
     """
     return merge_events(spark, table, replay_events(citations, deletes), snapshot)
 
@@ -104,9 +96,5 @@ def merge_events(
         untouched = prev.join(keys, key, "left_anti")
         touched = prev.join(keys, key, "left_semi")
         state = latest_events(events.unionByName(touched)).unionByName(untouched)
-    state.write.mode("overwrite").parquet(_snapshot_path(table, snapshot))
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(snapshot, now)], LOG_DDL).coalesce(1).write.mode("append").parquet(
-        f"{table.rstrip('/')}/{LOG}"
-    )
+    write_batch(state, _state_base(table), snapshot)
     return snapshot

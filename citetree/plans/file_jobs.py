@@ -140,7 +140,7 @@ def write_multi_root_reports(
 
 
 def validate_vocabulary_file(
-    spark: SparkSession, vocabulary_path: str, accepted_table: str | None = None, mode: str = "overwrite"
+    spark: SparkSession, vocabulary_path: str, accepted_table: str | None = None, mode: str = "error"
 ) -> DataFrame:
     """Check every line of the vocabulary file; optionally write the lines
     with no problem to ``accepted_table`` (parquet). Returns the problems."""

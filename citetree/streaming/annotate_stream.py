@@ -1,10 +1,11 @@
 """Annotate citation XML files continuously as they land.
 
 Each micro-batch (by default one file) is parsed once, its records without a
-pmid go to the quarantine folder and its annotations to
-``<output>/batch=<id>``. A replayed batch (after a stop between writing and
-committing) overwrites its own folders, so every file's rows appear exactly
-once. The annotation folder stays readable by ``read_annotations``.
+pmid go to the quarantine folder and its annotations become one run of the
+annotation folder, recorded in the folder's run log like a batch run. A batch
+replayed after a stop skips files the log already lists, so every file's rows
+appear exactly once and nothing is overwritten. The annotation folder stays
+readable by ``read_annotations``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citetree.operators.annotate import annotate
 from citetree.operators.vocabulary import Vocabulary
-from citetree.sources.annotation_csv import CSV_OPTIONS
+from citetree.sources.annotation_csv import committed_files, new_run_id, write_annotation_run
 from citetree.streaming.sources import citation_xml_stream, trigger_options
 
 
@@ -34,21 +35,26 @@ def start_annotation_stream(
     # The closure is small and reused by every micro-batch: keep it cached.
     vocabulary.closure.persist()
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # The files of one micro-batch: bounded by files_per_batch.
+        files = sorted(r.source_path for r in batch.select("source_path").distinct().collect())
+        done = committed_files(spark, output)
+        pending = [f for f in files if f not in done]
+        if not pending:
+            return
+        rows = batch.where(F.col("source_path").isin(pending)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            run = new_run_id()
             if quarantine is not None:
-                batch.where(F.col("pmid").isNull()).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-            usable = batch.where(F.col("pmid").isNotNull())
-            annotate(usable, vocabulary).write.mode("overwrite").options(**CSV_OPTIONS).csv(
-                f"{output}/batch={batch_id}"
-            )
+                rows.where(F.col("pmid").isNull()).write.mode("error").parquet(f"{quarantine}/run={run}")
+            usable = rows.where(F.col("pmid").isNotNull())
+            write_annotation_run(annotate(usable, vocabulary), output, pending, run=run)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     return (
         citation_xml_stream(spark, landing, files_per_batch)
-        .writeStream.foreachBatch(write_batch)
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now, interval))
         .start()

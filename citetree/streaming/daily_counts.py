@@ -3,9 +3,9 @@ delivered under each node below a root.
 
 State: (day, node, pmid) deduplicated in the state store with a watermark on
 the day, so days that can no longer change are evicted; counts per (day, node)
-are emitted in update mode. Each batch's updated counts go to
-``<output>/batch=<id>``; since a count only grows, the result is the largest
-count seen per (day, node).
+are emitted in update mode. Each batch's updated counts are written as a
+committed batch of the output folder (``citetree.sources.commit_log``); since
+a count only grows, the result is the largest count seen per (day, node).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citetree.operators.annotate import annotate
 from citetree.operators.vocabulary import Vocabulary
+from citetree.sources.commit_log import read_batches, write_batch
 from citetree.streaming.sources import citation_table_stream, trigger_options
 
 
@@ -44,12 +45,12 @@ def start_daily_node_counts(
         .agg(F.count(F.lit(1)).alias("citation_count"))
     )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+    def write_updates(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, output, batch_id)
 
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        .foreachBatch(write_updates)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now, interval))
         .start()
@@ -57,7 +58,7 @@ def start_daily_node_counts(
 
 
 def read_daily_node_counts(spark: SparkSession, output: str) -> DataFrame:
-    updates = spark.read.parquet(output)
+    updates = read_batches(spark, output)
     return updates.groupBy(F.to_date("day_ts").alias("day"), "tree_number").agg(
         F.max("citation_count").alias("citation_count")
     )

@@ -2,7 +2,9 @@
 
 Annotations below the root are deduplicated on (node, pmid) in the streaming
 state store, so a pmid delivered again is never counted twice, and counted per
-node. Each batch rewrites the report table (one ordered CSV file plus names).
+node. Each batch writes the whole current report (one ordered CSV file, with
+names) as a new committed batch of the report folder; ``read_current_report``
+returns the newest one. Nothing is overwritten.
 The state holds one entry per distinct (node, pmid) below the root; use the
 RocksDB state store provider for large streams.
 """
@@ -16,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from citetree.operators.annotate import annotate
 from citetree.operators.report import attach_names
 from citetree.operators.vocabulary import Vocabulary
-from citetree.sources.report_csv import write_report
+from citetree.sources.commit_log import attempt_path, latest_batch_path, log_commit, new_attempt
+from citetree.sources.report_csv import read_report, write_report
 from citetree.streaming.sources import citation_table_stream, trigger_options
 
 
@@ -39,7 +42,9 @@ def start_subtree_count_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         report = attach_names(batch, vocabulary).select("tree_number", "name", "citation_count")
-        write_report(report, report_folder, mode="overwrite")
+        attempt = new_attempt()
+        write_report(report, attempt_path(report_folder, batch_id, attempt), mode="error")
+        log_commit(spark, report_folder, batch_id, attempt)
 
     return (
         counts.writeStream.outputMode("complete")
@@ -48,3 +53,8 @@ def start_subtree_count_stream(
         .trigger(**trigger_options(available_now, interval))
         .start()
     )
+
+
+def read_current_report(spark: SparkSession, report_folder: str) -> DataFrame:
+    """The newest committed report of the folder."""
+    return read_report(spark, latest_batch_path(spark, report_folder))

@@ -5,28 +5,29 @@ The event time is ``date_revised``. The watermark before a batch is the
 greatest date seen in all earlier batches minus the allowed lateness; a record
 dated earlier than that is late. Spark's built-in watermark filters late rows
 with the watermark of the batch before, so this job applies the rule itself:
-each batch writes its own maximum date, its kept rows reduced to
-(week, pmid, records) and its late count under ``batch=<id>`` folders. A
-replayed batch overwrites its own folders, and its watermark only reads
-earlier batches, so replays are exact.
+each batch writes its own maximum date and late count, and its kept rows
+reduced to (week, pmid, records), as committed batches
+(``citetree.sources.commit_log``). Readers take one committed attempt per
+batch, and a batch's watermark only reads earlier batches, so replays are
+exact and nothing is overwritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from citetree.sources.commit_log import read_batches, write_batch
 from citetree.streaming.sources import citation_table_stream, trigger_options
 
 
 def _earlier_max_date(spark: SparkSession, state: str, batch_id: int) -> dt.date | None:
     try:
-        maxima = spark.read.parquet(f"{state}/max_date")
-    except AnalysisException:
+        maxima = read_batches(spark, f"{state}/max_date")
+    except FileNotFoundError:
         return None
     row = maxima.where(F.col("batch") < batch_id).agg(F.max("max_date").alias("m")).first()
     return None if row is None else row.m
@@ -43,7 +44,7 @@ def start_weekly_revisions(
 ) -> StreamingQuery:
     records = citation_table_stream(spark, landing, files_per_batch=1)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         dated = batch.where(F.col("date_revised").isNotNull()).select("pmid", "date_revised")
         seen = _earlier_max_date(spark, state, batch_id)
         watermark = None if seen is None else seen - dt.timedelta(days=lateness_days)
@@ -51,17 +52,17 @@ def start_weekly_revisions(
         marked = dated.select("pmid", "date_revised", is_late.alias("late"))
         summary = marked.agg(
             F.max("date_revised").alias("max_date"), F.count(F.when(F.col("late"), 1)).alias("late_records")
-        ).select(F.lit(batch_id).alias("batch"), "max_date", "late_records")
-        summary.write.mode("overwrite").parquet(f"{state}/max_date/batch_part={batch_id}")
+        )
+        write_batch(summary, f"{state}/max_date", batch_id)
         kept = (
             marked.where(~F.col("late"))
             .groupBy(F.to_date(F.date_trunc("week", "date_revised")).alias("week_start"), "pmid")
             .agg(F.count(F.lit(1)).alias("records"))
         )
-        kept.write.mode("overwrite").parquet(f"{state}/weeks/batch_part={batch_id}")
+        write_batch(kept, f"{state}/weeks", batch_id)
 
     return (
-        records.writeStream.foreachBatch(write_batch)
+        records.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now, interval))
         .start()
@@ -69,7 +70,7 @@ def start_weekly_revisions(
 
 
 def read_weekly_revisions(spark: SparkSession, state: str) -> DataFrame:
-    weeks = spark.read.parquet(f"{state}/weeks")
+    weeks = read_batches(spark, f"{state}/weeks")
     return weeks.groupBy("week_start").agg(
         F.sum("records").cast("bigint").alias("records"), F.count_distinct("pmid").alias("citations")
     )
@@ -77,4 +78,4 @@ def read_weekly_revisions(spark: SparkSession, state: str) -> DataFrame:
 
 def read_late_records(spark: SparkSession, state: str) -> DataFrame:
     """Late records dropped, per batch."""
-    return spark.read.parquet(f"{state}/max_date").select("batch", "late_records")
+    return read_batches(spark, f"{state}/max_date").select("batch", "late_records")

@@ -55,7 +55,7 @@ def test_saved_vocabulary_gives_the_same_report(spark, scratch):
 
 def test_stream_report_and_weekly_from_the_command_line(spark, small, scratch):
     from citetree.plans import table_jobs
-    from citetree.sources.report_csv import read_report
+    from citetree.streaming.subtree_counts import read_current_report
     from tests.helpers import rows_of_spark
 
     landing = os.path.join(scratch, "landing")
@@ -65,6 +65,6 @@ def test_stream_report_and_weekly_from_the_command_line(spark, small, scratch):
     out = os.path.join(scratch, "report")
     args = ["stream-report", "--landing", landing, "--vocabulary", vocab, "--output", out, "--checkpoint", os.path.join(scratch, "ck")]
     assert main(args) == 0
-    assert rows_of_spark(read_report(spark, out)) == rows_of_spark(table_jobs.annotate_and_report(spark, small))
+    assert rows_of_spark(read_current_report(spark, out)) == rows_of_spark(table_jobs.annotate_and_report(spark, small))
     weekly = ["stream-weekly", "--landing", landing, "--state", os.path.join(scratch, "w"), "--checkpoint", os.path.join(scratch, "ck2")]
     assert main(weekly) == 0

@@ -11,7 +11,7 @@ from citetree.operators.history import current_citations
 from citetree.operators.report import subtree_report
 from citetree.operators.vocabulary import Vocabulary
 from citetree.plans.current_table import read_current
-from citetree.sources.report_csv import read_report
+from citetree.streaming.subtree_counts import read_current_report
 from citetree.streaming.daily_counts import read_daily_node_counts, start_daily_node_counts
 from citetree.streaming.merge_stream import start_current_table_stream
 from citetree.streaming.subtree_counts import start_subtree_count_stream
@@ -54,7 +54,7 @@ def test_report_and_daily_streams_match_batch(spark, odd, scratch):
         _land(files, order, landing, lo, hi)
         start_subtree_count_stream(spark, landing, vocab, report_dir, os.path.join(scratch, "ck1")).awaitTermination()
         start_daily_node_counts(spark, landing, vocab, daily_dir, os.path.join(scratch, "ck2")).awaitTermination()
-    assert rows_of_spark(read_report(spark, report_dir)) == rows_of_spark(subtree_report(cit, vocab))
+    assert rows_of_spark(read_current_report(spark, report_dir)) == rows_of_spark(subtree_report(cit, vocab))
     ann = annotate(cit, vocab, carry=("loaded_at",), root="A11")
     daily = ann.groupBy(F.to_date("loaded_at").alias("day"), "tree_number").agg(F.count_distinct("pmid").alias("citation_count"))
     assert rows_of_spark(read_daily_node_counts(spark, daily_dir)) == rows_of_spark(daily)
