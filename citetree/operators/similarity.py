@@ -1,5 +1,18 @@
 """Near-duplicate citations by their descriptor sets (Jaccard similarity).
 
+Two candidate generators are available; both verify every candidate with its
+exact Jaccard, so no false pair is returned.
+
+Prefix filtering (the default) is exact. Order descriptors globally from the
+rarest to the most common; for a threshold t, a set s is represented by its
+first |s| - ceil(t |s|) + 1 descriptors in that order. Two sets with Jaccard
+at least t always share one of those prefix descriptors, so joining on prefix
+descriptors (plus a size filter) finds every qualifying pair. Because prefixes
+hold the rarest descriptors, the groups joined are small even when a few
+descriptors sit on most citations.
+
+MinHash banding (``method="minhash"``) is the approximate alternative:
+
 Locality-sensitive hashing with MinHash: each distinct descriptor set gets a
 signature of ``bands * rows`` minimum hashes, computed inside the row with
 higher-order functions (no explode, no shuffle). Sets that agree on all
@@ -21,6 +34,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from citetree.operators.analysis import descriptor_sets
 from citetree.operators.vocabulary import Vocabulary
@@ -74,16 +88,61 @@ def similar_sets(sets: DataFrame, threshold: float = 0.8, bands: int = 20, rows:
     return verified
 
 
+def prefix_filter_pairs(sets: DataFrame, vocabulary: Vocabulary, threshold: float = 0.8) -> DataFrame:
+    """Exact pairs of distinct sets ``(set_a, set_b, jaccard)`` with
+    set_a < set_b and Jaccard at least ``threshold``, by prefix filtering.
+    ``sets`` has ``set_id, ds`` (one row per distinct sorted array)."""
+    members = sets.select("set_id", F.size("ds").alias("n"), F.explode("ds").alias("d"))
+    # Global order: rarest descriptor first, ties by id. One row per descriptor.
+    freq = members.groupBy("d").agg(F.count(F.lit(1)).alias("f"))
+    ranked_d = vocabulary.side(
+        freq.select("d", F.row_number().over(Window.orderBy("f", "d")).alias("r"))
+    )
+    ordered = (
+        members.join(ranked_d, "d")
+        .groupBy("set_id", "n")
+        .agg(F.array_sort(F.collect_list(F.struct("r", "d"))).alias("o"))
+    )
+    # The small tolerance can only lengthen a prefix or widen the size filter,
+    # so rounding never loses a pair; verification removes any extra one.
+    eps = F.lit(1e-9)
+    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - eps).cast("int") + 1
+    prefixes = ordered.select("set_id", "n", F.explode(F.slice(F.col("o.d"), 1, prefix_len)).alias("d"))
+    left = prefixes.select(F.col("set_id").alias("set_a"), F.col("n").alias("n_a"), "d")
+    right = prefixes.select(F.col("set_id").alias("set_b"), F.col("n").alias("n_b"), "d")
+    candidates = (
+        left.join(right, "d")
+        .where(
+            (F.col("set_a") < F.col("set_b"))
+            & (F.col("n_a") >= F.col("n_b") * F.lit(threshold) - eps)
+            & (F.col("n_b") >= F.col("n_a") * F.lit(threshold) - eps)
+        )
+        .select("set_a", "set_b")
+        .distinct()
+    )
+    arrays = sets.select("set_id", "ds")
+    return (
+        candidates.join(arrays.withColumnRenamed("set_id", "set_a").withColumnRenamed("ds", "ds_a"), "set_a")
+        .join(arrays.withColumnRenamed("set_id", "set_b").withColumnRenamed("ds", "ds_b"), "set_b")
+        .select("set_a", "set_b", jaccard(F.col("ds_a"), F.col("ds_b")).alias("jaccard"))
+        .where(F.col("jaccard") >= threshold)
+    )
+
+
 def similar_citations(
     citations: DataFrame,
     vocabulary: Vocabulary,
     threshold: float = 0.8,
     min_set_size: int = 5,
+    method: str = "prefix",
     bands: int = 20,
     rows: int = 8,
 ) -> DataFrame:
     """Pairs ``pmid_a < pmid_b`` whose known-descriptor sets (at least
-    ``min_set_size`` each) have exact Jaccard at least ``threshold``."""
+    ``min_set_size`` each) have exact Jaccard at least ``threshold``.
+
+    ``method="prefix"`` returns every such pair; ``method="minhash"`` returns
+    most of them (about 97 % at the threshold with the default bands)."""
     # Members feed the distinct sets and both sides of the pair expansion, so
     # they are kept (memory, then disk) instead of being rebuilt from the scan.
     members = (
@@ -93,7 +152,12 @@ def similar_citations(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     sets = members.select("set_id", "ds").dropDuplicates(["set_id"])
-    pairs = similar_sets(sets, threshold, bands, rows)
+    if method == "prefix":
+        pairs = prefix_filter_pairs(sets, vocabulary, threshold)
+    elif method == "minhash":
+        pairs = similar_sets(sets, threshold, bands, rows)
+    else:
+        raise ValueError(f"unknown method {method!r}")
     ids = members.select("set_id", "pmid")
     across = (
         pairs.join(ids.withColumnRenamed("set_id", "set_a").withColumnRenamed("pmid", "p"), "set_a")

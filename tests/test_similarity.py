@@ -39,9 +39,7 @@ def _build(spark):
     return cit, vocab, {p: set(s) for p, s in sets.items()}
 
 
-def test_lsh_pairs_are_exact_and_nearly_complete(spark):
-    cit, vocab, sets = _build(spark)
-    got = {(r.pmid_a, r.pmid_b): r.jaccard for r in similar_citations(cit, vocab).collect()}
+def _truth(sets):
     truth = {}
     for a, b in itertools.combinations(sorted(sets), 2):
         sa, sb = sets[a], sets[b]
@@ -49,7 +47,22 @@ def test_lsh_pairs_are_exact_and_nearly_complete(spark):
             j = len(sa & sb) / len(sa | sb)
             if j >= 0.8:
                 truth[(a, b)] = j
+    return truth
+
+
+def test_prefix_filtering_finds_exactly_the_pairs(spark):
+    cit, vocab, sets = _build(spark)
+    truth = _truth(sets)
     assert truth, "the built rows must contain similar pairs"
+    got = {(r.pmid_a, r.pmid_b): r.jaccard for r in similar_citations(cit, vocab).collect()}
+    assert set(got) == set(truth)
+    assert all(abs(truth[p] - j) < 1e-12 for p, j in got.items())
+
+
+def test_minhash_pairs_are_exact_and_nearly_complete(spark):
+    cit, vocab, sets = _build(spark)
+    truth = _truth(sets)
+    got = {(r.pmid_a, r.pmid_b): r.jaccard for r in similar_citations(cit, vocab, method="minhash").collect()}
     for pair, j in got.items():
         assert pair in truth and abs(truth[pair] - j) < 1e-12
     assert len(got) >= 0.9 * len(truth)
