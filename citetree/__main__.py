@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("--vocabulary", required=True)
     a.add_argument("--output", required=True)
     a.add_argument("--quarantine")
-    a.add_argument("--files-per-run", type=int, default=None)
+    a.add_argument("--files-per-run", type=int, default=200)
     r = sub.add_parser("report", help="annotation folder to one ordered subtree report file")
     r.add_argument("--annotations", required=True)
     r.add_argument("--vocabulary", required=True)

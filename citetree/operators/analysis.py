@@ -122,7 +122,8 @@ def sampled_subtree_report(
 
 
 def subtree_citations(citations: DataFrame, vocabulary: Vocabulary, root: str = "A11") -> DataFrame:
-    """Citations with headings below ``root``: how many distinct descriptors reach it, and whether any is a major topic."""
+    """Citations with headings below ``root``: how many distinct descriptors
+    reach it, and whether any of them is flagged as a major topic."""
     ann = annotate(citations, vocabulary, root=root)
     return ann.groupBy("pmid").agg(
         F.count_distinct("descriptor").alias("headings"),
@@ -147,7 +148,11 @@ def qualifier_subtree_report(citations: DataFrame, vocabulary: Vocabulary, root:
     rows = (
         citations.where(F.col("pmid").isNotNull())
         .select("pmid", F.explode("headings").alias("h"))
-        .select("pmid", F.col("h.descriptor").alias("descriptor"), F.explode("h.qualifiers.qualifier").alias("qualifier"))
+        .select(
+            "pmid",
+            F.col("h.descriptor").alias("descriptor"),
+            F.explode("h.qualifiers.qualifier").alias("qualifier"),
+        )
         .where(F.col("qualifier").isNotNull())
     )
     ann = rows.join(vocabulary.closure_under(root), "descriptor")
@@ -336,7 +341,9 @@ def approx_headings_quantiles(citations: DataFrame, quantiles=(0.5, 0.9, 0.99),
     qs = [float(q) for q in quantiles]
     est = values.agg(F.percentile_approx("n", qs, accuracy).alias("v"))
     return est.select(
-        F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("heading_count"))).alias("z")
+        F.explode(
+            F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("heading_count"))
+        ).alias("z")
     ).select(F.col("z.q").alias("q"), F.col("z.heading_count").cast("int").alias("heading_count"))
 
 
@@ -357,6 +364,8 @@ def top_descriptors(citations: DataFrame, k: int = 100) -> DataFrame:
     return counts.orderBy(F.desc("approx_headings"), F.asc("descriptor")).limit(k)
 
 
-def preview_annotations(citations: DataFrame, vocabulary: Vocabulary, n: int = 100, root: str | None = None) -> DataFrame:
+def preview_annotations(
+    citations: DataFrame, vocabulary: Vocabulary, n: int = 100, root: str | None = None
+) -> DataFrame:
     """Up to ``n`` annotation rows, optionally below ``root``, for a quick look."""
     return annotate(citations, vocabulary, root=root).limit(n)

@@ -63,7 +63,8 @@ def replay_events(citations: DataFrame, deletes: DataFrame, columns: list[str] |
     Notices carry a null record. ``columns`` limits the record to the columns
     a caller needs, so the per-key reduction does not carry whole records.
     """
-    keep = RECORD_COLUMNS if columns is None else [c for c in RECORD_COLUMNS if c in set(columns) | {"pmid", "pmid_version"}]
+    wanted = None if columns is None else set(columns) | {"pmid", "pmid_version"}
+    keep = RECORD_COLUMNS if wanted is None else [c for c in RECORD_COLUMNS if c in wanted]
     rec = citations.where(F.col("pmid").isNotNull()).select(
         "pmid",
         version_key().alias("version"),
@@ -110,7 +111,9 @@ def current_citations(citations: DataFrame, deletes: DataFrame, columns: list[st
     return current_from_latest(latest_events(replay_events(citations, deletes, columns)))
 
 
-def deletion_outcomes(citations: DataFrame, deletes: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def deletion_outcomes(
+    citations: DataFrame, deletes: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Per distinct notice: did it remove a delivered citation (a record of the
     key in an earlier or the same file), and does the key come back later?
 

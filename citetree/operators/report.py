@@ -22,7 +22,9 @@ def filter_subtree(annotations: DataFrame, root: str = "A11") -> DataFrame:
     return annotations.where(is_strictly_under("tree_number", root))
 
 
-def count_citations(annotations: DataFrame, by: tuple[str, ...] = ("tree_number",), alias: str = "citation_count") -> DataFrame:
+def count_citations(
+    annotations: DataFrame, by: tuple[str, ...] = ("tree_number",), alias: str = "citation_count"
+) -> DataFrame:
     """Exact number of distinct pmid per group, whatever the flag."""
     return annotations.groupBy(*by).agg(F.count_distinct("pmid").alias(alias))
 

@@ -93,11 +93,12 @@ def annotate_pending_files(
     vocabulary: Vocabulary,
     output: str,
     quarantine: str | None = None,
-    files_per_run: int | None = None,
+    files_per_run: int | None = 200,
     max_runs: int | None = None,
 ) -> list[str]:
     """Restartable job one: annotate only input files the folder's run log
-    does not list yet, ``files_per_run`` files per committed run.
+    does not list yet, ``files_per_run`` files per committed run (None: all
+    pending files in one run). A failure loses at most one run's work.
 
     A file is complete once its run is logged; output of a run that stopped
     earlier is not in the log, so readers ignore it and this call redoes those
@@ -131,7 +132,11 @@ def report_from_folder(
 
 
 def write_multi_root_reports(
-    spark: SparkSession, citations: DataFrame, vocabulary: Vocabulary, report_folder: str, roots: list[str] | None = None
+    spark: SparkSession,
+    citations: DataFrame,
+    vocabulary: Vocabulary,
+    report_folder: str,
+    roots: list[str] | None = None,
 ) -> DataFrame:
     """Reports for several roots from one aggregate, one file per root."""
     report = rep.multi_root_report(citations, vocabulary, roots)

@@ -54,7 +54,9 @@ def write_batch(df: DataFrame, base: str, batch: int, fmt: str = "parquet", opti
     return attempt
 
 
-def read_batches(spark: SparkSession, base: str, fmt: str = "parquet", schema: str | None = None, options: dict | None = None) -> DataFrame:
+def read_batches(
+    spark: SparkSession, base: str, fmt: str = "parquet", schema: str | None = None, options: dict | None = None
+) -> DataFrame:
     """Rows of every batch, one logged attempt each."""
     chosen = chosen_attempts(spark, base)
     if chosen is None:
