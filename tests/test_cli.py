@@ -68,3 +68,22 @@ def test_stream_report_and_weekly_from_the_command_line(spark, small, scratch):
     assert rows_of_spark(read_current_report(spark, out)) == rows_of_spark(table_jobs.annotate_and_report(spark, small))
     weekly = ["stream-weekly", "--landing", landing, "--state", os.path.join(scratch, "w"), "--checkpoint", os.path.join(scratch, "ck2")]
     assert main(weekly) == 0
+
+
+def test_per_root_files_hold_their_rows_in_report_order(spark, small, scratch):
+    import csv
+
+    from citetree.plans import table_jobs
+
+    out = os.path.join(scratch, "reports")
+    assert main(["reports", "--tables", small, "--output", out]) == 0
+    expected = {}
+    for r in table_jobs.multi_root_report(spark, small).collect():
+        expected.setdefault(r.root, []).append((r.tree_number, r.name or "", r.citation_count))
+    assert expected
+    for root, rows in expected.items():
+        files = glob.glob(os.path.join(out, f"root={root}", "part-*.csv"))
+        assert len(files) == 1
+        with open(files[0], encoding="utf-8", newline="") as f:
+            got = [(t, n, int(c)) for t, n, c in csv.reader(f)]
+        assert got == sorted(rows, key=lambda x: (-x[2], x[0]))
