@@ -57,3 +57,23 @@ def test_no_python_nor_cartesian_in_table_jobs(spark, small):
         plan = _plan(getattr(table_jobs, name)(spark, small))
         for bad in ("ArrowEvalPython", "BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (name, bad)
+
+
+def test_shuffle_join_fallback_gives_the_same_report(spark, odd):
+    from citetree.operators.report import subtree_report
+    from tests.helpers import rows_of_spark
+
+    cit = spark.read.parquet(f"{odd}/citations.parquet")
+    lines = spark.read.parquet(f"{odd}/descriptor_tree.parquet")
+    expected = rows_of_spark(subtree_report(cit, Vocabulary(lines)))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small_limit = Vocabulary(lines, broadcast_rows=10)
+        assert not small_limit.broadcastable
+        df = subtree_report(cit, small_limit)
+        plan = _plan(df)
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert rows_of_spark(df) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
