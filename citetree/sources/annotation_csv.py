@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citetree.schemas import ANNOTATIONS
+from citetree.sources.citation_xml import canonical_path
 
 ANNOTATION_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ANNOTATIONS.fields)
 RUN_LOG = "_commits"
@@ -48,7 +49,7 @@ def committed_files(spark: SparkSession, folder: str) -> set[str]:
     log = read_run_log(spark, folder)
     if log is None:
         return set()
-    return {r.input_file for r in log.select("input_file").distinct().collect()}
+    return {canonical_path(r.input_file) for r in log.select("input_file").distinct().collect() if r.input_file}
 
 
 def write_annotation_run(annotations: DataFrame, folder: str, input_files: list[str], run: str | None = None) -> str:

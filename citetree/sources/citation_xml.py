@@ -9,6 +9,8 @@ split, so scan parallelism comes from the number of files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,12 @@ def read_citations(spark: SparkSession, path: str | list[str], full: bool = Fals
     return xml_records(read_citation_xml(spark, path, full), full)
 
 
+def canonical_path(path: str) -> str:
+    """One spelling per file: Spark's file index writes local files as
+    ``file:///x`` and the ``_metadata`` column as ``file:/x``."""
+    return re.sub(r"^file:/+", "file:/", path)
+
+
 def list_input_files(spark: SparkSession, path: str | list[str]) -> list[str]:
     """Paths of the files a citation glob resolves to (the file index Spark builds)."""
-    return sorted(read_citation_xml(spark, path).inputFiles())
+    return sorted(canonical_path(p) for p in read_citation_xml(spark, path).inputFiles())

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citetree.operators.annotate import annotate
 from citetree.operators.vocabulary import Vocabulary
 from citetree.sources.annotation_csv import committed_files, new_run_id, write_annotation_run
+from citetree.sources.citation_xml import canonical_path
 from citetree.streaming.sources import citation_xml_stream, trigger_options
 
 
@@ -37,9 +38,9 @@ def start_annotation_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # The files of one micro-batch: bounded by files_per_batch.
-        files = sorted(r.source_path for r in batch.select("source_path").distinct().collect())
+        paths = {r.source_path for r in batch.select("source_path").distinct().collect()}
         done = committed_files(spark, output)
-        pending = [f for f in files if f not in done]
+        pending = sorted(p for p in paths if canonical_path(p) not in done)
         if not pending:
             return
         rows = batch.where(F.col("source_path").isin(pending)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -48,7 +49,8 @@ def start_annotation_stream(
             if quarantine is not None:
                 rows.where(F.col("pmid").isNull()).write.mode("error").parquet(f"{quarantine}/run={run}")
             usable = rows.where(F.col("pmid").isNotNull())
-            write_annotation_run(annotate(usable, vocabulary), output, pending, run=run)
+            files = [canonical_path(p) for p in pending]
+            write_annotation_run(annotate(usable, vocabulary), output, files, run=run)
         finally:
             rows.unpersist()
 

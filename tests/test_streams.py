@@ -72,3 +72,21 @@ def test_merge_stream_matches_full_replay(spark, odd, scratch):
         _land(notes, order, notices, lo, hi)
         start_current_table_stream(spark, landing, notices, table, os.path.join(scratch, "ck")).awaitTermination()
     assert rows_of_spark(read_current(spark, table)) == rows_of_spark(current_citations(cit, dels))
+
+
+def test_annotation_stream_skips_files_already_logged(spark, scratch):
+    from citetree.plans import file_jobs
+    from citetree.sources.annotation_csv import read_annotations
+    from citetree.streaming.annotate_stream import start_annotation_stream
+    from tests.files import write_gz
+    from tests.test_golden import CITATIONS, VOCABULARY
+
+    landing = os.path.join(scratch, "landing")
+    xml = write_gz(landing, "set.xml.gz", CITATIONS)
+    vocab = file_jobs.load_vocabulary(spark, write_gz(os.path.join(scratch, "v"), "tree.csv.gz", VOCABULARY))
+    out = os.path.join(scratch, "ann")
+    file_jobs.annotate_pending_files(spark, xml, vocab, out)
+    assert read_annotations(spark, out).count() == 24
+    # A stream over the same landed file (as after losing its checkpoint) finds it logged.
+    start_annotation_stream(spark, landing, vocab, out, os.path.join(scratch, "ck")).awaitTermination()
+    assert read_annotations(spark, out).count() == 24
