@@ -27,7 +27,7 @@ from citetree.llm.words import Words, gathered, mix, split_bytes, split_texts
 
 WINDOW = 20
 _MINIMISER = 3
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 3 << 20
 _PIECES = "bucket int, doc_id binary, start binary, size binary, text binary"
 _SPANS = "doc_id long, first int, last int"
 _CUT = "text string, n_words long, n_removed long"
@@ -72,13 +72,8 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begin, np.append(begin[1:], n)
 
 
-def _spans(doc: np.ndarray, at: np.ndarray, length: int) -> pa.RecordBatch:
-    """Word ranges covered by windows at the given places, which are in order."""
-    begin, end = _runs(doc, at - np.arange(len(at)))
-    return pa.record_batch(
-        [pa.array(doc[begin]), pa.array(at[begin].astype(np.int32)), pa.array((at[end - 1] + length).astype(np.int32))],
-        names=["doc_id", "first", "last"],
-    )
+def _ranges(doc: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(doc), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))], names=["doc_id", "first", "last"])
 
 
 def _sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -113,8 +108,9 @@ def _pack(batches: Iterator[pa.RecordBatch], length: int, n_buckets: int) -> Ite
         rows: dict[str, list] = {name: [] for name in ("bucket", "doc_id", "start", "size", "text")}
         if known.any():
             begin, end = _runs(doc[known], at[known] - np.arange(known.sum()))
-            for name, x in (("doc_id", doc[known][begin]), ("start", at[known][begin]), ("size", end - begin)):
-                rows[name].append(x.astype(np.int64).tobytes())
+            rows["doc_id"].append(doc[known][begin].astype(np.int64).tobytes())
+            rows["start"].append(at[known][begin].astype(np.int32).tobytes())
+            rows["size"].append((end - begin).astype(np.int32).tobytes())
             rows["bucket"].append(int(bucket[0]))
             rows["text"].append(None)
         new = np.flatnonzero(~known)
@@ -127,9 +123,10 @@ def _pack(batches: Iterator[pa.RecordBatch], length: int, n_buckets: int) -> Ite
             mine = order[a:b]
             rows["bucket"].append(int(to[mine[0]]))
             rows["doc_id"].append(doc[new[begin[mine]]].astype(np.int64).tobytes())
-            rows["start"].append(at[new[begin[mine]]].astype(np.int64).tobytes())
-            rows["size"].append((high[mine] - low[mine]).astype(np.int64).tobytes())
-            rows["text"].append(b"".join([text[i:j] for i, j in zip(low[mine].tolist(), high[mine].tolist())]))
+            rows["start"].append(at[new[begin[mine]]].astype(np.int32).tobytes())
+            rows["size"].append((high[mine] - low[mine]).astype(np.int32).tobytes())
+            piece = b"".join([text[i:j] for i, j in zip(low[mine].tolist(), high[mine].tolist())])
+            rows["text"].append(pa.compress(piece, codec="zstd", asbytes=True))
         kinds = {"bucket": pa.int32()}
         yield pa.record_batch([pa.array(v, type=kinds.get(k, pa.binary())) for k, v in rows.items()], names=list(rows))
 
@@ -137,26 +134,30 @@ def _pack(batches: Iterator[pa.RecordBatch], length: int, n_buckets: int) -> Ite
 def _settle(rows: pa.Table, length: int) -> pa.Table:
     """Word ranges to remove, from all pieces of one bucket."""
 
-    def joined(table: pa.Table, name: str) -> np.ndarray:
-        return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=np.int64)
+    def joined(table: pa.Table) -> tuple[np.ndarray, ...]:
+        kinds = {"doc_id": np.int64, "start": np.int32, "size": np.int32}
+        return tuple(np.frombuffer(b"".join(table.column(k).to_pylist()), dtype=kind).astype(np.int64) for k, kind in kinds.items())
 
     out = []
     known = rows.filter(pa.compute.is_null(rows.column("text")))
     if known.num_rows:
-        doc, at, n = (joined(known, x) for x in ("doc_id", "start", "size"))
-        out.append(pa.record_batch([pa.array(doc), pa.array(at.astype(np.int32)), pa.array((at + n + length - 1).astype(np.int32))], names=["doc_id", "first", "last"]))
+        doc, at, n = joined(known)
+        out.append(_ranges(doc, at, at + n + length - 1))
     pieces = rows.filter(pa.compute.is_valid(rows.column("text")))
     if pieces.num_rows:
-        doc, at, size = (joined(pieces, x) for x in ("doc_id", "start", "size"))
-        data = np.frombuffer(b"".join(pieces.column("text").to_pylist()), dtype=np.uint8)
-        words = split_bytes(data, np.append(0, np.cumsum(size)))
+        doc, at, size = joined(pieces)
+        sizes = [int(np.frombuffer(x, dtype=np.int32).sum()) for x in pieces.column("size").to_pylist()]
+        text = b"".join(pa.decompress(x, n, codec="zstd", asbytes=True) for x, n in zip(pieces.column("text").to_pylist(), sizes))
+        words = split_bytes(np.frombuffer(text, dtype=np.uint8), np.append(0, np.cumsum(size)))
         where, first, second = _windows(words, length)
         owner = np.searchsorted(words.first, where, side="right") - 1
         doc, at = doc[owner], at[owner] + where - words.first[owner]
         order = np.lexsort((at, doc))
         doc, at = doc[order], at[order]
         found = _repeats(first[order], second[order], doc, at)
-        out.append(_spans(doc[found], at[found], length))
+        doc, at = doc[found], at[found]
+        begin, end = _runs(doc, at - np.arange(len(at)))
+        out.append(_ranges(doc[begin], at[begin], at[end - 1] + length))
     return pa.Table.from_batches(out)
 
 
