@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,11 +140,11 @@ def _settle(rows: pa.Table, length: int) -> pa.Table:
         return tuple(np.frombuffer(b"".join(table.column(k).to_pylist()), dtype=kind).astype(np.int64) for k, kind in kinds.items())
 
     out = []
-    known = rows.filter(pa.compute.is_null(rows.column("text")))
+    known = rows.filter(pc.is_null(rows.column("text")))
     if known.num_rows:
         doc, at, n = joined(known)
         out.append(_ranges(doc, at, at + n + length - 1))
-    pieces = rows.filter(pa.compute.is_valid(rows.column("text")))
+    pieces = rows.filter(pc.is_valid(rows.column("text")))
     if pieces.num_rows:
         doc, at, size = joined(pieces)
         sizes = [int(np.frombuffer(x, dtype=np.int32).sum()) for x in pieces.column("size").to_pylist()]
