@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,14 @@ def buckets(spark: SparkSession, per_partition: int = 4) -> int:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder in ``spark.checkpoint.dir`` and read back.
-
-    Only a session without that setting (a single machine, as in tests) gets a
-    folder of its own."""
-    context = df.sparkSession.sparkContext
-    if not context.getConf().get("spark.checkpoint.dir") and not context._jsc.sc().getCheckpointDir().isDefined():
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-    return df.checkpoint()
+    """``df`` written as a table to the shared folder in ``spark.checkpoint.dir`` and read back.
+
+    A table, unlike ``DataFrame.checkpoint``, also forgets what the optimiser
+    knows of the plan, which in loops grows from round to round. Only a session
+    without that setting (a single machine, as in tests) gets a folder of its
+    own. The tables stay until the folder is cleaned."""
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-")
+    path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
