@@ -22,8 +22,8 @@ from citetree.functions.paths import (
 from citetree.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 
 # A well-formed descriptor id and tree number, as the vocabulary defines them.
-DESCRIPTOR_ID_PATTERN = r"^D[0-9]{6}$"
-TREE_NUMBER_PATTERN = r"^[A-Z][0-9]{2}(\.[0-9]{3})*$"
+DESCRIPTOR_ID_PATTERN = r"^D[0-9]{6}\z"
+TREE_NUMBER_PATTERN = r"^[A-Z][0-9]{2}(\.[0-9]{3})*\z"
 
 
 def placements(lines: DataFrame) -> DataFrame:
@@ -152,9 +152,10 @@ def subtree_vocabulary_sizes(lines: DataFrame) -> DataFrame:
     nodes = pairs.select("tree_number").distinct()
     # A node's strict descendants are exactly the nodes that list it among their
     # proper prefixes, so one explode plus a count replaces any pairwise test.
-    proper = nodes.select(
+    # The nodes are taken as they are: a dot at the end names another node.
+    proper = nodes.where(path_depth("tree_number") > 1).select(
         F.explode(
-            F.slice(ancestor_paths("tree_number"), 1, path_depth("tree_number") - 1)
+            F.transform(F.sequence(F.lit(1), path_depth("tree_number") - 1), lambda i: F.call_function("substring_index", F.col("tree_number"), F.lit("."), i))
         ).alias("tree_number")
     )
     descendants = proper.groupBy("tree_number").agg(F.count(F.lit(1)).alias("descendants"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +30,12 @@ def load_vocabulary(spark: SparkSession, vocabulary_path: str) -> Vocabulary:
 
     A CSV file is parsed and numbered once and its lines are kept cached:
     every derived side (bound, closure, names) reads them again. The lines are
-    bounded by the vocabulary; a lost cache block is rebuilt from the file."""
-    try:
-        return Vocabulary.load(spark, vocabulary_path)
-    except AnalysisException:
-        lines = read_vocabulary_csv(spark, vocabulary_path).persist(StorageLevel.MEMORY_AND_DISK)
-        return Vocabulary(lines)
+    bounded by the vocabulary; a lost cache block is rebuilt from the file. A
+    folder that lacks one of its tables is an error."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(vocabulary_path)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        return Vocabulary(read_vocabulary_csv(spark, vocabulary_path).persist(StorageLevel.MEMORY_AND_DISK))
+    return Vocabulary.load(spark, vocabulary_path)
 
 
 def quarantine_null_pmid(records: DataFrame, quarantine: str | None) -> DataFrame:

@@ -46,6 +46,16 @@ def chosen_attempts(spark: SparkSession, base: str) -> DataFrame | None:
     return log.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
 
+def next_batch(spark: SparkSession, base: str) -> int:
+    """A number above all committed batches, for outputs whose order is that of writing.
+
+    A stream's own batch ids start again with every new checkpoint, so they can't
+    order the batches of an output that outlives it."""
+    chosen = chosen_attempts(spark, base)
+    last = None if chosen is None else chosen.agg(F.max("batch")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def write_batch(df: DataFrame, base: str, batch: int, fmt: str = "parquet", options: dict | None = None) -> str:
     """Write one batch's rows to a fresh attempt folder, then log it."""
     attempt = new_attempt()

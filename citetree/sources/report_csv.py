@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citetree.schemas import REPORT
 
 REPORT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REPORT.fields)
+_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_report(report: DataFrame, folder: str, mode: str = "append", count_col: str = "citation_count") -> None:
@@ -18,7 +19,7 @@ def write_report(report: DataFrame, folder: str, mode: str = "append", count_col
         report.repartition(1)
         .sortWithinPartitions(F.desc(count_col), F.asc("tree_number"))
         .write.mode(mode)
-        .option("escape", '"')
+        .options(**_CSV)
         .csv(folder)
     )
 
@@ -31,10 +32,10 @@ def write_reports_per_root(report: DataFrame, folder: str, mode: str = "append")
         .sortWithinPartitions("root", F.desc("citation_count"), F.asc("tree_number"))
         .write.mode(mode)
         .partitionBy("root")
-        .option("escape", '"')
+        .options(**_CSV)
         .csv(folder)
     )
 
 
 def read_report(spark, folder: str, ddl: str = REPORT_DDL) -> DataFrame:
-    return spark.read.schema(ddl).option("escape", '"').csv(folder)
+    return spark.read.schema(ddl).options(**_CSV).csv(folder)

@@ -14,8 +14,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_citations_table(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
-    """The citations table; a scan with too few partitions is spread over the cluster."""
+def read_citations_table(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    """The citations table. ``spread`` deals a scan with too few partitions to all cores, at the price of a shuffle."""
     df = read_table(spark, folder, "citations")
     return spread_partitions(df) if spread else df
 

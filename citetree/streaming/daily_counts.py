@@ -1,11 +1,10 @@
 """Per arrival day (UTC calendar day of ``loaded_at``), distinct citations
 delivered under each node below a root.
 
-State: (day, node, pmid) deduplicated in the state store with a watermark on
-the day, so days that can no longer change are evicted; counts per (day, node)
-are emitted in update mode. Each batch's updated counts are written as a
-committed batch of the output folder (``citetree.sources.commit_log``); since
-a count only grows, the result is the largest count seen per (day, node).
+Files may land in any order of days, so nothing is dropped as late. Each batch
+writes its distinct (day, node, pmid) rows as a committed batch of the output
+folder (``citetree.sources.commit_log``); readers count distinct pmids over all
+batches, which a replayed batch doesn't change.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citetree.operators.annotate import annotate
 from citetree.operators.vocabulary import Vocabulary
-from citetree.sources.commit_log import read_batches, write_batch
+from citetree.sources.commit_log import next_batch, read_batches, write_batch
 from citetree.streaming.sources import citation_table_stream, trigger_options
 
 
@@ -27,7 +26,6 @@ def start_daily_node_counts(
     output: str,
     checkpoint: str,
     root: str = "A11",
-    lateness: str = "1 day",
     files_per_batch: int = 1,
     available_now: bool = True,
     interval: str | None = None,
@@ -35,21 +33,16 @@ def start_daily_node_counts(
     # The closure is small and reused by every micro-batch: keep it cached.
     vocabulary.closure_under(root).persist()
     records = citation_table_stream(spark, landing, files_per_batch).withColumn(
-        "day_ts", F.date_trunc("day", "loaded_at")
-    )
-    ann = annotate(records, vocabulary, carry=("day_ts",), root=root)
-    counts = (
-        ann.withWatermark("day_ts", lateness)
-        .dropDuplicates(["day_ts", "tree_number", "pmid"])
-        .groupBy("day_ts", "tree_number")
-        .agg(F.count(F.lit(1)).alias("citation_count"))
+        "day", F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
     )
+    ann = annotate(records, vocabulary, carry=("day",), root=root)
+    delivered = ann.select("day", "tree_number", "pmid")
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+        write_batch(batch.distinct(), output, next_batch(spark, output))
 
     return (
-        counts.writeStream.outputMode("update")
+        delivered.writeStream
         .foreachBatch(write_updates)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now, interval))
@@ -58,7 +51,5 @@ def start_daily_node_counts(
 
 
 def read_daily_node_counts(spark: SparkSession, output: str) -> DataFrame:
-    updates = read_batches(spark, output)
-    return updates.groupBy(F.to_date("day_ts").alias("day"), "tree_number").agg(
-        F.max("citation_count").alias("citation_count")
-    )
+    delivered = read_batches(spark, output).select("day", "tree_number", "pmid").distinct()
+    return delivered.groupBy("day", "tree_number").agg(F.count("*").alias("citation_count"))

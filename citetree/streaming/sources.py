@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from citetree.schemas import CITATION_XML_HEADINGS, CITATIONS
 from citetree.sources.citation_xml import ROW_TAG, xml_records
 
+# Spark skips files that are much older than the newest one seen. A landed file
+# must never be skipped, whatever its modification time.
+ANY_AGE = "36500d"
+
 
 def citation_xml_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Citation XML files as they land, oldest first, ``files_per_batch`` per batch."""
@@ -18,6 +22,7 @@ def citation_xml_stream(spark: SparkSession, landing: str, files_per_batch: int
         .option("mode", "FAILFAST")
         .option("ignoreSurroundingSpaces", "false")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .load(landing)
     )
     return xml_records(raw.select("*", F.col("_metadata.file_path").alias("source_path")))
@@ -25,7 +30,7 @@ def citation_xml_stream(spark: SparkSession, landing: str, files_per_batch: int
 
 def citation_table_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Citation record files (parquet, the ``citations`` schema) as they land."""
-    return spark.readStream.schema(CITATIONS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    return spark.readStream.schema(CITATIONS).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).parquet(landing)
 
 
 def trigger_options(available_now: bool, interval: str | None) -> dict:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citetree.operators.annotate import annotate
 from citetree.operators.report import attach_names
 from citetree.operators.vocabulary import Vocabulary
-from citetree.sources.commit_log import attempt_path, latest_batch_path, log_commit, new_attempt
+from citetree.sources.commit_log import attempt_path, latest_batch_path, log_commit, new_attempt, next_batch
 from citetree.sources.report_csv import read_report, write_report
 from citetree.streaming.sources import citation_table_stream, trigger_options
 
@@ -42,9 +42,9 @@ def start_subtree_count_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         report = attach_names(batch, vocabulary).select("tree_number", "name", "citation_count")
-        attempt = new_attempt()
-        write_report(report, attempt_path(report_folder, batch_id, attempt), mode="error")
-        log_commit(spark, report_folder, batch_id, attempt)
+        number, attempt = next_batch(spark, report_folder), new_attempt()
+        write_report(report, attempt_path(report_folder, number, attempt), mode="error")
+        log_commit(spark, report_folder, number, attempt)
 
     return (
         counts.writeStream.outputMode("complete")
