@@ -19,6 +19,7 @@ from citetree.llm.words import hash_ranges, mix
 
 CONTEXTS = 4
 SLOTS = 1 << 18
+_SHIFT = np.uint64(64 - SLOTS.bit_length() + 1)
 _GATES = 12
 _STEPS = 33
 _BATCH = 20_000  # words handled at a time
@@ -47,7 +48,7 @@ def _bits(data: np.ndarray, contexts: np.ndarray):
     """For each bit from the highest: its place in the tables for 0, and the bit."""
     for k in range(8):
         known = (np.uint64(1 << k) | (data >> np.uint8(8 - k)).astype(np.uint64)) if k else np.ones(len(data), dtype=np.uint64)
-        slot = (mix(contexts + known * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(SLOTS)).astype(np.int64)
+        slot = (((contexts ^ known) * np.uint64(0x9E3779B97F4A7C15)) >> _SHIFT).astype(np.int64)
         yield slot * 2 + np.arange(CONTEXTS)[:, None] * 2 * SLOTS, (data >> np.uint8(7 - k)).astype(np.int64) & 1
 
 
