@@ -39,13 +39,14 @@ class WordTokens:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
     def _learn(self, words: list[bytes]) -> None:
         if len(self.known) > _KNOWN_WORDS:
             self.known.clear()
-        found = self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(words, found))
 
     def ids(self, text: bytes) -> bytes:
