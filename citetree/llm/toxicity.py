@@ -25,7 +25,7 @@ SAMPLE = 8000
 _WIDTH = 1 << 18
 _BEGINNINGS = (4, 5)  # bytes
 _FOLDS = 3
-_PASSES = 12
+_UPDATES = 400
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,12 +58,12 @@ def fit_chain(rows: list[np.ndarray], labels: np.ndarray) -> Chain:
     """Fit on feature numbers of each text and a column of 0 and 1 for each category, in chain order."""
     fold, earlier, chain = np.arange(len(rows)) % _FOLDS, np.zeros((len(rows), 0)), []
     for k in range(labels.shape[1]):
-        chain.append(fit_logistic(rows, earlier - 0.5, labels[:, k], _WIDTH, passes=_PASSES))
+        chain.append(fit_logistic(rows, earlier - 0.5, labels[:, k], _WIDTH, updates=_UPDATES))
         if k + 1 < labels.shape[1]:
             unseen = np.zeros(len(rows))
             for f in range(_FOLDS):
                 inside, outside = np.flatnonzero(fold != f), np.flatnonzero(fold == f)
-                w = fit_logistic([rows[i] for i in inside], earlier[inside] - 0.5, labels[inside, k], _WIDTH, passes=_PASSES)
+                w = fit_logistic([rows[i] for i in inside], earlier[inside] - 0.5, labels[inside, k], _WIDTH, updates=_UPDATES)
                 unseen[outside] = [sigmoid(w[rows[i]].sum() + (earlier[i] - 0.5) @ w[_WIDTH:-1] + w[-1]) for i in outside]
             earlier = np.column_stack([earlier, unseen])
     return Chain(chain)
