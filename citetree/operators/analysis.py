@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from citetree.functions.paths import is_strictly_under, path_depth
+from citetree.functions.paths import path_depth
 from citetree.operators.annotate import annotate, heading_rows
 from citetree.operators.report import attach_names, count_citations, sort_by_count
 from citetree.operators.vocabulary import Vocabulary
@@ -31,9 +31,10 @@ def descriptor_roots(vocabulary: Vocabulary) -> DataFrame:
     return vocabulary.side(pairs)
 
 
-def _total_annotated(annotations: DataFrame) -> Column:
-    """Distinct pmid with any annotation, as a scalar subquery."""
-    return annotations.select(F.count_distinct("pmid")).scalar()
+def _total_annotated(citations: DataFrame, vocabulary: Vocabulary) -> Column:
+    """Distinct pmid with any annotation, as a scalar subquery. A known descriptor
+    always has a node, so headings need not be multiplied by their nodes."""
+    return known_heading_rows(citations, vocabulary).select(F.count_distinct("pmid")).scalar()
 
 
 def ranked(df: DataFrame, partition: list[str], order: list[Column], k: int) -> DataFrame:
@@ -50,17 +51,15 @@ def ranked(df: DataFrame, partition: list[str], order: list[Column], k: int) ->
 
 def information_content(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per annotated node: distinct citations and ln(annotated citations / that count)."""
-    ann = annotate(citations, vocabulary)
-    counts = count_citations(ann)
-    total = _total_annotated(ann)
+    counts = count_citations(annotate(citations, vocabulary))
+    total = _total_annotated(citations, vocabulary)
     return counts.select("tree_number", "citation_count", F.ln(total / F.col("citation_count")).alias("ic"))
 
 
 def node_share_of_citations(citations: DataFrame, vocabulary: Vocabulary, root: str = "A11") -> DataFrame:
     """Per node below ``root``: distinct citations and their share of all annotated citations."""
-    ann = annotate(citations, vocabulary)
-    total = _total_annotated(ann)
-    counts = count_citations(ann.where(is_strictly_under("tree_number", root)))
+    total = _total_annotated(citations, vocabulary)
+    counts = count_citations(annotate(citations, vocabulary, root=root))
     return counts.select("tree_number", "citation_count", (F.col("citation_count") / total).alias("share"))
 
 
@@ -192,11 +191,12 @@ def top_nodes_per_journal(citations: DataFrame, vocabulary: Vocabulary, root: st
 
 def descriptor_citation_counts(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per known descriptor: heading elements, distinct citations, distinct major-topic citations."""
-    rows = known_heading_rows(citations, vocabulary)
-    return rows.groupBy("descriptor").agg(
-        F.count(F.lit(1)).alias("headings"),
-        F.count_distinct("pmid").alias("citations"),
-        F.count_distinct(F.when(F.col("major_topic") == "Y", F.col("pmid"))).alias("major_citations"),
+    major = F.coalesce(F.col("major_topic") == "Y", F.lit(False)).cast("long")
+    per_citation = known_heading_rows(citations, vocabulary).groupBy("descriptor", "pmid").agg(
+        F.count(F.lit(1)).alias("headings"), F.max(major).alias("major")
+    )
+    return per_citation.groupBy("descriptor").agg(
+        F.sum("headings").alias("headings"), F.count(F.lit(1)).alias("citations"), F.sum("major").alias("major_citations")
     )
 
 
@@ -230,7 +230,7 @@ def emerging_descriptors(
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "descriptor", "before", "now", "growth")
 
 
-def _pairs_of(sorted_set: Column) -> Column:
+def pairs_of(sorted_set: Column) -> Column:
     """All (a, b) with a < b from a sorted array without duplicates."""
     n = F.size(sorted_set)
     return F.flatten(
@@ -273,7 +273,7 @@ def descriptor_cooccurrence(citations: DataFrame, vocabulary: Vocabulary, min_ci
         .select("descriptor")
     )
     sets = descriptor_sets(citations, vocabulary, keep=vocabulary.side(frequent))
-    pairs = sets.select(F.explode(_pairs_of(F.col("ds"))).alias("p"))
+    pairs = sets.select(F.explode(pairs_of(F.col("ds"))).alias("p"))
     return (
         pairs.groupBy(F.col("p.a").alias("descriptor_a"), F.col("p.b").alias("descriptor_b"))
         .agg(F.count(F.lit(1)).alias("citations"))
@@ -281,6 +281,75 @@ def descriptor_cooccurrence(citations: DataFrame, vocabulary: Vocabulary, min_ci
     )
 
 
+def journal_subject_drift(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """How each journal's profile over the roots changes between its publication years.
+
+    A root's share is the part of the journal's annotated citations of a year that
+    have an annotation under it. Each year is compared with the journal's latest
+    earlier one. One row per journal, year and root with citations in either.
+
+    A year's profile is one map with an entry per root, so that the window over a
+    journal holds one small row for each year.
+    """
+    rows = heading_rows(citations.where(F.col("pub_year").isNotNull()), ("journal", "pub_year"))
+    roots = rows.join(descriptor_roots(vocabulary), "descriptor").groupBy("journal", "pub_year", "pmid").agg(F.collect_set("root").alias("roots"))
+    # The null root stands for all citations of the year.
+    counts = roots.select("journal", "pub_year", F.explode(F.concat("roots", F.array(F.lit(None).cast("string")))).alias("root"))
+    counts = counts.groupBy("journal", "pub_year", "root").agg(F.count(F.lit(1)).alias("n"))
+    years = counts.groupBy("journal", "pub_year").agg(
+        F.max(F.when(F.col("root").isNull(), F.col("n"))).alias("total"),
+        F.map_from_entries(F.collect_list(F.when(F.col("root").isNotNull(), F.struct("root", "n")))).alias("by_root"),
+    )
+    shares = years.select("journal", "pub_year", F.transform_values("by_root", lambda _, n: n / F.col("total")).alias("now"))
+    earlier = Window.partitionBy("journal").orderBy("pub_year")
+    compared = shares.select("*", F.lag("pub_year").over(earlier).alias("previous_year"), F.lag("now").over(earlier).alias("before"))
+    compared = compared.where(F.col("previous_year").isNotNull()).select(
+        "*", F.explode(F.array_union(F.map_keys("now"), F.map_keys("before"))).alias("root")
+    )
+    share, previous = (F.coalesce(F.try_element_at(m, F.col("root")), F.lit(0.0)) for m in (F.col("now"), F.col("before")))
+    return compared.select(
+        "journal", "pub_year", "root", "previous_year", share.alias("share"), previous.alias("previous_share"), (share - previous).alias("change")
+    )
+
+
+def journal_subject_enrichment(
+    citations: DataFrame, vocabulary: Vocabulary, min_score: float = 10.83, min_citations: int = 5
+) -> DataFrame:
+    """Nodes that a journal's citations reach significantly more often than others do.
+
+    The score is the log-likelihood ratio of the two-by-two table (in the journal or
+    not, at the node or not) over all annotated citations; 10.83 is its 0.1 % level.
+    A citation is in every journal that any of its records names.
+    """
+    nodes = annotate(citations, vocabulary).select("pmid", "tree_number").distinct()
+    annotated = known_heading_rows(citations, vocabulary).select("pmid").distinct()
+    named = citations.where(F.col("pmid").isNotNull() & F.col("journal").isNotNull()).select("pmid", "journal").distinct()
+    journals = named.join(annotated, "pmid", "left_semi")
+    both = nodes.join(journals, "pmid").groupBy("journal", "tree_number").agg(F.count(F.lit(1)).alias("citations"))
+    at_node = vocabulary.side(nodes.groupBy("tree_number").agg(F.count(F.lit(1)).alias("at_node")))
+    in_journal = journals.groupBy("journal").agg(F.count(F.lit(1)).alias("in_journal"))
+    table = both.where(F.col("citations") >= min_citations).join(at_node, "tree_number").join(in_journal, "journal")
+    table = table.withColumn("total", _total_annotated(citations, vocabulary))
+    k, n, j, total = (F.col(c) for c in ("citations", "at_node", "in_journal", "total"))
+
+    def cell(observed: Column, row: Column, column: Column) -> Column:
+        return F.when(observed > 0, observed * F.ln(observed * total / (row * column))).otherwise(0.0)
+
+    score = 2 * (cell(k, j, n) + cell(j - k, j, total - n) + cell(n - k, total - j, n) + cell(total - j - n + k, total - j, total - n))
+    scored = table.select("journal", "tree_number", "citations", (j * n / total).alias("expected"), score.alias("score"))
+    return scored.where((F.col("citations") > F.col("expected")) & (F.col("score") >= min_score))
+
+
+def rollup_by_version(current: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per citation version and node: the descriptors that reach it, and whether any is a
+    major topic. ``current`` holds one record per (pmid, pmid_version)."""
+    rows = annotate(current, vocabulary, carry=("pmid_version",))
+    return rows.groupBy("pmid", "pmid_version", "tree_number").agg(
+        F.array_sort(F.collect_set("descriptor")).alias("descriptors"),
+        F.max(F.coalesce(F.col("major_topic") == "Y", F.lit(False))).alias("major"),
+    )
+
+
 def category_pair_counts(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Distinct citations touching both of two roots."""
     roots = (
@@ -289,7 +358,7 @@ def category_pair_counts(citations: DataFrame, vocabulary: Vocabulary) -> DataFr
         .groupBy("pmid")
         .agg(F.array_sort(F.collect_set("root")).alias("rs"))
     )
-    pairs = roots.select(F.explode(_pairs_of(F.col("rs"))).alias("p"))
+    pairs = roots.select(F.explode(pairs_of(F.col("rs"))).alias("p"))
     return pairs.groupBy(F.col("p.a").alias("root_a"), F.col("p.b").alias("root_b")).agg(
         F.count(F.lit(1)).alias("citations")
     )
@@ -311,13 +380,13 @@ def descriptor_similarity_topk(citations: DataFrame, vocabulary: Vocabulary, k:
         F.count(F.lit(1)).alias("n")
     )
     shared = (
-        sets.select(F.explode(_pairs_of(F.col("ds"))).alias("p"))
+        sets.select(F.explode(pairs_of(F.col("ds"))).alias("p"))
         .groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
         .agg(F.count(F.lit(1)).alias("shared"))
     )
-    both = shared.select(F.col("a").alias("descriptor"), F.col("b").alias("other"), "shared").unionByName(
-        shared.select(F.col("b").alias("descriptor"), F.col("a").alias("other"), "shared")
-    )
+    # Each counted pair serves both of its descriptors.
+    ways = F.array(F.struct(F.col("a").alias("descriptor"), F.col("b").alias("other")), F.struct(F.col("b").alias("descriptor"), F.col("a").alias("other")))
+    both = shared.select(F.explode(ways).alias("way"), "shared").select("way.*", "shared")
     sized = vocabulary.side(sizes)
     scored = (
         both.join(sized.select("descriptor", F.col("n").alias("n_d")), "descriptor")

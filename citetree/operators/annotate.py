@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citetree.functions.paths import path_depth
 from citetree.operators.vocabulary import Vocabulary
 
 
@@ -49,13 +50,17 @@ def annotate(
     vocabulary: Vocabulary,
     carry: Sequence[str] = (),
     root: str | None = None,
+    only_roots: bool = False,
 ) -> DataFrame:
     """Annotations ``pmid, descriptor, major_topic, tree_number`` (+ ``carry``).
 
-    With ``root``, only nodes strictly below it are produced; the filter is
-    applied to the closure before the join, so no other rows are generated.
+    With ``root``, only nodes strictly below it are produced, with ``only_roots``
+    only top-level nodes; the filter is applied to the closure before the join, so
+    no other rows are generated.
     """
     closure = vocabulary.closure if root is None else vocabulary.closure_under(root)
+    if only_roots:
+        closure = vocabulary.side(closure.where(path_depth("tree_number") == 1))
     rows = attach_nodes(heading_rows(citations, carry), closure)
     return rows.select("pmid", "descriptor", "major_topic", "tree_number", *carry)
 

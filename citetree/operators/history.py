@@ -111,6 +111,26 @@ def current_citations(citations: DataFrame, deletes: DataFrame, columns: list[st
     return current_from_latest(latest_events(replay_events(citations, deletes, columns)))
 
 
+def citation_history(citations: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Every record that a key held after some file, with the time it was valid.
+
+    A key's last event in a file is its state after that file, and holds until the
+    next file that names the key. So the window over a key has one row per file."""
+    events = replay_events(citations, deletes, ["source_file", "file_pos"])
+    after_file = events.groupBy("pmid", "version", "pos.loaded_at", "pos.source_file").agg(F.max("pos").alias("pos"))
+    later = Window.partitionBy("pmid", "version").orderBy("loaded_at", "source_file")
+    states = after_file.select("*", F.lead("pos").over(later).alias("next")).where(F.col("pos.kind") == RECORD)
+    return states.select(
+        "pmid",
+        F.col("version").alias("pmid_version"),
+        "source_file",
+        "pos.file_pos",
+        F.col("loaded_at").alias("valid_from"),
+        F.col("next.loaded_at").alias("valid_to"),
+        F.when(F.col("next.kind") == RECORD, "replaced").when(F.col("next.kind") == NOTICE, "deleted").alias("ended_by"),
+    )
+
+
 def deletion_outcomes(
     citations: DataFrame, deletes: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:

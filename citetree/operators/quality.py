@@ -12,14 +12,10 @@ from citetree.operators.vocabulary import DESCRIPTOR_ID_PATTERN, Vocabulary
 REASONS = ("null_pmid", "null_descriptor", "malformed_descriptor", "bad_major_topic")
 
 
-def citation_problems(citations: DataFrame) -> DataFrame:
-    """One row per (record, reason): ``source_file, file_pos, pmid, reason,
-    bad_headings``. Copies of a position count as one record.
+def record_problems() -> F.Column:
+    """Problems of a record as an array of ``reason, bad_headings``, empty for a clean one.
 
-    Heading checks are counted inside each record's array with higher-order
-    functions, so no heading is exploded or shuffled.
-    """
-    recs = distinct_positions(citations)
+    Headings are checked inside each record's array, so none is exploded or shuffled."""
     h = F.coalesce(F.col("headings"), F.array())
 
     def count_where(pred) -> F.Column:
@@ -42,22 +38,26 @@ def citation_problems(citations: DataFrame) -> DataFrame:
             )
         ],
     )
-    return recs.select(
-        "source_file", "file_pos", "pmid", F.explode(F.array_compact(reasons)).alias("r")
-    ).select("source_file", "file_pos", "pmid", "r.reason", F.col("r.bad_headings").cast("int").alias("bad_headings"))
+    return F.array_compact(reasons)
+
+
+def explode_problems(records: DataFrame, reasons: str | F.Column = "reasons") -> DataFrame:
+    """One row per (record, reason): ``source_file, file_pos, pmid, reason, bad_headings``."""
+    rows = records.select("source_file", "file_pos", "pmid", F.explode(reasons).alias("r"))
+    return rows.select("source_file", "file_pos", "pmid", "r.reason", F.col("r.bad_headings").cast("int").alias("bad_headings"))
+
+
+def citation_problems(citations: DataFrame) -> DataFrame:
+    """Problems of every record. Copies of a position count as one record; they are
+    removed from the few rows with problems, not from all records."""
+    return explode_problems(citations, record_problems()).dropDuplicates(["source_file", "file_pos", "reason"])
 
 
 def split_clean_and_rejected(citations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean records (no problem) and rejected records with their reasons."""
-    problems = citation_problems(citations)
-    keys = ["source_file", "file_pos"]
-    recs = distinct_positions(citations)
-    clean = recs.join(problems.select(*keys).distinct(), keys, "left_anti")
-    rejected = recs.join(
-        problems.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("reason", "bad_headings"))).alias("reasons")),
-        keys,
-    )
-    return clean, rejected
+    checked = citations.withColumn("reasons", record_problems())
+    clean = distinct_positions(checked.where(F.size("reasons") == 0).drop("reasons"))
+    return clean, distinct_positions(checked.where(F.size("reasons") > 0))
 
 
 def write_validated(citations: DataFrame, clean_path: str, quarantine_path: str, mode: str = "error") -> None:
@@ -79,15 +79,14 @@ def headings_histogram(citations: DataFrame) -> DataFrame:
 
 
 def repeated_headings(citations: DataFrame) -> DataFrame:
-    """Per record and descriptor named by more than one of its headings."""
-    recs = distinct_positions(citations)
-    return (
-        recs.select("source_file", "file_pos", "pmid", F.explode("headings.descriptor").alias("descriptor"))
-        .where(F.col("descriptor").isNotNull())
-        .groupBy("source_file", "file_pos", "pmid", "descriptor")
-        .agg(F.count(F.lit(1)).cast("int").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
+    """Per record and descriptor named by more than one of its headings.
+
+    Only records that name one twice leave the scan."""
+    known = F.filter("headings.descriptor", lambda d: d.isNotNull())
+    recs = citations.select("source_file", "file_pos", "pmid", known.alias("ds")).where(F.size("ds") > F.size(F.array_distinct("ds")))
+    named = distinct_positions(recs).select("*", F.explode(F.array_distinct("ds")).alias("descriptor"))
+    times = F.size(F.filter("ds", lambda d: d == F.col("descriptor")))
+    return named.select("source_file", "file_pos", "pmid", "descriptor", times.alias("occurrences")).where(F.col("occurrences") > 1)
 
 
 def unknown_descriptors(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:

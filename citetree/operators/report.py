@@ -108,10 +108,10 @@ def multi_root_report(citations: DataFrame, vocabulary: Vocabulary, roots: list[
 def top_level_category_counts(citations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Distinct citations under each root, with the root's name and the number
     of annotation rows at exactly the root."""
-    ann = annotate(citations, vocabulary).withColumn("root", top_segment("tree_number"))
-    agg = ann.groupBy("root").agg(
-        F.count_distinct("pmid").alias("citation_count"),
-        F.count(F.when(F.col("tree_number") == F.col("root"), 1)).alias("headings"),
+    # Every heading under a root has exactly one annotation row at the root itself.
+    rows = annotate(citations, vocabulary, only_roots=True)
+    agg = rows.groupBy(F.col("tree_number").alias("root")).agg(
+        F.count_distinct("pmid").alias("citation_count"), F.count(F.lit(1)).alias("headings")
     )
     names = vocabulary.names.withColumnRenamed("tree_number", "root")
     return agg.join(names, "root", "left").select("root", "name", "citation_count", "headings")

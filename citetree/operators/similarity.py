@@ -5,11 +5,11 @@ exact Jaccard, so no false pair is returned.
 
 Prefix filtering (the default) is exact. Order descriptors globally from the
 rarest to the most common; for a threshold t, a set s is represented by its
-first |s| - ceil(t |s|) + 1 descriptors in that order. Two sets with Jaccard
-at least t always share one of those prefix descriptors, so joining on prefix
-descriptors (plus a size filter) finds every qualifying pair. Because prefixes
-hold the rarest descriptors, the groups joined are small even when a few
-descriptors sit on most citations.
+first |s| - ceil(t |s|) + 2 descriptors in that order. Two sets with Jaccard
+at least t always share two of those prefix descriptors, so joining on pairs of
+them (plus a size filter) finds every qualifying pair. There are far more pairs
+than descriptors, and prefixes hold the rarest ones, so the groups joined are
+small even when a few descriptors sit on most citations.
 
 MinHash banding (``method="minhash"``) is the approximate alternative:
 
@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from citetree.operators.analysis import descriptor_sets
+from citetree.operators.analysis import descriptor_sets, pairs_of
 from citetree.operators.vocabulary import Vocabulary
 
 
@@ -88,6 +88,34 @@ def similar_sets(sets: DataFrame, threshold: float = 0.8, bands: int = 20, rows:
     return verified
 
 
+def prefix_candidates(ordered: DataFrame, threshold: float) -> DataFrame:
+    """Distinct ``set_a < set_b`` that share two prefix items and have fitting sizes.
+
+    ``ordered`` has ``set_id, n`` and ``items``, the set from its rarest to its most
+    common item. Where the threshold asks for one shared item only (very small
+    sets), every item is a key by itself."""
+    # The small tolerance can only lengthen a prefix or widen the size filter,
+    # so rounding never loses a pair; verification removes any extra one.
+    eps = F.lit(1e-9)
+    needed = F.ceil(F.col("n") * F.lit(threshold) - eps).cast("int")
+    single = F.transform("items", lambda x: F.struct(x.alias("a"), x.alias("b")))
+    keys = pairs_of(F.slice("items", 1, F.col("n") - needed + 2))
+    keys = F.when(needed <= 1, F.concat(keys, single)).otherwise(keys)
+    keyed = ordered.select("set_id", "n", F.explode(keys).alias("key")).select("set_id", "n", "key.*")
+    left = keyed.select(F.col("set_id").alias("set_a"), F.col("n").alias("n_a"), "a", "b")
+    right = keyed.select(F.col("set_id").alias("set_b"), F.col("n").alias("n_b"), "a", "b")
+    return (
+        left.join(right, ["a", "b"])
+        .where(
+            (F.col("set_a") < F.col("set_b"))
+            & (F.col("n_a") >= F.col("n_b") * F.lit(threshold) - eps)
+            & (F.col("n_b") >= F.col("n_a") * F.lit(threshold) - eps)
+        )
+        .select("set_a", "set_b")
+        .distinct()
+    )
+
+
 def prefix_filter_pairs(sets: DataFrame, vocabulary: Vocabulary, threshold: float = 0.8) -> DataFrame:
     """Exact pairs of distinct sets ``(set_a, set_b, jaccard)`` with
     set_a < set_b and Jaccard at least ``threshold``, by prefix filtering.
@@ -103,23 +131,7 @@ def prefix_filter_pairs(sets: DataFrame, vocabulary: Vocabulary, threshold: floa
         .groupBy("set_id", "n")
         .agg(F.array_sort(F.collect_list(F.struct("r", "d"))).alias("o"))
     )
-    # The small tolerance can only lengthen a prefix or widen the size filter,
-    # so rounding never loses a pair; verification removes any extra one.
-    eps = F.lit(1e-9)
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - eps).cast("int") + 1
-    prefixes = ordered.select("set_id", "n", F.explode(F.slice(F.col("o.d"), 1, prefix_len)).alias("d"))
-    left = prefixes.select(F.col("set_id").alias("set_a"), F.col("n").alias("n_a"), "d")
-    right = prefixes.select(F.col("set_id").alias("set_b"), F.col("n").alias("n_b"), "d")
-    candidates = (
-        left.join(right, "d")
-        .where(
-            (F.col("set_a") < F.col("set_b"))
-            & (F.col("n_a") >= F.col("n_b") * F.lit(threshold) - eps)
-            & (F.col("n_b") >= F.col("n_a") * F.lit(threshold) - eps)
-        )
-        .select("set_a", "set_b")
-        .distinct()
-    )
+    candidates = prefix_candidates(ordered.select("set_id", "n", F.col("o.d").alias("items")), threshold)
     arrays = sets.select("set_id", "ds")
     return (
         candidates.join(arrays.withColumnRenamed("set_id", "set_a").withColumnRenamed("ds", "ds_a"), "set_a")

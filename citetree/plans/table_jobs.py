@@ -9,6 +9,7 @@ compose the operators of ``citetree.operators``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citetree.operators import analysis as ana
 from citetree.operators import history as his
@@ -149,6 +150,8 @@ descriptor_cooccurrence = _with_vocab(ana.descriptor_cooccurrence)
 category_pair_counts = _with_vocab(ana.category_pair_counts)
 descriptor_similarity_topk = _with_vocab(ana.descriptor_similarity_topk)
 preview_annotations = _with_vocab(ana.preview_annotations)
+journal_subject_drift = _with_vocab(ana.journal_subject_drift)
+journal_subject_enrichment = _with_vocab(ana.journal_subject_enrichment)
 unknown_descriptors = _with_vocab(qua.unknown_descriptors)
 similar_citations = _with_vocab(sim.similar_citations)
 suggest_headings_from_text = _with_vocab(sug.suggest_headings)
@@ -208,10 +211,10 @@ def merge_citation_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current_headings(spark: SparkSession, folder: str) -> DataFrame:
-    """Current citations carrying only what annotation needs."""
-    return his.current_citations(
-        read_citations_table(spark, folder), read_deletes_table(spark, folder), columns=["headings"]
-    )
+    """Current citations carrying only what annotation needs: of each heading, id and flag."""
+    needed = F.arrays_zip("headings.descriptor", "headings.major_topic").cast("array<struct<descriptor: string, major_topic: string>>")
+    citations = read_citations_table(spark, folder).withColumn("headings", needed)
+    return his.current_citations(citations, read_deletes_table(spark, folder), columns=["headings"])
 
 
 def annotate_current_citations(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,6 +227,16 @@ def current_subtree_report(spark: SparkSession, folder: str, root: str = "A11")
     return rep.subtree_report(_current_headings(spark, folder), _vocabulary(spark, folder), root)
 
 
+def descriptor_rollup_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Per current citation version and node, the descriptors that reach it."""
+    return ana.rollup_by_version(_current_headings(spark, folder), _vocabulary(spark, folder))
+
+
+def citation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state each citation version has had, with the time it was valid."""
+    return his.citation_history(read_citations_table(spark, folder), read_deletes_table(spark, folder))
+
+
 def heading_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Descriptors each re-delivery of a citation version adds or removes."""
     return his.heading_revisions(read_citations_table(spark, folder))

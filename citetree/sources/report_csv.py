@@ -39,3 +39,9 @@ def write_reports_per_root(report: DataFrame, folder: str, mode: str = "append")
 
 def read_report(spark, folder: str, ddl: str = REPORT_DDL) -> DataFrame:
     return spark.read.schema(ddl).options(**_CSV).csv(folder)
+
+
+def read_reports_per_root(spark, folder: str) -> DataFrame:
+    """Reports of all roots as written by ``write_reports_per_root``, with their ``root``."""
+    rows = spark.read.schema(f"{REPORT_DDL}, root STRING").options(**_CSV).csv(folder)
+    return rows.select("root", *REPORT.fieldNames())

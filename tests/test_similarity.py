@@ -4,7 +4,7 @@ rows built here: identical sets, sets one descriptor apart, and noise."""
 import itertools
 import random
 
-from citetree.operators.similarity import similar_citations
+from citetree.operators.similarity import prefix_candidates, similar_citations
 from citetree.operators.vocabulary import Vocabulary
 
 
@@ -66,3 +66,11 @@ def test_minhash_pairs_are_exact_and_nearly_complete(spark):
     for pair, j in got.items():
         assert pair in truth and abs(truth[pair] - j) < 1e-12
     assert len(got) >= 0.9 * len(truth)
+
+
+def test_sets_that_share_one_rare_item_are_no_candidates(spark):
+    sets = [(f"s{i:02}", 8, ["rare", *[f"own{i}-{j}" for j in range(7)]]) for i in range(60)]
+    sets += [("near1", 8, ["rare", *"abcdefg"]), ("near2", 9, ["rare", *"abcdefgh"]), ("one", 1, ["a"]), ("two", 2, ["a", "b"])]
+    ordered = spark.createDataFrame(sets, "set_id string, n int, items array<string>")
+    assert [tuple(r) for r in prefix_candidates(ordered, 0.8).collect()] == [("near1", "near2")]
+    assert ("one", "two") in [tuple(r) for r in prefix_candidates(ordered, 0.5).collect()]
