@@ -188,7 +188,7 @@ def _compare(rows: pa.Table) -> pa.Table:
 def _linked(sets: DataFrame) -> DataFrame:
     """Components of the links inside clusters, from sets (cluster, node, shingles)."""
     members = checkpointed(sets.select("cluster", "node"))
-    waiting, links = members, None
+    untried, waiting, links = members, members, None  # never a pivot; of these, not at rest
     while True:
         # Up to 64 pivots, or an eighth of a large cluster.
         sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
@@ -201,11 +201,14 @@ def _linked(sets: DataFrame) -> DataFrame:
         found = checkpointed(spread.union(chosen).groupBy("cluster", "chunk").applyInArrow(_compare, "a long, b long"))
         links = found if links is None else links.union(found)
         components = connected_components(links)
-        # Two members are settled if they share a component or one was a pivot. So the largest component may rest.
+        # Two members are settled if they share a component or one was a pivot. So the largest component may rest,
+        # but only while it is the largest: if another outgrows it, its members wait again.
         grouped = members.join(components, "node").groupBy("cluster", "component").agg(F.count("*").alias("n"))
         largest = grouped.groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
-        waiting = waiting.join(pivots.select("node"), "node", "left_anti").join(components, "node").join(largest, "cluster").where("component != largest").select("cluster", "node")
-        waiting = checkpointed(waiting)
+        untried = untried.join(pivots.select("node"), "node", "left_anti").join(components, "node").join(largest, "cluster")
+        untried = checkpointed(untried.select("cluster", "node", (F.col("component") != F.col("largest")).alias("waits")))
+        waiting = untried.where("waits").select("cluster", "node")
+        untried = untried.select("cluster", "node")
         if waiting.isEmpty():
             return components
 

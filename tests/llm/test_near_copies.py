@@ -77,6 +77,15 @@ def test_large_family_of_near_copies(spark):
     assert found(near_copy_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))) == brute_force(texts)
 
 
+def test_chains_of_versions(spark):
+    """Made-up texts in chains where only neighbouring versions are near copies."""
+    chains = [[f"c{c}w{i}" for i in range(322)] for c in range(40)]
+    texts = {i * 40 + c: " ".join(chain[2 * i : 2 * i + 24]) for c, chain in enumerate(chains) for i in range(150)}
+    want = brute_force(texts)
+    assert {g for _, g in want.values()} == set(range(40))
+    assert found(near_copy_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))) == want
+
+
 def test_odd_rows(spark):
     texts = {1: None, 2: "", 3: " \t", 4: "A b", 5: "a  B", 6: "é", 7: "x " * 300_000, 8: "x " * 7, 9: "a b c"}
     docs = spark.createDataFrame([(k, v, 0) for k, v in texts.items()] + [(None, "a b", 1)], "doc_id long, text string, node int")
