@@ -109,24 +109,42 @@ def pivotal_rounding(units: DataFrame, seed: int = 0) -> DataFrame:
     return reduce(DataFrame.unionByName, done)
 
 
+def _content() -> Column:
+    """Tells documents apart, also those that share a ``doc_id`` or have none."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _mixed(docs: DataFrame, weights: tuple[float, ...], most: int, seed: int) -> DataFrame:
+    """``mix_sources`` with each document's ``content``; equal source and content have equal ``copies``."""
+    sized = checkpointed(docs.select("doc_id", "source", _content().alias("content"), word_count(F.col("text")).alias("size")))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    targets = checkpointed(source_targets(totals, weights, most).withColumn("everyone", F.floor(ratio + 1e-12)).withColumn("part", ratio - F.col("everyone")))
+    mixed = sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    units = mixed.where("part > 1e-12 and size > 0").groupBy("source", F.col("content").alias("id")).agg(F.sum("size").alias("size"), F.first("part").alias("part"))
+    extra = pivotal_rounding(units, seed).select(F.col("source").alias("_source"), F.col("id").alias("_id"), "extra")
+    joined = mixed.join(extra, F.col("source").eqNullSafe(F.col("_source")) & (F.col("content") == F.col("_id")), "left")
+    return joined.select("doc_id", "source", "content", "size", "source_size", "target", (F.col("everyone") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 0) -> DataFrame:
     """``size``, ``source_size``, ``target`` and ``copies`` of each document (doc_id, source, text).
 
     ``copies`` says how often the mix takes a document, so that each source gives
     about its target number of words (see ``source_targets``). A document without
     words has size 0 and as many copies as its source gives everyone. A null
-    source is a source of its own. Rows that share source and ``doc_id`` (or have
-    none) get the same number of copies. The same rows give the same result.
+    source is a source of its own. Rows that share source, ``doc_id`` (or have
+    none) and text get the same number of copies. The same rows give the same result.
     """
-    sized = checkpointed(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    targets = checkpointed(source_targets(totals, weights, most).withColumn("everyone", F.floor(ratio + 1e-12)).withColumn("part", ratio - F.col("everyone")))
-    mixed = sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    units = mixed.where("part > 1e-12 and size > 0").groupBy("source", F.col("doc_id").alias("id")).agg(F.sum("size").alias("size"), F.first("part").alias("part"))
-    extra = pivotal_rounding(units, seed).select(F.col("source").alias("_source"), F.col("id").alias("_id"), "extra")
-    joined = mixed.join(extra, F.col("source").eqNullSafe(F.col("_source")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    return joined.select("doc_id", "source", "size", "source_size", "target", (F.col("everyone") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies"))
+    return _mixed(docs, weights, most, seed).drop("content")
+
+
+def repeat_by_source(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 0) -> DataFrame:
+    """Each row of ``docs`` as often as ``mix_sources`` says, with all its columns."""
+    copies = _mixed(docs, weights, most, seed).where("copies > 0")
+    copies = copies.select(F.col("source").alias("_source"), F.col("content").alias("_content"), F.col("copies").alias("_copies")).distinct()
+    joined = docs.join(copies.hint("shuffle_hash"), F.col("source").eqNullSafe(F.col("_source")) & (_content() == F.col("_content")))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def mixed_sources(spark, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citetree.llm.mixing import mix_sources
+from citetree.llm.mixing import repeat_by_source
 from citetree.llm.near_copies import near_copy_groups
 from citetree.llm.packing import pack_documents
 from citetree.llm.quality import quality_scores
@@ -39,8 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_in_proportion(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target shares."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.sequence(F.lit(1), "copies").alias("copy"))
-    return docs.join(copies.hint("shuffle_hash"), "doc_id").withColumn("copy", F.explode("copy")).select(*docs.columns)
+    return repeat_by_source(docs)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
