@@ -61,6 +61,16 @@ def _added(rows: pa.Table) -> pa.Table:
     return pa.table({"block": rows.column("block")[:1], "counts": pa.array([pa.compress(total.tobytes(), codec="zstd", asbytes=True)])})
 
 
+def _log10(x: np.ndarray | float) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.log10(x)
+
+
+def _mixture(by_bits: np.ndarray, n: np.ndarray, total: int, share: float) -> np.ndarray:
+    """log10 of the mixed probability. The model's is given as log10 too: that of a long word is too small for a float."""
+    return np.logaddexp(_log10(share * n / max(total, 1)) * np.log(10), (_log10(1 - share) + by_bits) * np.log(10)) / np.log(10)
+
+
 def _fitted(words: DataFrame, total: int) -> tuple[BitMixer, float]:
     """The mixing model and the share of the word frequencies."""
     trained = words.where("n > 0")
@@ -80,9 +90,10 @@ def _fitted(words: DataFrame, total: int) -> tuple[BitMixer, float]:
     sample, n = [bytes(r.word) for r in drawn], np.array([r.n for r in drawn], dtype=float)
     importance = np.maximum(n, least)
     model.learn(sample, importance)
-    by_bits, by_count, share = 10 ** model.log10(sample, without=1.0), (n - 1) / max(total, 1), 0.5
+    by_bits, share = model.log10(sample, without=1.0), 0.5
     for _ in range(50):
-        share = np.average(share * by_count / (share * by_count + (1 - share) * by_bits), weights=importance)
+        counted = 10 ** (_log10(share * (n - 1) / max(total, 1)) - _mixture(by_bits, n - 1, total, share))
+        share = np.average([*counted, 0.5], weights=[*importance, 1.0])  # never 1, so that new words stay possible
     return model, float(share)
 
 
@@ -105,8 +116,8 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             n = b.column("n").to_numpy().astype(float)
-            mixed = share * n / max(total, 1) + (1 - share) * 10 ** np.maximum(model.log10(b.column("word").to_pylist()), -300)
-            yield pa.record_batch([b.column("hash"), b.column("n"), pa.array(np.log10((n + 1) / (total + distinct + 1))), pa.array(np.log10(mixed))], names=["hash", "n", "base", "score"])
+            mixed = _mixture(model.log10(b.column("word").to_pylist()), n, total, share)
+            yield pa.record_batch([b.column("hash"), b.column("n"), pa.array(np.log10((n + 1) / (total + distinct + 1))), pa.array(mixed)], names=["hash", "n", "base", "score"])
 
     scores = checkpointed(words.mapInArrow(scored, "hash long, n long, base double, score double"))
     frequent = scores.orderBy(F.desc("n"), "hash").limit(_FREQUENT).toPandas().sort_values("hash")

@@ -1,6 +1,7 @@
 import lzma
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -50,3 +51,13 @@ def test_odd_rows(spark):
     assert all(r.base_score == pytest.approx(want[k][3]) and math.isfinite(r.score) and r.score < 0 for k, r in got.items())
     assert all(math.isfinite(r.score) for r in score_texts(docs, F.lit(False)).collect())
     assert score_texts(docs.where("false"), F.lit(True)).count() == 0
+
+
+def test_long_words_cost_by_length(spark):
+    """Made-up words without spaces, as in some scripts and encodings."""
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh", k=n)) for n in (1000, 500, 5000)]
+    docs = spark.createDataFrame([(0, "a few words and a few more"), *enumerate(texts, 1)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 2).collect()}
+    assert all(math.isfinite(s) for s in got.values())
+    assert 8 < got[3] / got[2] < 12
