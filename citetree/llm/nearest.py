@@ -87,9 +87,13 @@ def fit_curves(sample: np.ndarray, total: int, norm: float, curves: int, dims: i
     n = max(1, round(total / window))
     model.bounds = [np.unique(k[(np.arange(1, n) * len(k)) // n]) for k in keys]
 
-    queries = sample[rng.permutation(len(sample))[:300]]
+    if len(sample) < 2:
+        return model
+    own = rng.permutation(len(sample))[:300]
+    queries = sample[own]
     scores = queries @ sample.T
-    k = min(len(sample), max(2, round(NEIGHBOURS * len(sample) / total)))
+    scores[np.arange(len(own)), own] = -np.inf  # a query is no neighbour of itself
+    k = min(len(sample) - 1, max(2, round(NEIGHBOURS * len(sample) / total)))
     best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
     distance = np.abs(model.windows(queries, True)[:, :, None] - model.windows(sample, False)[:, best]).min(axis=0)
     while (distance <= model.reach).mean() < recall and model.reach < n:

@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from citetree.llm.nearest import hilbert_keys, nearest_embeddings, nearest_neighbours
+from citetree.llm.nearest import fit_curves, hilbert_keys, nearest_embeddings, nearest_neighbours
 
 
 def brute_force(vectors, queries, k=20):
@@ -50,6 +50,17 @@ def test_small_windows_reach_the_recall(spark):
     assert np.mean([len({i for i, _ in got[q]} & {i for i, _ in want[q]}) / 20 for q in want]) >= 0.9
 
 
+def test_reach_is_set_by_other_vectors():
+    x = np.random.default_rng(3).normal(size=(4000, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    model = fit_curves(x, total=40_000, norm=1.0, curves=6, dims=6, window=400, recall=0.96)
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, :2]
+    distance = np.abs(model.windows(x, True)[:, :, None] - model.windows(x, False)[:, best]).min(axis=0)
+    assert (distance <= model.reach).mean() > 0.945
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     odd = [(0, None), (20, [0.0, 0.0]), (40, [1.0, nan]), (60, [inf, 1.0]), (80, [1.0, None]), (100, []), (120, [1.0, 2.0, 3.0]), (None, [1.0, 1.0])]
