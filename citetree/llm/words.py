@@ -105,11 +105,11 @@ def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return out
 
 
-def split_bytes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Words of the texts data[offsets[i] : offsets[i + 1]]."""
+def split_bytes(data: np.ndarray, offsets: np.ndarray, lower: bool = False, space: np.ndarray = _SPACE) -> Words:
+    """Words of the texts data[offsets[i] : offsets[i + 1]]; ``space`` marks the bytes between words."""
     if lower:
         data = _LOWER[data]
-    letter = ~_SPACE[data]
+    letter = ~space[data]
     begins, ends = letter.copy(), letter.copy()
     begins[1:] &= ~letter[:-1]
     ends[:-1] &= ~letter[1:]
