@@ -11,8 +11,9 @@ A document may leave out as many keys as it has blocks beyond that bound; it
 leaves out the most frequent. That loses no pair, since two similar documents
 rank their common keys alike, and it frees all documents that merely share a
 common passage. What remains are clusters of likely copies. There the shingles
-themselves are compared: some pivots of each cluster with all its members, then
-those still unlinked with all members, until every pair is linked or compared.
+themselves are compared: one document of a cluster with all others at a time,
+until every pair is compared or joined through others. A task takes whole
+clusters; a cluster too large for that is compared in parts.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from citetree.llm.words import gathered, mix, text_bytes
 _BATCH_BYTES = 3 << 20
 _SMALL = 32  # sets up to this size have a block for each shingle
 _BLOCKS = 1.35 / 3  # blocks for each shingle of the largest set of a band
-_CHUNK = 1024  # cluster members compared in one task
+_CLUSTER_BYTES = 16 << 20  # shingles of a cluster that one task takes
+_PIVOTS = 512
 _KEYS = "bucket int, nodes binary, bands binary, spare binary, counts binary, keys binary"
 
 
@@ -67,8 +69,14 @@ def _described(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(sizes))], names=["node", "n_shingles"]) if ids else pa.array([], type=pa.struct([("node", pa.int64()), ("n_shingles", pa.int64())]))
 
 
-def _packed_set(texts: pa.Array) -> pa.Array:
-    return pa.array([_sets(*text_bytes(texts.slice(i, 1)))[0].tobytes() for i in range(len(texts))], type=pa.binary())
+def _packed_sets(texts: pa.Array) -> pa.Array:
+    """Set id and shingles of each text."""
+    ids, packed = [], []
+    for i in range(len(texts)):
+        hashes, first = _sets(*text_bytes(texts.slice(i, 1)))
+        ids.append(_set_ids(hashes, first).view(np.int64)[0])
+        packed.append(hashes.tobytes())
+    return pa.StructArray.from_arrays([pa.array(ids, type=pa.int64()), pa.array(packed, type=pa.binary())], names=["node", "shingles"])
 
 
 def _sketch(hashes: np.ndarray, first: np.ndarray, band: np.ndarray, differ: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -160,57 +168,104 @@ def _repeated(rows: pa.Table) -> pa.Table:
     return pa.table(dict(zip(("node", "band", "spare", "key", "n"), map(pa.array, columns))))
 
 
-def _compare(rows: pa.Table) -> pa.Table:
-    """Link members and pivots of a cluster: each node with the smallest node it is linked to here."""
-    nodes = rows.column("node").to_numpy()
-    pivot = rows.column("pivot").to_numpy()
-    order = np.lexsort((~pivot, nodes))
-    order = order[np.append(True, nodes[order][1:] != nodes[order][:-1])] if len(order) else order  # a pivot may be a member too
-    nodes, pivot = nodes[order], pivot[order]
+class _Sets:
+    """Shingle sets that can be compared one with all."""
+
+    def __init__(self, packed: list[bytes]):
+        self.sizes = np.array([len(x) // 8 for x in packed])
+        _, self.element = np.unique(np.frombuffer(b"".join(packed), dtype=np.uint64), return_inverse=True)
+        self.first = np.append(0, np.cumsum(self.sizes))
+        self.marked = np.zeros(len(self.element), dtype=bool)
+
+    def linked(self, i: int) -> np.ndarray:
+        """Which sets are linked with set ``i``."""
+        own = self.element[self.first[i] : self.first[i + 1]]
+        self.marked[own] = True
+        common = np.add.reduceat(self.marked[self.element], self.first[:-1], dtype=np.int64)
+        self.marked[own] = False
+        return 100 * common >= 75 * (self.sizes + self.sizes[i] - common)
+
+
+def _join_labels(label: np.ndarray, linked: np.ndarray) -> None:
+    joined = np.unique(label[linked])
+    if len(joined) > 1:
+        label[np.isin(label, joined)] = joined[0]
+
+
+def _groups(packed: list[bytes]) -> np.ndarray:
+    """Component of each set of a cluster, as the place of one of its sets.
+
+    Two sets are settled once they share a component or one was compared with all.
+    So the component with most sets yet to compare may rest, and the others' are
+    compared in turn, until all that are left lie in one component."""
+    sets = _Sets(packed)
+    label = np.arange(len(packed))
+    untried = np.ones(len(packed), dtype=bool)
+    while True:
+        resting = np.bincount(label[untried], minlength=1).argmax()
+        waiting = np.flatnonzero(untried & (label != resting))
+        if not len(waiting):
+            return label
+        _join_labels(label, sets.linked(waiting[0]))
+        untried[waiting[0]] = False
+
+
+def _solve(rows: pa.Table) -> pa.Table:
+    """Component of each node in some clusters."""
+    cluster, nodes = (rows.column(k).to_numpy() for k in ("cluster", "node"))
     packed = rows.column("shingles").to_pylist()
-    sizes = np.array([len(packed[i]) // 8 for i in order])
-    _, element = np.unique(np.frombuffer(b"".join([packed[i] for i in order]), dtype=np.uint64), return_inverse=True)
-    first = np.append(0, np.cumsum(sizes))
-    label = np.arange(len(nodes))
-    marked = np.zeros(len(element), dtype=bool)
+    order = np.lexsort((nodes, cluster))
+    out = np.zeros(len(order), dtype=np.int64)
+    edges = np.flatnonzero(np.append(True, np.diff(cluster[order]) != 0)).tolist() + [len(order)]
+    for a, b in zip(edges, edges[1:]):
+        mine = order[a:b]
+        out[mine] = nodes[mine][_groups([packed[i] for i in mine])]
+    return pa.table({"node": pa.array(nodes), "label": pa.array(out)})
+
+
+def _compare(rows: pa.Table) -> pa.Table:
+    """Links between the labels of part of a cluster, from comparing its sets with the pivots."""
+    pivot = rows.column("pivot").to_numpy(zero_copy_only=False)
+    sets, names = _Sets(rows.column("shingles").to_pylist()), rows.column("label").to_numpy()
+    _, label = np.unique(names, return_inverse=True)
+    before = label.copy()
     for p in np.flatnonzero(pivot):
-        own = element[first[p] : first[p + 1]]
-        marked[own] = True
-        common = np.add.reduceat(marked[element], first[:-1], dtype=np.int64)
-        marked[own] = False
-        linked = 100 * common >= 75 * (sizes + sizes[p] - common)
-        joined = np.unique(label[linked])
-        if len(joined) > 1:
-            label[np.isin(label, joined)] = joined[0]
-    return pa.table({"a": pa.array(nodes), "b": pa.array(nodes[label])})
-
-
-def _linked(sets: DataFrame) -> DataFrame:
-    """Components of the links inside clusters, from sets (cluster, node, shingles)."""
-    members = checkpointed(sets.select("cluster", "node"))
-    untried, waiting, links = members, members, None  # never a pivot; of these, not at rest
-    while True:
-        # Up to 64 pivots, or an eighth of a large cluster.
-        sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
-        turn = F.row_number().over(Window.partitionBy("cluster").orderBy("node"))
-        pivots = checkpointed(waiting.join(sizes, "cluster").withColumn("turn", turn).where(F.col("turn") <= F.least(F.lit(1024), F.greatest(F.lit(64), F.col("size") / 8))).select("cluster", "node", "size"))
-        open_sets = sets.join(pivots.select("cluster", "size").distinct(), "cluster")
-        chunks = F.ceil(F.col("size") / _CHUNK).cast("int")
-        spread = open_sets.select("cluster", F.pmod(F.xxhash64("node"), chunks).cast("int").alias("chunk"), "node", "shingles", F.lit(False).alias("pivot"))
-        chosen = open_sets.join(pivots.select("node"), "node").select("cluster", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"), "node", "shingles", F.lit(True).alias("pivot"))
-        found = checkpointed(spread.union(chosen).groupBy("cluster", "chunk").applyInArrow(_compare, "a long, b long"))
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-        # Two members are settled if they share a component or one was a pivot. So the largest component may rest,
-        # but only while it is the largest: if another outgrows it, its members wait again.
-        grouped = members.join(components, "node").groupBy("cluster", "component").agg(F.count("*").alias("n"))
-        largest = grouped.groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
-        untried = untried.join(pivots.select("node"), "node", "left_anti").join(components, "node").join(largest, "cluster")
-        untried = checkpointed(untried.select("cluster", "node", (F.col("component") != F.col("largest")).alias("waits")))
-        waiting = untried.where("waits").select("cluster", "node")
-        untried = untried.select("cluster", "node")
-        if waiting.isEmpty():
-            return components
+        _join_labels(label, sets.linked(p))
+    changed = np.flatnonzero(label != before)
+    at = np.zeros(len(names) + 1, dtype=np.int64)
+    at[before] = np.arange(len(names))
+    return pa.table({"a": pa.array(names[changed]), "b": pa.array(names[at[label[changed]]])})
+
+
+def _solve_small(sets: DataFrame, n_buckets: int) -> DataFrame:
+    """Component of each node, from whole clusters of sets (cluster, node, shingles)."""
+    bucket = F.pmod(F.xxhash64("cluster"), F.lit(n_buckets)).alias("bucket")
+    return sets.select(bucket, "cluster", "node", "shingles").groupBy("bucket").applyInArrow(_solve, "node long, label long")
+
+
+def _solve_large(sets: DataFrame, weights: DataFrame) -> DataFrame:
+    """As ``_solve`` for clusters too large for one task, from sets (cluster, node, shingles).
+
+    Each round compares some pivots of a cluster with all its sets, in parts of
+    limited size. Labels are kept from round to round; only new links extend them."""
+    state = checkpointed(sets.select("cluster", "node", F.length("shingles").alias("bytes"), F.col("node").alias("label"), F.lit(True).alias("untried"), F.lit(True).alias("waits")))
+    turn = Window.partitionBy("cluster").orderBy(F.xxhash64("node"), "node")
+    parts = F.ceil(F.col("weight") / _CLUSTER_BYTES).cast("int")
+    while not state.where("waits").isEmpty():
+        chosen = state.where("waits").withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= _PIVOTS)
+        chosen = chosen.withColumn("sum", F.sum("bytes").over(turn)).where((F.col("turn") == 1) | (F.col("sum") <= _CLUSTER_BYTES))
+        chosen = checkpointed(chosen.select("cluster", "node"))
+        open_sets = sets.join(state.select("node", "label"), "node").join(chosen.select("cluster").distinct(), "cluster").join(weights, "cluster")
+        spread = open_sets.select("cluster", F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"), "label", "shingles", F.lit(False).alias("pivot"))
+        pivots = open_sets.join(chosen.select("node"), "node").select("cluster", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "label", "shingles", F.lit(True).alias("pivot"))
+        links = checkpointed(spread.union(pivots).groupBy("cluster", "part").applyInArrow(_compare, "a long, b long"))
+        moved = connected_components(links).where("node != component").select(F.col("node").alias("label"), "component")
+        state = state.drop("waits").join(moved, "label", "left").withColumn("label", F.coalesce("component", "label")).drop("component")
+        state = state.join(chosen.select("node", F.lit(True).alias("now")), "node", "left").withColumn("untried", F.col("untried") & F.col("now").isNull()).drop("now")
+        state = checkpointed(state)
+        resting = state.where("untried").groupBy("cluster", "label").agg(F.count("*").alias("n")).groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("resting"))
+        state = checkpointed(state.join(resting, "cluster", "left").withColumn("waits", F.col("untried") & (F.col("label") != F.col("resting"))).drop("resting"))
+    return state.select("node", "label")
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -220,7 +275,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     one shingle. Documents are linked if they share at least 75 of 100 shingles
     that either has. ``component_id`` is the smallest ``doc_id`` reachable by
     links, a document's own if there is none. Null texts and texts without words
-    have no shingles and no links. Rows without ``doc_id`` are left out.
+    have no shingles and no links. Rows without ``doc_id`` are left out. Rows that
+    share a ``doc_id`` are documents of their own, each with the id's smallest link.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     described = F.arrow_udf(_described, "struct<node: long, n_shingles: long>")("text")
@@ -229,15 +285,23 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     n = buckets(docs.sparkSession, per_partition=2)
     repeated = docs.where("text is not null").mapInArrow(lambda b: _keys(b, n), _KEYS).groupBy("bucket").applyInArrow(_repeated, "node long, band int, spare int, key long, n int")
     rarest_last = Window.partitionBy("node", "band").orderBy(F.desc("n"), "key")
-    kept = repeated.withColumn("turn", F.row_number().over(rarest_last)).where("turn > spare")
-    pairs = kept.select("node", F.min("node").over(Window.partitionBy("key")).alias("other")).where("node != other")
+    kept = checkpointed(repeated.withColumn("turn", F.row_number().over(rarest_last)).where("turn > spare").select("node", "key"))
+    pairs = kept.join(kept.groupBy("key").agg(F.min("node").alias("other")), "key").where("node != other")
     clusters = connected_components(pairs.select(F.col("node").alias("a"), F.col("other").alias("b")))
 
-    examples = clusters.join(info.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node").select("doc_id", "node", F.col("component").alias("cluster"))
-    sets = docs.join(examples.hint("shuffle_hash"), "doc_id").dropDuplicates(["node"]).select("cluster", "node", F.arrow_udf(_packed_set, "binary")("text").alias("shingles"))
-    linked = _linked(checkpointed(sets)).withColumnRenamed("component", "linked_to")
-
-    named = info.join(linked, "node", "left").withColumn("group", F.coalesce("linked_to", "node"))
+    examples = info.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    examples = checkpointed(clusters.join(examples, "node").select("doc_id", F.col("node").alias("wanted"), F.col("component").alias("cluster"), "size"))
+    weights = checkpointed(examples.groupBy("cluster").agg(F.sum(8 * F.col("size")).alias("weight")))
+    sets = docs.join(examples.hint("shuffle_hash"), "doc_id").select("cluster", "wanted", F.arrow_udf(_packed_sets, "struct<node: long, shingles: binary>")("text").alias("s"))
+    sets = sets.where("s.node = wanted").dropDuplicates(["wanted"]).select("cluster", "s.*")  # an id may have several texts
+    large = weights.where(F.col("weight") > _CLUSTER_BYTES)
+    if large.isEmpty():
+        linked = _solve_small(sets, n)
+    else:
+        sets = checkpointed(sets)
+        linked = _solve_small(sets.join(large, "cluster", "left_anti"), n).union(_solve_large(checkpointed(sets.join(large.select("cluster"), "cluster")), large))
+
+    named = checkpointed(info.join(linked, "node", "left").withColumn("group", F.coalesce("label", "node")))
     smallest = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 

@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+import citetree.llm.near_copies as near_copies_module
 from citetree.llm.components import connected_components
 from citetree.llm.near_copies import near_copies, near_copy_groups
 from tests.llm.helpers import lower, words
@@ -86,6 +87,29 @@ def test_chains_of_versions(spark):
     assert found(near_copy_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))) == want
 
 
+def test_clusters_larger_than_a_task(spark, monkeypatch):
+    """The same groups if clusters are compared in many parts and rounds."""
+    monkeypatch.setattr(near_copies_module, "_CLUSTER_BYTES", 3000)
+    monkeypatch.setattr(near_copies_module, "_PIVOTS", 40)
+    rng = random.Random(10)
+    base = [f"w{i}" for i in range(60)]
+    texts = {i: " ".join(f"e{rng.random()}" if rng.random() < 0.03 else w for w in base) for i in range(60)}
+    order = rng.sample(range(100, 170), 70)
+    texts |= {order[i]: " ".join(f"v{j}" for j in range(2 * i, 2 * i + 24)) for i in range(70)}
+    want = brute_force(texts)
+    assert len({want[i] for i in order}) == 1
+    assert found(near_copy_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))) == want
+
+
+def test_one_id_with_two_texts(spark):
+    """Each text belongs to its own group, in whichever order the rows come."""
+    one, two = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(5, one), (5, two), (7, one + " x"), (3, two + " y"), (9, "z")]
+    for docs in (rows, rows[::-1]):
+        got = near_copy_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+        assert sorted((r.doc_id, r.component_id) for r in got) == [(3, 3), (5, 3), (5, 5), (7, 5), (9, 9)]
+
+
 def test_odd_rows(spark):
     texts = {1: None, 2: "", 3: " \t", 4: "A b", 5: "a  B", 6: "é", 7: "x " * 300_000, 8: "x " * 7, 9: "a b c"}
     docs = spark.createDataFrame([(k, v, 0) for k, v in texts.items()] + [(None, "a b", 1)], "doc_id long, text string, node int")
