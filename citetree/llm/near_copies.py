@@ -69,14 +69,13 @@ def _described(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(sizes))], names=["node", "n_shingles"]) if ids else pa.array([], type=pa.struct([("node", pa.int64()), ("n_shingles", pa.int64())]))
 
 
-def _packed_sets(texts: pa.Array) -> pa.Array:
-    """Set id and shingles of each text."""
-    ids, packed = [], []
-    for i in range(len(texts)):
+def _packed_set(texts: pa.Array, nodes: pa.Array) -> pa.Array:
+    """Shingles of each text; null if its set isn't the node wanted."""
+    packed = []
+    for i, node in enumerate(nodes.to_pylist()):
         hashes, first = _sets(*text_bytes(texts.slice(i, 1)))
-        ids.append(_set_ids(hashes, first).view(np.int64)[0])
-        packed.append(hashes.tobytes())
-    return pa.StructArray.from_arrays([pa.array(ids, type=pa.int64()), pa.array(packed, type=pa.binary())], names=["node", "shingles"])
+        packed.append(hashes.tobytes() if _set_ids(hashes, first).view(np.int64)[0] == node else None)
+    return pa.array(packed, type=pa.binary())
 
 
 def _sketch(hashes: np.ndarray, first: np.ndarray, band: np.ndarray, differ: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -286,14 +285,14 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     repeated = docs.where("text is not null").mapInArrow(lambda b: _keys(b, n), _KEYS).groupBy("bucket").applyInArrow(_repeated, "node long, band int, spare int, key long, n int")
     rarest_last = Window.partitionBy("node", "band").orderBy(F.desc("n"), "key")
     kept = checkpointed(repeated.withColumn("turn", F.row_number().over(rarest_last)).where("turn > spare").select("node", "key"))
-    pairs = kept.join(kept.groupBy("key").agg(F.min("node").alias("other")), "key").where("node != other")
+    pairs = kept.join(checkpointed(kept.groupBy("key").agg(F.min("node").alias("other"))), "key").where("node != other")
     clusters = connected_components(pairs.select(F.col("node").alias("a"), F.col("other").alias("b")))
 
     examples = info.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    examples = checkpointed(clusters.join(examples, "node").select("doc_id", F.col("node").alias("wanted"), F.col("component").alias("cluster"), "size"))
+    examples = checkpointed(clusters.join(examples, "node").select("doc_id", "node", F.col("component").alias("cluster"), "size"))
     weights = checkpointed(examples.groupBy("cluster").agg(F.sum(8 * F.col("size")).alias("weight")))
-    sets = docs.join(examples.hint("shuffle_hash"), "doc_id").select("cluster", "wanted", F.arrow_udf(_packed_sets, "struct<node: long, shingles: binary>")("text").alias("s"))
-    sets = sets.where("s.node = wanted").dropDuplicates(["wanted"]).select("cluster", "s.*")  # an id may have several texts
+    sets = docs.join(examples.hint("shuffle_hash"), "doc_id").select("cluster", "node", F.arrow_udf(_packed_set, "binary")("text", "node").alias("shingles"))
+    sets = sets.where("shingles is not null").dropDuplicates(["node"])  # an id may have several texts
     large = weights.where(F.col("weight") > _CLUSTER_BYTES)
     if large.isEmpty():
         linked = _solve_small(sets, n)
@@ -302,7 +301,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         linked = _solve_small(sets.join(large, "cluster", "left_anti"), n).union(_solve_large(checkpointed(sets.join(large.select("cluster"), "cluster")), large))
 
     named = checkpointed(info.join(linked, "node", "left").withColumn("group", F.coalesce("label", "node")))
-    smallest = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
+    smallest = checkpointed(named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("smallest")))
     return named.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 

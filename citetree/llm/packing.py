@@ -1,12 +1,12 @@
 """Pack tokenised documents into training sequences with little padding.
 
 Each task packs its own documents, so nothing is shuffled. Documents longer than
-a sequence fill whole sequences first; what is left of each goes into groups of
-32 sequences. Inside a group, Karmarkar-Karp differencing balances the sequences:
-it starts with one partition per piece and keeps merging the two most uneven
-ones, the fullest sequence of one with the emptiest of the other. If a sequence
-ends up too full, either its excess is cut off and fills the others (``cut``), or
-the number of sequences rises until all fit.
+a sequence fill whole sequences first. What is left of each, cut into equal parts
+if it is long, goes into groups of 64 sequences. Inside a group, Karmarkar-Karp
+differencing balances the sequences: it starts with one partition per part and
+keeps merging the two most uneven ones, the fullest sequence of one with the
+emptiest of the other. If a sequence ends up too full, the number of sequences
+rises until all fit.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ from citetree.llm.words import slices, text_bytes
 
 SEQUENCE = 2048
 END_ID = 1
-_GROUP = 32  # sequences balanced together
-_KNOWN_WORDS = 300_000
+_GROUP = 64  # sequences balanced together
+_KNOWN_WORDS = 400_000
+_MARK = "§"
 _PIECE = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("padded_length", pa.int64())]
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, padded_length long"
 
@@ -34,29 +36,48 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 class WordTokens:
     """Token ids of texts for a tokenizer that never joins words across white space.
 
-    Most words of a corpus repeat, so each is tokenised once and remembered."""
+    Most words of a corpus repeat, so each is tokenised once and remembered. Words
+    that didn't occur for long are forgotten."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         self.tokenizer = Tokenizer.from_file(path)
+        self.ignores_case = self._of("Ab") == self._of("aB")
+        self.mark = self._of(_MARK)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _of(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, words: list[bytes]) -> None:
+        """Tokenise words in one go, with a mark between them that has one token."""
+        plain = [w for w in words if _MARK.encode() not in w] if len(self.mark) == 1 else []
+        if plain:
+            ids = np.array(self._of(f" {_MARK} ".join([w.decode() for w in plain] + [""])), dtype="<u4")
+            ends = np.flatnonzero(ids == self.mark[0])
+            data = ids.tobytes()
+            self.known.update((w, data[4 * a + 4 : 4 * b]) for w, a, b in zip(plain, [-1, *ends.tolist()], ends.tolist(), strict=False))
+        self.known.update((w, np.array(self._of(w.decode()), dtype="<u4").tobytes()) for w in words if w not in self.known)
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Little-endian unsigned 32-bit token ids of each UTF-8 text."""
+        split = [(t.lower() if self.ignores_case else t).split() for t in texts]
         if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(words, found))
+            self.known, self.older = {}, self.known
+        new = set().union(*split) - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        self._learn(list(new - again))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
 
-    def ids(self, text: bytes) -> bytes:
-        """Little-endian unsigned 32-bit token ids of a UTF-8 text."""
-        words = text.split()
-        found = list(map(self.known.get, words))
-        if None in found:
-            self._learn(list(set(words) if len(self.known) > _KNOWN_WORDS else {w for w, x in zip(words, found) if x is None}))
-            found = map(self.known.__getitem__, words)
-        return b"".join(found)
+@lru_cache(maxsize=2)
+def _loaded(path: str) -> WordTokens:
+    """A worker's tokenizer, whose known words serve all of its tasks."""
+    return WordTokens(path)
 
 
 def balance(lengths: list[int], n: int) -> list[list[int]]:
@@ -72,59 +93,19 @@ def balance(lengths: list[int], n: int) -> list[list[int]]:
     return [list(items) for _, items in heap[0][2]] if heap else []
 
 
-def fill(pieces: list[tuple[int, int, int]], capacity: int, cut: bool) -> list[list[tuple[int, int, int]]]:
-    """Sequences of pieces (document, start, end), none longer than ``capacity``."""
-    lengths = [end - start for _, start, end in pieces]
+def fill(parts: list[tuple[int, int, int]], capacity: int) -> list[list[tuple[int, int, int]]]:
+    """Sequences of parts (document, start, end), none longer than ``capacity``."""
+    lengths = [end - start for _, start, end in parts]
     n = -(-sum(lengths) // capacity)
     while True:
-        groups = [[pieces[i] for i in g] for g in balance(lengths, n)]
-        sums = [sum(e - s for _, s, e in g) for g in groups]
-        if max(sums, default=0) <= capacity:
-            return groups
-        if cut:
-            break
+        groups = balance(lengths, n)
+        if max((sum(lengths[i] for i in g) for g in groups), default=0) <= capacity:
+            return [[parts[i] for i in g] for g in groups]
         n += 1
-    spare = []
-    for g, total in zip(groups, sums):
-        while total > capacity:
-            doc, start, end = g.pop()
-            keep = max(start, end - (total - capacity))
-            spare.append((doc, keep, end))
-            total -= end - keep
-            if keep > start:
-                g.append((doc, start, keep))
-    for g, total in zip(groups, sums):
-        while total < capacity and spare:
-            doc, start, end = spare.pop()
-            stop = min(end, start + capacity - total)
-            g.append((doc, start, stop))
-            total += stop - start
-            if stop < end:
-                spare.append((doc, stop, end))
-    return groups
-
-
-def _last_group(pieces: list[tuple[int, int, int]], capacity: int, cut: bool) -> list[list[tuple[int, int, int]]]:
-    """As ``fill``; with ``cut``, what doesn't fill a sequence goes to sequences whose lengths are powers of two."""
-    if not cut:
-        return fill(pieces, capacity, cut)
-    rest, over = list(pieces), sum(e - s for _, s, e in pieces) % capacity
-    sequences = []
-    for size in (1 << b for b in range(over.bit_length()) if over >> b & 1):
-        taken: list[tuple[int, int, int]] = []
-        while size:
-            doc, start, end = rest.pop()
-            at = max(start, end - size)
-            taken.append((doc, at, end))
-            size -= end - at
-            if at > start:
-                rest.append((doc, start, at))
-        sequences.append(taken)
-    return fill(rest, capacity, cut) + sequences
-
-
-def _packed(batches: Iterator[pa.RecordBatch], path: str, capacity: int, cut: bool) -> Iterator[pa.RecordBatch]:
-    tokens = WordTokens(path)
+
+
+def _packed(batches: Iterator[pa.RecordBatch], path: str, capacity: int, share: int) -> Iterator[pa.RecordBatch]:
+    tokens = _loaded(path)
     context = TaskContext.get()
     sequence = (context.partitionId() if context else 0) << 36
     end_id = np.array([END_ID], dtype="<u4").tobytes()
@@ -147,28 +128,24 @@ def _packed(batches: Iterator[pa.RecordBatch], path: str, capacity: int, cut: bo
 
     for batch in slices(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
-        view = data.tobytes()
-        for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
-            ids = tokens.ids(view[offsets[i] : offsets[i + 1]]) + end_id
-            docs.append((doc_id, ids))
-            n = len(ids) // 4
-            whole = n // capacity * capacity
+        view, ends = data.tobytes(), offsets.tolist()
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens.encode([view[a:b] for a, b in zip(ends, ends[1:])])):
+            n = len(ids) // 4 + 1
+            whole, rest = n // capacity * capacity, n % capacity
+            if waiting + rest > _GROUP * capacity:
+                yield rows(fill(left, capacity))
+                docs, left, waiting = [], [], 0
+            docs.append((doc_id, ids + end_id))
             if whole:
                 yield rows([[(len(docs) - 1, at, at + capacity)] for at in range(0, whole, capacity)])
-            if n > whole:
-                left.append((len(docs) - 1, whole, n))
-                waiting += n - whole
-            if waiting >= _GROUP * capacity:
-                d, start, end = left.pop()
-                stop = end - (waiting - _GROUP * capacity) if cut else end
-                yield rows(fill([*left, (d, start, stop)], capacity, cut))
-                docs, waiting = [docs[d]], end - stop
-                left = [(0, stop, end)] if waiting else []
+            cuts = -(-rest * share // capacity)
+            left += [(len(docs) - 1, whole + rest * i // cuts, whole + rest * (i + 1) // cuts) for i in range(cuts)]
+            waiting += rest
     if left:
-        yield rows(_last_group(left, capacity, cut))
+        yield rows(fill(left, capacity))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE, cut: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE, share: int = 3) -> DataFrame:
     """Pieces of all documents (doc_id, text), placed in sequences of ``capacity`` tokens.
 
     ``tokenizer`` is the path of a word-level BPE file that every executor can
@@ -177,10 +154,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE, cu
     document's tokens before it, ``offset`` the sequence's. ``ids`` holds the
     piece's token ids as little-endian unsigned 32-bit numbers. A sequence is
     padded to ``padded_length``: ``capacity``, or its own length if that is a
-    power of two. Without ``cut``, only documents longer than a sequence are cut,
-    at more padding. Rows that share a ``doc_id``, or have none, are packed each.
+    power of two. What remains of a document after whole sequences is cut into
+    equal parts of at most 1/``share`` of a sequence; with 1 it stays whole, at
+    more padding. Rows that share a ``doc_id``, or have none, are packed each.
     """
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda b: _packed(b, tokenizer, capacity, cut), PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda b: _packed(b, tokenizer, capacity, share), PIECES)
 
 
 def packed_sequences(spark, folder: str) -> DataFrame:

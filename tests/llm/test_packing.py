@@ -26,9 +26,8 @@ def test_balance_is_nearly_equal():
 
 def test_count_rises_when_capacity_is_exceeded():
     pieces = [(i, 0, 6) for i in range(5)]
-    assert len(fill(pieces, 10, cut=False)) == 5
-    full = fill(pieces, 10, cut=True)
-    assert [sum(e - s for _, s, e in g) for g in full] == [10, 10, 10]
+    assert len(fill(pieces, 10)) == 5
+    assert len(fill(pieces, 12)) == 3
 
 
 def check(pieces, texts, path, capacity=2048):
@@ -61,14 +60,20 @@ def check(pieces, texts, path, capacity=2048):
 
 
 def test_tables(spark, small, tokenizer):
+    """Little padding, and no sequence that holds only a few tokens."""
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
-    assert check(packed_sequences(spark, small).collect(), texts, tokenizer) == 0
+    pieces = packed_sequences(spark, small).collect()
+    assert check(pieces, texts, tokenizer) < 0.03 * sum(p.length for p in pieces)
+    lengths = defaultdict(int)
+    for p in pieces:
+        lengths[p.sequence_id] += p.length
+    assert min(lengths.values()) > 1000
 
 
 def test_odd_rows(spark, tokenizer):
     texts = {1: None, 2: "", 3: "don't STOP me <|endoftext|>x é ́a \x85b\x1cc", 4: "lorem ipsum " * 4000, 5: "\x0b \t", 6: "x" * 5000}
     docs = spark.createDataFrame([(k, v, "n") for k, v in texts.items()], "doc_id long, text string, length string")
-    assert check(pack_documents(docs, tokenizer).collect(), texts, tokenizer) == 0
-    whole = pack_documents(docs, tokenizer, capacity=64, cut=False).collect()
+    check(pack_documents(docs, tokenizer).collect(), texts, tokenizer)
+    whole = pack_documents(docs, tokenizer, capacity=64, share=1).collect()
     check(whole, texts, tokenizer, capacity=64)
     assert pack_documents(docs.where("false"), tokenizer).count() == 0
