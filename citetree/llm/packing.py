@@ -28,7 +28,7 @@ SEQUENCE = 2048
 END_ID = 1
 _GROUP = 64  # sequences balanced together
 _KNOWN_WORDS = 400_000
-_MARK = "§"
+_MARK = "\x01"  # hardly ever in a text; words with it are tokenised alone
 _PIECE = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("padded_length", pa.int64())]
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, padded_length long"
 
