@@ -18,7 +18,7 @@ from citetree.operators import report as rep
 from citetree.operators import vocabulary as voc
 from citetree.operators.annotate import annotate, heading_rows
 from citetree.operators.vocabulary import Vocabulary
-from citetree.sources.annotation_csv import committed_files, read_annotations, write_annotation_run
+from citetree.sources.annotation_csv import read_annotations, uncommitted_files, write_annotation_run
 from citetree.sources.citation_xml import list_input_files, read_citations
 from citetree.sources.report_csv import write_report, write_reports_per_root
 from citetree.sources.vocabulary_csv import read_vocabulary_csv
@@ -105,8 +105,7 @@ def annotate_pending_files(
     ``max_runs`` stops after that many runs (for bounded catch-up windows).
     Returns the ids of the runs it committed.
     """
-    done = committed_files(spark, output)
-    pending = [f for f in list_input_files(spark, citations_path) if f not in done]
+    pending = uncommitted_files(spark, output, list_input_files(spark, citations_path))
     runs: list[str] = []
     for chunk in _chunks(pending, files_per_run):
         if not chunk or (max_runs is not None and len(runs) >= max_runs):

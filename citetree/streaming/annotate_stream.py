@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citetree.operators.annotate import annotate
 from citetree.operators.vocabulary import Vocabulary
-from citetree.sources.annotation_csv import committed_files, new_run_id, write_annotation_run
+from citetree.sources.annotation_csv import new_run_id, uncommitted_files, write_annotation_run
 from citetree.sources.citation_xml import canonical_path
 from citetree.streaming.sources import citation_xml_stream, trigger_options
 
@@ -39,8 +39,7 @@ def start_annotation_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         # The files of one micro-batch: bounded by files_per_batch.
         paths = {r.source_path for r in batch.select("source_path").distinct().collect()}
-        done = committed_files(spark, output)
-        pending = sorted(p for p in paths if canonical_path(p) not in done)
+        pending = uncommitted_files(spark, output, sorted(paths))
         if not pending:
             return
         rows = batch.where(F.col("source_path").isin(pending)).persist(StorageLevel.MEMORY_AND_DISK)
