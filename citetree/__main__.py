@@ -55,6 +55,8 @@ def _parser() -> argparse.ArgumentParser:
     g = sub.add_parser("merge", help="merge delivered records and deletion notices into the current table")
     g.add_argument("--tables", required=True)
     g.add_argument("--table", required=True)
+    c = sub.add_parser("compact", help="reduce the current table's increments to a new base")
+    c.add_argument("--table", required=True)
     v = sub.add_parser("validate", help="check vocabulary lines; write accepted lines")
     v.add_argument("--vocabulary", required=True)
     v.add_argument("--accepted", required=True)
@@ -115,7 +117,9 @@ def main(argv: list[str] | None = None) -> int:
         sid = current_table.merge_batch(
             spark, args.table, read_citations_table(spark, args.tables, spread=False), read_deletes_table(spark, args.tables)
         )
-        print(f"committed snapshot: {sid}")
+        print(f"committed increment: {sid}")
+    elif args.command == "compact":
+        print(f"committed base: {current_table.compact_table(spark, args.table)}")
     elif args.command == "stream-annotate":
         vocab = file_jobs.load_vocabulary(spark, args.vocabulary)
         start_annotation_stream(

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from citetree.schemas import ANNOTATIONS
 from citetree.sizing import broadcast_if_bounded
 from citetree.sources.citation_xml import canonical_path
+from citetree.sources.tables import exists
 
 ANNOTATION_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ANNOTATIONS.fields)
 RUN_LOG = "_commits"
@@ -41,16 +42,11 @@ def new_run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:12]
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-
-
 def read_run_log(spark: SparkSession, folder: str) -> DataFrame | None:
     """The committed (run, input_file) rows of an annotation folder, or None
     when nothing was ever committed there."""
     path = f"{folder.rstrip('/')}/{RUN_LOG}"
-    return spark.read.schema(RUN_LOG_DDL).parquet(path) if _exists(spark, path) else None
+    return spark.read.schema(RUN_LOG_DDL).parquet(path) if exists(spark, path) else None
 
 
 def uncommitted_files(spark: SparkSession, folder: str, files: Iterable[str]) -> list[str]:
@@ -109,7 +105,7 @@ def read_annotations(spark: SparkSession, folder: str) -> DataFrame:
     runs = log.groupBy("run").agg(F.min("committed_at").alias("committed_at"))
     df = spark.read.schema(ANNOTATION_DDL + ", run STRING").options(**CSV_OPTIONS).csv(base)
     rows = df.join(F.broadcast(runs), "run")
-    if _exists(spark, f"{base}/{RETIRED}"):
+    if exists(spark, f"{base}/{RETIRED}"):
         retired = spark.read.schema("descriptor STRING, tree_number STRING, run STRING").parquet(f"{base}/{RETIRED}")
         last = retired.join(runs, "run").groupBy("descriptor", "tree_number").agg(F.max("committed_at").alias("retired_at"))
         rows = rows.join(broadcast_if_bounded(last), ["descriptor", "tree_number"], "left").where("retired_at is null or committed_at >= retired_at")

@@ -14,12 +14,13 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citetree.sources.tables import exists
+
 LOG = "_commits"
-LOG_DDL = "batch BIGINT, attempt STRING, committed_at TIMESTAMP"
+LOG_DDL = "batch BIGINT, attempt STRING, committed_at TIMESTAMP, source STRING"
 
 
 def new_attempt() -> str:
@@ -30,20 +31,23 @@ def attempt_path(base: str, batch: int, attempt: str) -> str:
     return f"{base.rstrip('/')}/batch={batch}/attempt={attempt}"
 
 
-def log_commit(spark: SparkSession, base: str, batch: int, attempt: str) -> None:
+def log_commit(spark: SparkSession, base: str, batch: int, attempt: str, source: str | None = None) -> None:
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(batch, attempt, now)], LOG_DDL).coalesce(1).write.mode("append").parquet(
+    spark.createDataFrame([(batch, attempt, now, source)], LOG_DDL).coalesce(1).write.mode("append").parquet(
         f"{base.rstrip('/')}/{LOG}"
     )
 
 
+def read_log(spark: SparkSession, base: str) -> DataFrame | None:
+    """Every logged attempt, or None if nothing was ever logged."""
+    path = f"{base.rstrip('/')}/{LOG}"
+    return spark.read.schema(LOG_DDL).parquet(path) if exists(spark, path) else None
+
+
 def chosen_attempts(spark: SparkSession, base: str) -> DataFrame | None:
     """One logged attempt per batch (the smallest id), or None if nothing is logged."""
-    try:
-        log = spark.read.schema(LOG_DDL).parquet(f"{base.rstrip('/')}/{LOG}")
-    except AnalysisException:
-        return None
-    return log.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    log = read_log(spark, base)
+    return None if log is None else log.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
 
 def next_batch(spark: SparkSession, base: str) -> int:
@@ -56,11 +60,22 @@ def next_batch(spark: SparkSession, base: str) -> int:
     return 0 if last is None else last + 1
 
 
-def write_batch(df: DataFrame, base: str, batch: int, fmt: str = "parquet", options: dict | None = None) -> str:
-    """Write one batch's rows to a fresh attempt folder, then log it."""
+def batch_of_source(spark: SparkSession, base: str, source: str) -> int:
+    """The number under which ``source`` was written before, else the next free one.
+
+    So a batch that is replayed after a stop keeps its place and counts once."""
+    log = read_log(spark, base)
+    row = None if log is None else log.where(F.col("source") == source).agg(F.min("batch")).first()
+    return next_batch(spark, base) if row is None or row[0] is None else row[0]
+
+
+def write_batch(
+    df: DataFrame, base: str, batch: int, fmt: str = "parquet", options: dict | None = None, source: str | None = None
+) -> str:
+    """Write one batch's rows to a fresh attempt folder, then log it, with the ``source`` they came from."""
     attempt = new_attempt()
     df.write.mode("error").format(fmt).options(**(options or {})).save(attempt_path(base, batch, attempt))
-    log_commit(df.sparkSession, base, batch, attempt)
+    log_commit(df.sparkSession, base, batch, attempt, source)
     return attempt
 
 

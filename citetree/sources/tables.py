@@ -9,6 +9,12 @@ from citetree.schemas import VOCABULARY
 from citetree.sizing import spread_partitions
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whichever file system the path names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The parquet table ``name`` of a folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -4,8 +4,8 @@ Records and deletion notices land in two folders (a delivered file's records
 in one, its notices in the other) and are read as two streams of replay
 events. Because the merge keeps the greatest event per key and tombstones
 stay in the state, it does not matter which micro-batch a file's records or
-notices fall into: the final table is the same. Each batch adds a snapshot with
-the table's next number; merging a replayed batch once more changes no row.
+notices fall into: the final table is the same. Each batch adds an increment of
+its own size; merging a replayed batch once more changes no row.
 """
 
 from __future__ import annotations

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def citation_table_stream(spark: SparkSession, landing: str, files_per_batch: in
     return spark.readStream.schema(CITATIONS).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).parquet(landing)
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """Identity of the stream that a checkpoint belongs to; a new checkpoint has a new one."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
 def trigger_options(available_now: bool, interval: str | None) -> dict:
     """``availableNow`` drains what has landed and stops; otherwise run every ``interval``."""
     return {"availableNow": True} if available_now else {"processingTime": interval or "1 minute"}

@@ -7,9 +7,9 @@ dated earlier than that is late. Spark's built-in watermark filters late rows
 with the watermark of the batch before, so this job applies the rule itself:
 each batch writes its own maximum date and late count, and its kept rows
 reduced to (week, pmid, records), as committed batches
-(``citetree.sources.commit_log``). Readers take one committed attempt per
-batch, and a batch's watermark only reads earlier batches, so replays are
-exact and nothing is overwritten.
+(``citetree.sources.commit_log``). Batches are numbered in the order of writing
+and keep the id of the stream they came from. So a replayed batch counts once
+and sees the same watermark, and another stream can continue the same output.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citetree.sources.commit_log import read_batches, write_batch
-from citetree.streaming.sources import citation_table_stream, trigger_options
+from citetree.sources.commit_log import batch_of_source, read_batches, write_batch
+from citetree.streaming.sources import citation_table_stream, stream_id, trigger_options
 
 
 def _earlier_max_date(spark: SparkSession, state: str, batch_id: int) -> dt.date | None:
@@ -46,20 +46,22 @@ def start_weekly_revisions(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         dated = batch.where(F.col("date_revised").isNotNull()).select("pmid", "date_revised")
-        seen = _earlier_max_date(spark, state, batch_id)
+        source = f"{stream_id(spark, checkpoint)}/{batch_id}"
+        number = batch_of_source(spark, f"{state}/max_date", source)
+        seen = _earlier_max_date(spark, state, number)
         watermark = None if seen is None else seen - dt.timedelta(days=lateness_days)
         is_late = F.lit(False) if watermark is None else F.col("date_revised") < F.lit(watermark)
         marked = dated.select("pmid", "date_revised", is_late.alias("late"))
         summary = marked.agg(
             F.max("date_revised").alias("max_date"), F.count(F.when(F.col("late"), 1)).alias("late_records")
         )
-        write_batch(summary, f"{state}/max_date", batch_id)
+        write_batch(summary, f"{state}/max_date", number, source=source)
         kept = (
             marked.where(~F.col("late"))
             .groupBy(F.to_date(F.date_trunc("week", "date_revised")).alias("week_start"), "pmid")
             .agg(F.count(F.lit(1)).alias("records"))
         )
-        write_batch(kept, f"{state}/weeks", batch_id)
+        write_batch(kept, f"{state}/weeks", number, source=source)
 
     return (
         records.writeStream.foreachBatch(process)

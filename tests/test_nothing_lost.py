@@ -1,5 +1,6 @@
 """Records, names and files that are easily lost on the way all arrive."""
 
+import datetime
 import os
 import shutil
 
@@ -16,6 +17,7 @@ from citetree.sources.report_csv import read_report, write_report
 from citetree.streaming.daily_counts import read_daily_node_counts, start_daily_node_counts
 from citetree.streaming.merge_stream import start_current_table_stream
 from citetree.streaming.subtree_counts import read_current_report, start_subtree_count_stream
+from citetree.streaming.weekly_revisions import read_weekly_revisions, start_weekly_revisions
 from tests.helpers import rows_of_spark
 from tests.test_streams import _order, _per_file
 
@@ -48,6 +50,21 @@ def test_streams_keep_old_files_and_any_order_of_days(spark, odd, scratch):
     assert read_current(spark, table).count() == current_citations(cit, deletes.where("false")).count()
 
 
+def test_weekly_revisions_outlive_their_checkpoint(spark, scratch):
+    """A second stream continues the first one's output; batches of both count, a replayed one once."""
+    state = os.path.join(scratch, "state")
+    for i in range(2):
+        landing, checkpoint = os.path.join(scratch, f"landing{i}"), os.path.join(scratch, f"checkpoint{i}")
+        rows = [(10 * i + j, datetime.date(2024, 1, 1 + 7 * i)) for j in range(5)]
+        spark.createDataFrame(rows, "pmid long, date_revised date").coalesce(1).write.parquet(landing)
+        start_weekly_revisions(spark, landing, state, checkpoint).awaitTermination()
+        for file in ("0", ".0.crc"):  # as if the stream had stopped before it noted its batch
+            os.remove(os.path.join(checkpoint, "commits", file))
+        start_weekly_revisions(spark, landing, state, checkpoint).awaitTermination()
+    got = [tuple(r) for r in read_weekly_revisions(spark, state).orderBy("week_start").collect()]
+    assert got == [(datetime.date(2024, 1, 1), 5, 5), (datetime.date(2024, 1, 8), 5, 5)]
+
+
 def test_report_files_keep_spaces(spark, scratch):
     report = spark.createDataFrame([("A11.1", " padded name ", 3)], "tree_number string, name string, citation_count long")
     write_report(report, os.path.join(scratch, "report"))
