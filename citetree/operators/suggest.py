@@ -6,16 +6,15 @@ from Spark aggregates and joins:
 * documents are citations (by pmid); their tokens are the distinct lower-cased
   words of title and abstract (leftover markup removed), their labels the
   distinct known descriptors;
-* tokens seen in fewer than ``min_df`` documents (noise) or in more than
-  ``max_df_fraction`` of them (no signal) are dropped;
-* a token is evidence for a descriptor only when they co-occur clearly more
-  often than chance: at least ``min_pair`` documents and a binomial z-score
-  of at least ``min_z`` against the descriptor's base rate (many weak,
-  dependent tokens would otherwise outvote the prior);
-* a document's score for descriptor d is log P(d) plus, over its evidence
-  tokens t, the smoothed lift log(P(d | t) / P(d)) with
-  P(d | t) = (n_td + m P(d)) / (n_t + m). Without evidence it falls back to
-  the prior, so the most frequent descriptors are always candidates.
+* a token's weight for descriptor d is its smoothed lift log(P(d | t) / P(d)),
+  with P(d | t) = (n_td + m P(d)) / (n_t + m), if that is positive;
+* the weight counts as far as the two are likely to belong together at all. Of
+  all descriptors, few do; so the log-likelihood ratio of the joint count against
+  chance has to outweigh the number of descriptors. No token, descriptor or pair
+  is left out, however rare or frequent;
+* a document's score for descriptor d is log P(d) plus the weights of its tokens.
+  Without evidence it falls back to the prior, so the most frequent descriptors
+  are always candidates.
 
 Token-descriptor pairs are formed per document (bounded by the document) and
 counted with a map-side combined aggregate; the small prior table is the only
@@ -32,9 +31,6 @@ from pyspark.sql.window import Window
 from citetree.operators.analysis import descriptor_sets
 from citetree.operators.vocabulary import Vocabulary
 
-MIN_TOKEN_LENGTH = 3
-
-
 def document_tokens(citations: DataFrame) -> DataFrame:
     """Distinct (pmid, token) over all records of each pmid."""
     text = F.lower(F.concat_ws(" ", F.col("title"), F.col("abstract")))
@@ -42,7 +38,7 @@ def document_tokens(citations: DataFrame) -> DataFrame:
     return (
         citations.where(F.col("pmid").isNotNull())
         .select("pmid", F.explode(F.split(text, r"[^\p{L}\p{N}]+")).alias("token"))
-        .where(F.length("token") >= MIN_TOKEN_LENGTH)
+        .where(F.length("token") > 0)
         .distinct()
     )
 
@@ -71,11 +67,7 @@ def train(
     doc_tokens: DataFrame,
     doc_labels: DataFrame,
     vocabulary: Vocabulary,
-    min_df: int = 3,
-    max_df_fraction: float = 0.2,
-    smoothing: float = 20.0,
-    min_pair: int = 5,
-    min_z: float = 4.0,
+    smoothing: float = 5.0,
     k: int = 5,
     only_tokens: DataFrame | None = None,
 ) -> NaiveBayesModel:
@@ -89,30 +81,18 @@ def train(
     if only_tokens is not None:
         tokens = tokens.join(only_tokens, "token", "left_semi")
     df_t = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n_t"))
-    useful = df_t.where((F.col("n_t") >= min_df) & (F.col("n_t") <= F.lit(max_df_fraction) * n_docs)).select("token")
-    tokens = tokens.join(useful, "token", "left_semi")
-    priors = doc_labels.groupBy("descriptor").agg((F.count(F.lit(1)) / n_docs).alias("p")).select(
-        "descriptor", "p", F.log("p").alias("log_prior")
-    )
-    priors = vocabulary.side(priors)
-    n_td = (
-        tokens.join(doc_labels, "pmid")
-        .groupBy("token", "descriptor")
-        .agg(F.count(F.lit(1)).alias("n_td"))
-        .where(F.col("n_td") >= min_pair)
-    )
-    m = F.lit(smoothing)
-    expected = F.col("n_t") * F.col("p")
-    # A descriptor on every training document (p = 1) carries no evidence.
-    z = F.try_divide(F.col("n_td") - expected, F.sqrt(expected * (1 - F.col("p"))))
-    lift = F.log((F.col("n_td") + m * F.col("p")) / ((F.col("n_t") + m) * F.col("p")))
-    evidence = (
-        n_td.join(df_t, "token")
-        .join(priors, "descriptor")
-        .where(F.coalesce(z >= min_z, F.lit(False)))
-        .select("token", "descriptor", lift.alias("weight"))
-        .where(F.col("weight") > 0)
-    )
+    counts = doc_labels.groupBy("descriptor").agg(F.count(F.lit(1)).alias("n"))
+    # A known descriptor that no document has ranks behind all others.
+    share = F.coalesce("n", F.lit(0.5)) / n_docs
+    priors = vocabulary.side(vocabulary.known_descriptors.join(counts, "descriptor", "left").select("descriptor", share.alias("p"), F.log(share).alias("log_prior")))
+    n_descriptors = counts.count()
+    n_td = tokens.join(doc_labels, "pmid").groupBy("token", "descriptor").agg(F.count(F.lit(1)).alias("n_td"))
+    m, n = F.lit(smoothing), F.col("n_td")
+    by_chance = F.col("n_t") * F.col("p")
+    lift = F.log((n + m * F.col("p")) / ((F.col("n_t") + m) * F.col("p")))
+    surprise = n * F.log(n / by_chance) - n + by_chance
+    weight = lift / (1 + n_descriptors * F.exp(-surprise))
+    evidence = n_td.join(df_t, "token").join(priors, "descriptor").select("token", "descriptor", weight.alias("weight")).where("weight > 0")
     top = [r.descriptor for r in priors.orderBy(F.desc("p"), "descriptor").limit(k).collect()]
     return NaiveBayesModel(priors, evidence, top)
 
@@ -178,3 +158,29 @@ def held_out_precision(
     labels.unpersist()
     denom = float(max(n_test * k, 1))
     return hits / denom, base_hits / denom, n_test
+
+
+def evaluate_suggestions(citations: DataFrame, texts: DataFrame, vocabulary: Vocabulary, k: int = 10, part: int = 5) -> DataFrame:
+    """Suggestions from ``texts`` (pmid, title, abstract) for citations whose indexing is known.
+
+    Learns from indexed citations whose pmid ``part`` doesn't divide, and returns a
+    row for each other one that has a text: ``pmid``, the ``k`` descriptors
+    ``suggested`` (best first), how many it has (``indexed``), how many of those are
+    suggested (``hits``), and how many are among the ``k`` most frequent in learning
+    (``baseline_hits``)."""
+    texts = texts.where("title is not null or abstract is not null")
+    labels = document_labels(citations, vocabulary).join(texts.select("pmid").distinct(), "pmid", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    held_out = F.col("pmid") % part == 0
+    learning, tokens = labels.where(~held_out), document_tokens(texts)
+    model = train(tokens.where(~held_out), learning, vocabulary, k=k, only_tokens=tokens.where(held_out).select("token").distinct())
+    frequent = [r.descriptor for r in learning.groupBy("descriptor").count().orderBy(F.desc("count"), "descriptor").limit(k).collect()]
+    indexed = labels.where(held_out).groupBy("pmid").agg(F.collect_list("descriptor").alias("own"))
+    ranked = score(model, tokens.where(held_out), indexed.select("pmid"), k).groupBy("pmid").agg(F.array_sort(F.collect_list(F.struct("rank", "descriptor"))).alias("ranked"))
+    common = F.array(*[F.lit(d) for d in frequent]).cast("array<string>")
+    return indexed.join(ranked, "pmid").select(
+        "pmid",
+        F.col("ranked.descriptor").alias("suggested"),
+        F.size("own").alias("indexed"),
+        F.size(F.array_intersect("own", "ranked.descriptor")).alias("hits"),
+        F.size(F.array_intersect("own", common)).alias("baseline_hits"),
+    )

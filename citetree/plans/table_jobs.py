@@ -20,7 +20,7 @@ from citetree.operators import suggest as sug
 from citetree.operators import vocabulary as voc
 from citetree.operators.annotate import annotate
 from citetree.operators.vocabulary import Vocabulary
-from citetree.sources.tables import read_citations_table, read_deletes_table, read_vocabulary_table
+from citetree.sources.tables import read_citations_table, read_deletes_table, read_table, read_vocabulary_table
 
 
 def _vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
@@ -200,6 +200,11 @@ def pmid_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return his.pmid_version_history(read_citations_table(spark, folder), read_deletes_table(spark, folder))
 
 
+def evaluate_heading_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptors suggested from publishers' texts, measured on citations held out of learning."""
+    return sug.evaluate_suggestions(read_citations_table(spark, folder), read_table(spark, folder, "publisher_texts"), _vocabulary(spark, folder))
+
+
 def deletion_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per deletion notice: did it remove a delivered citation, and did it come back."""
     return his.deletion_outcomes(read_citations_table(spark, folder), read_deletes_table(spark, folder))

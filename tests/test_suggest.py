@@ -2,9 +2,12 @@
 the text carries signal, and never falls far below it when it does not."""
 
 import random
+from collections import Counter
 
 from citetree.operators.suggest import held_out_precision, suggest_headings
 from citetree.operators.vocabulary import Vocabulary
+from citetree.plans.table_jobs import evaluate_heading_suggestions
+from citetree.sources.tables import read_citations_table, read_table, read_vocabulary_table
 
 SCHEMA = (
     "pmid bigint, title string, abstract string, headings array<struct<descriptor:string,"
@@ -48,7 +51,33 @@ def test_signal_is_learned(spark):
 
 
 def test_no_signal_falls_back_to_prior(spark, small):
-    from citetree.sources.tables import read_citations_table, read_vocabulary_table
-
     model, baseline, _ = held_out_precision(read_citations_table(spark, small), Vocabulary(read_vocabulary_table(spark, small)))
     assert model >= baseline - 0.05
+
+
+def test_rare_descriptors_can_be_suggested(spark):
+    """A descriptor with two indexed citations is found again by a word they share."""
+    cit, vocab = _planted(spark)
+    rare = spark.createDataFrame([(p, "unheard", None, [("D000039", None, "N", None)] if p < 5003 else None) for p in (5001, 5002, 5003)], SCHEMA)
+    cit = cit.where("pmid < 1000 and not exists(headings, h -> h.descriptor = 'D000039')").union(rare)
+    assert "D000039" in {r.descriptor for r in suggest_headings(cit, vocab, k=3).where("pmid = 5003").collect()}
+
+
+def test_evaluation_on_publisher_texts(spark, data_root):
+    """Held-out citations match plain counts, and suggestions beat the most frequent descriptors."""
+    folder = f"{data_root}/sf0.01"
+    rows = evaluate_heading_suggestions(spark, folder).collect()
+    known = {r[0] for r in read_vocabulary_table(spark, folder).where("tree_number is not null").select("descriptor").collect()}
+    own = {}
+    for r in read_citations_table(spark, folder).where("pmid is not null and headings is not null").select("pmid", "headings.descriptor").collect():
+        own.setdefault(r.pmid, set()).update(known & set(r.descriptor))
+    texts = {r.pmid for r in read_table(spark, folder, "publisher_texts").where("title is not null or abstract is not null").collect()}
+    used = {p: d for p, d in own.items() if d and p in texts}
+    counts = Counter(d for p, ds in used.items() if p % 5 for d in ds)
+    frequent = set(sorted(counts, key=lambda d: (-counts[d], d))[:10])
+    assert {r.pmid for r in rows} == {p for p in used if p % 5 == 0}
+    for r in rows:
+        ds = used[r.pmid]
+        assert len(set(r.suggested)) == 10 and set(r.suggested) <= known
+        assert (r.indexed, r.hits, r.baseline_hits) == (len(ds), len(ds & set(r.suggested)), len(ds & frequent))
+    assert sum(r.hits for r in rows) > 1.5 * sum(r.baseline_hits for r in rows)
