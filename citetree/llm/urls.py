@@ -20,17 +20,35 @@ from citetree.llm.linear import fit_logistic, sigmoid
 WIDTH = 1 << 16
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
 
-# Made-up hosts and paths of the kinds that link farms, betting, pill and advertising sites use, and of ordinary sites.
-UNWANTED = """casino-royal.test/en/12 www.online-casino.test/play casino-win.test/en/7.html m.casino-slots.test/fr/3 win-casino-bonus.test/
-free-spins.test/en/44 free-bets.test/de/9 best-bets.test/tips bets-online.test/en/1 www.free-money.test/now get-free-coins.test/
-cheap-pills.test/en/3 www.pills-shop.test/order cheap-meds.test/fr/2.html buy-pills-online.test/ cheap-watches.test/sale cheap-loans.test/apply
-ads-track.test/en/5 m.ads-server.test/click track-ads.test/pixel www.ad-tracker.test/r/1 click-track.test/go banner-ads.test/img
-poker-win.test/en/8 jackpot-win.test/ hot-singles.test/chat adult-cams.test/live xxx-videos.test/1 seo-links.test/buy""".split()
-WANTED = """news.test/en/2024.html www.library.test/de/catalogue blog.garden.test/fr/12 university.test/en/88 m.weather.test/es/7
-museum.test/en/page/ history.test/fr/1804.html www.recipes.test/de/44 science.test/en/9 docs.project.test/en/install
-city-council.test/en/3 open-data.test/fr/6 www.river.test/en/15/ theatre.test/de/70.html m.thenorth.test/en/8 blog.station.test/es/21
-another.test/en/4/ www.thering.test/fr/19 tion.test/en/31 then.test/de/2 m.theory.test/en/77.html painting.test/es/5
-forest.test/en/10/ www.mountain.test/de/6 school.test/fr/33 blog.teacher.test/en/90 street.test/en/27.html lake-side.test/de/14 handbook.test/es/3""".split()
+# Made-up addresses of the kinds that gambling, pharmacy, adult, loan, counterfeit, advertising and malware sites use ...
+UNWANTED = """
+grandcasino.test/slots/ casino-palace.test/bonus.html luckycasino.test/ play-roulette.test/table/3 blackjack-online.test/ videopoker.test/join
+jackpotparty.test/spin sportsbetting.test/odds bet-now.test/live-betting betting-tips.test/today bingo-bonus.test/ slotmachines.test/free
+lottery-winner.test/claim baccarat-live.test/ bestbetting.test/football/ onlinepharmacy.test/order discount-pharmacy.test/viagra
+viagra-pills.test/buy cialis-generic.test/ dietpills.test/slim buy-steroids.test/shop cheapmeds.test/no-prescription weightloss-pills.test/trial
+sleeping-pills.test/cheap adult-dating.test/join sexcams.test/live hotgirls.test/chat xxxmovies.test/free porn-tube.test/video/8 escorts-city.test/
+singles-tonight.test/meet payday-loans.test/apply quick-loans.test/cash fast-cash.test/now earn-money-home.test/ forex-profits.test/signup
+crypto-doubler.test/invest free-bitcoin.test/claim cheap-replica.test/watches fake-designer.test/bags cheapjerseys.test/sale cheap-software.test/oem
+ads.popunder.test/click adserver.test/banner.js adclick.test/redirect ad-tracking.test/pixel.gif tracker.clicks.test/r/99 clicktracker.test/go
+banners-exchange.test/ads popads.test/serve affiliate-links.test/out free-downloads.test/crack.exe keygen-crack.test/ warez-torrent.test/full
+free-ringtones.test/ free-iphone.test/winner free-giftcards.test/survey win-prizes.test/claim backlinks-cheap.test/seo buyfollowers.test/likes""".split()
+# ... and of ordinary sites.
+WANTED = """
+citylibrary.test/catalogue/ naturalhistory.test/exhibits/12 www.weatherstation.test/forecast.html gardening.test/articles/roses cooking.test/recipes/soup
+history-society.test/archive/1912 www.university.test/departments/physics openscience.test/papers/88 mathematics.test/lessons/algebra.html
+localnews.test/politics/ www.dailypaper.test/world/africa m.magazine.test/culture/film blog.photography.test/posts/41 travelguide.test/portugal/lisbon
+www.museum.test/visit/ theatre.test/programme/spring orchestra.test/concerts hospital.test/patients/visiting www.cityhall.test/services/parking
+school.test/parents/calendar.html kindergarten.test/contact football-club.test/fixtures www.chess.test/club/ hiking.test/trails/north
+birds.test/species/heron astronomy.test/planets/saturn docs.language.test/tutorial/loops www.compiler.test/manual/install forum.linux.test/thread/5521
+wiki.railways.test/stations/ maps.region.test/lakes architecture.test/bridges/stone www.bookshop.test/novels/ poetry.test/authors/ encyclopedia.test/wiki/volcano
+en.dictionary.test/word/river www.parliament.test/debates/2019 court.test/decisions/77 statistics.test/population/table.html energy.test/solar/panels
+engineering.test/projects/dam www.farming.test/wheat/prices veterinary.test/dogs/diet bakery.test/opening-hours www.carpenter.test/furniture/
+bicycle.test/repair/brakes painting.test/watercolour/ philosophy.test/essays/4 geography.test/maps/asia biology.test/cells/ chemistry.test/elements/iron
+music-school.test/piano/ community.test/events/ volunteer.test/projects/ www.fire-brigade.test/about/ harbour.test/ferries/timetable""".split()
+
+
+# Paths that say nothing. Every labelled host is also learned with these, so that they don't decide.
+PLAIN_PATHS = ("", "index.html", "en/1", "fr/page/23.html", "news/2020/4")
 
 
 def parts(url: Column) -> tuple[Column, Column]:
@@ -59,9 +77,10 @@ def _ngrams(host: str, path: str) -> np.ndarray:
 
 def train(unwanted: list[str], wanted: list[str]) -> np.ndarray:
     """Weights from labelled ``host/path`` strings."""
-    rows = [_ngrams(host, slash + path) for host, slash, path in (u.partition("/") for u in [*unwanted, *wanted])]
-    labels = np.array([1.0] * len(unwanted) + [0.0] * len(wanted))
-    return fit_logistic(rows, np.zeros((len(rows), 0)), labels, WIDTH, l1=1e-3)
+    split = [u.partition("/") for u in [*unwanted, *wanted]]
+    rows = [_ngrams(host, "/" + p) for host, _, path in split for p in (path, *PLAIN_PATHS)]
+    labels = np.repeat([1.0] * len(unwanted) + [0.0] * len(wanted), 1 + len(PLAIN_PATHS))
+    return fit_logistic(rows, np.zeros((len(rows), 0)), labels, WIDTH, l1=1e-4)
 
 
 def judge_urls(pages: DataFrame, rules=RULES, unwanted=tuple(UNWANTED), wanted=tuple(WANTED)) -> DataFrame:

@@ -1,6 +1,6 @@
 import re
 
-from citetree.llm.urls import RULES, judge_urls, judged_pages
+from citetree.llm.urls import RULES, UNWANTED, WANTED, _ngrams, judge_urls, judged_pages, train
 
 
 def by_hand(url):
@@ -29,11 +29,21 @@ def test_odd_urls(spark):
     assert judge_urls(rows.where("false")).count() == 0
 
 
-def test_classifier_on_pages(spark, data_root):
+def test_hosts_that_the_table_does_not_know():
+    """Each tenth of the labelled addresses is judged by what the others teach."""
+    labelled = [(u, True) for u in UNWANTED] + [(u, False) for u in WANTED]
+    right = []
+    for fold in range(10):
+        rest = [x for i, x in enumerate(labelled) if i % 10 != fold]
+        weights = train([u for u, bad in rest if bad], [u for u, bad in rest if not bad])
+        for url, bad in labelled[fold::10]:
+            host, slash, path = url.partition("/")
+            right.append((weights[_ngrams(host, slash + path)].sum() + weights[-1] >= 0) == bad)
+    assert sum(right) >= 0.8 * len(right)
+
+
+def test_table_shares_no_host_with_the_pages(spark, data_root):
     rows = judged_pages(spark, f"{data_root}/sf0.1").collect()
-    learned = [r for r in rows if r.rule is None]
-    unwanted = re.compile("casino|free-bets|pills|ads-track")
-    caught = [r.verdict == "block" for r in learned if unwanted.search(r.host)]
-    passed = [r.verdict == "allow" for r in learned if not unwanted.search(r.host)]
-    assert len(caught) > 10 and sum(caught) >= 0.95 * len(caught)
-    assert sum(passed) >= 0.99 * len(passed)
+    names = {re.sub(r"^(www|m|blog|en)[.]|[.][a-z]+$", "", r.host) for r in rows}
+    assert not names & {re.sub(r"^(www|m|blog|en)[.]|[.]test.*$", "", u) for u in [*UNWANTED, *WANTED]}
+    assert sum(r.verdict == "allow" for r in rows if r.rule is None) > len(rows) / 2
