@@ -14,7 +14,6 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,8 @@ from citetree.llm.words import slices, text_bytes
 SEQUENCE = 2048
 END_ID = 1
 _GROUP = 64  # sequences balanced together
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 300_000
+_ENDINGS = b".,;:!?"
 _MARK = "\x01"  # hardly ever in a text; words with it are tokenised alone
 _PIECE = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("padded_length", pa.int64())]
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, padded_length long"
@@ -70,16 +70,14 @@ class WordTokens:
         new = set().union(*split) - self.known.keys()
         again = new & self.older.keys()
         self.known.update((w, self.older[w]) for w in again)
-        self._learn(list(new - again))
+        # Punctuation after a letter or digit has tokens of its own, so "word," is "word" and ",".
+        cores = {w: c for w in new - again if (c := w.rstrip(_ENDINGS)) != w and c[-1:].isalnum()}
+        parts = {*cores.values(), *(w[len(c) :] for w, c in cores.items())}
+        self._learn(list((new - again - cores.keys()) | (parts - self.known.keys())))
+        self.known.update((w, self.known[c] + self.known[w[len(c) :]]) for w, c in cores.items())
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-@lru_cache(maxsize=2)
-def _loaded(path: str) -> WordTokens:
-    """A worker's tokenizer, whose known words serve all of its tasks."""
-    return WordTokens(path)
-
-
 def balance(lengths: list[int], n: int) -> list[list[int]]:
     """Deal items to ``n`` groups with nearly equal sums by multiway differencing."""
     empty = [(0, ())] * (n - 1)
@@ -105,7 +103,7 @@ def fill(parts: list[tuple[int, int, int]], capacity: int) -> list[list[tuple[in
 
 
 def _packed(batches: Iterator[pa.RecordBatch], path: str, capacity: int, share: int) -> Iterator[pa.RecordBatch]:
-    tokens = _loaded(path)
+    tokens = WordTokens(path)
     context = TaskContext.get()
     sequence = (context.partitionId() if context else 0) << 36
     end_id = np.array([END_ID], dtype="<u4").tobytes()
