@@ -26,7 +26,7 @@ from citetree.llm.words import slices, text_bytes
 SEQUENCE = 2048
 END_ID = 1
 _GROUP = 64  # sequences balanced together
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 150_000
 _ENDINGS = b".,;:!?"
 _MARK = "\x01"  # hardly ever in a text; words with it are tokenised alone
 _PIECE = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("padded_length", pa.int64())]
