@@ -10,6 +10,7 @@ learn online, word by word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,7 +23,23 @@ SLOTS = 1 << 18
 _SHIFT = np.uint64(64 - SLOTS.bit_length() + 1)
 _GATES = 12
 _STEPS = 33
-_BATCH = 20_000  # words handled at a time
+_PIECE = 1 << 14  # longer words are handled in pieces
+_TOGETHER = 1 << 17  # bytes handled at a time
+
+
+def _pieces(words: list[bytes], together: int = _TOGETHER) -> Iterator[tuple[list[bytes], list[int]]]:
+    """Words in lists of about ``together`` bytes, long ones in pieces, and the number of each piece's word."""
+    held, owner, size = [], [], 0
+    for i, word in enumerate(words):
+        for at in range(0, len(word) or 1, _PIECE):
+            held.append(word[at : at + _PIECE])
+            owner.append(i)
+            size += len(held[-1]) + 1
+            if size >= together:
+                yield held, owner
+                held, owner, size = [], [], 0
+    if held:
+        yield held, owner
 
 
 def _contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,13 +69,12 @@ def _bits(data: np.ndarray, contexts: np.ndarray):
         yield slot * 2 + np.arange(CONTEXTS)[:, None] * 2 * SLOTS, (data >> np.uint8(7 - k)).astype(np.int64) & 1
 
 
-def count_bits(words: list[bytes], weights: np.ndarray, table: np.ndarray) -> None:
-    """Add the bits of words that occur ``weights`` times to a table of CONTEXTS * SLOTS * 2 counts."""
-    for at in range(0, len(words), _BATCH):
-        data, owner, contexts = _contexts(words[at : at + _BATCH])
-        times = np.tile(weights[at : at + _BATCH][owner], CONTEXTS)
+def count_bits(words: list[bytes], table: np.ndarray) -> None:
+    """Add the bits of words to a table of CONTEXTS * SLOTS * 2 counts."""
+    for part, _ in _pieces(words):
+        data, _, contexts = _contexts(part)
         for place, bit in _bits(data, contexts):
-            np.add.at(table, (place + bit).ravel(), times)
+            np.add.at(table, (place + bit).ravel(), 1.0)
 
 
 @dataclass
@@ -79,28 +95,34 @@ class BitMixer:
         first = sigmoid(mixed)
         return first, step, np.clip((first + self.refined[gate, step]) / 2, 1e-6, 1 - 1e-6)
 
-    def learn(self, words: list[bytes], importance: np.ndarray, together: int = 32, rate: float = 0.02) -> None:
-        """Adapt weights and refinement, a few words at a time, as if each were new."""
-        importance = np.minimum(importance / importance.mean(), 20)
-        for at in range(0, len(words), together):
-            data, owner, contexts = _contexts(words[at : at + together])
-            times = importance[at : at + together][owner]
+    def learn(self, words: list[bytes], rate: float = 0.02) -> None:
+        """Adapt weights and refinement, some words at a time, as if each were new."""
+        for part, _ in _pieces(words, together=4096):
+            data, _, contexts = _contexts(part)
             for place, bit in _bits(data, contexts):
                 odds, gate = self._inputs(place, bit, 1.0)
                 first, step, _ = self._mixed(odds, gate)
-                n = np.bincount(gate, weights=times, minlength=_GATES)[gate]
-                np.add.at(self.weights, gate, (rate * times / n * (bit - first))[:, None] * odds.T)
-                np.add.at(self.refined, (gate, step), 0.02 * times / n * (bit - self.refined[gate, step]))
+                n = np.bincount(gate, minlength=_GATES)[gate] / 8
+                np.add.at(self.weights, gate, (rate / n * (bit - first))[:, None] * odds.T)
+                np.add.at(self.refined, (gate, step), 0.02 / n * (bit - self.refined[gate, step]))
+
+    def learned(self) -> np.ndarray:
+        """Weights and refinement as one row of numbers."""
+        return np.append(self.weights, self.refined)
+
+    def restore(self, learned: np.ndarray) -> None:
+        """Take over what ``learned`` gave, or an average of several."""
+        self.weights = learned[: self.weights.size].reshape(self.weights.shape)
+        self.refined = learned[self.weights.size :].reshape(self.refined.shape)
 
-    def log10(self, words: list[bytes], without: float = 0.0) -> np.ndarray:
+    def log10(self, words: list[bytes]) -> np.ndarray:
         """log10 of each word's probability, its closing space included."""
-        out = []
-        for at in range(0, len(words), _BATCH):
-            part = words[at : at + _BATCH]
+        out = np.zeros(len(words))
+        for part, word in _pieces(words):
             data, owner, contexts = _contexts(part)
             total = np.zeros(len(data))
             for place, bit in _bits(data, contexts):
-                _, _, p = self._mixed(*self._inputs(place, bit, without))
+                _, _, p = self._mixed(*self._inputs(place, bit, 0.0))
                 total += np.log10(np.where(bit == 1, p, 1 - p))
-            out.append(np.bincount(owner, weights=total, minlength=len(part)))
-        return np.concatenate(out) if out else np.zeros(0)
+            np.add.at(out, word, np.bincount(owner, weights=total, minlength=len(part)))
+        return out

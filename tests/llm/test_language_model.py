@@ -61,3 +61,28 @@ def test_long_words_cost_by_length(spark):
     got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 2).collect()}
     assert all(math.isfinite(s) for s in got.values())
     assert 8 < got[3] / got[2] < 12
+
+
+def test_word_order_and_copies_count(spark):
+    """Made-up sentences: the model knows which words follow each other, and texts that occur twice."""
+    rng = random.Random(8)
+    names = [f"w{i}" for i in range(300)]
+    follow = {w: rng.sample(names, 3) for w in names}
+
+    def text():
+        out = [rng.choice(names)]
+        while len(out) < 60:
+            out.append(rng.choice(follow[out[-1]]))
+        return out
+
+    texts = {i: text() for i in range(1500)}
+    for i in range(100):
+        texts[2000 + i] = rng.sample(texts[i + 1400], 60)
+        texts[3000 + i] = [rng.choice(names) for _ in range(60)]
+        texts[4000 + i] = texts[3000 + i] if i < 50 else [rng.choice(names) for _ in range(60)]
+    docs = spark.createDataFrame([(k, " ".join(v)) for k, v in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(docs, (F.col("doc_id") < 1400) | (F.col("doc_id") >= 3000)).collect()}
+    assert all(got[2000 + i].score < got[1400 + i].score - 20 for i in range(100))
+    twice, once = ([got[k].score for k in range(a, a + 50)] for a in (4000, 4050))
+    assert min(twice) > max(once)
+    assert got[1400].bits_per_byte == pytest.approx(-got[1400].score / math.log10(2) / (len(" ".join(texts[1400])) + 2))
