@@ -97,14 +97,17 @@ class BitMixer:
 
     def learn(self, words: list[bytes], rate: float = 0.02) -> None:
         """Adapt weights and refinement, some words at a time, as if each were new."""
-        for part, _ in _pieces(words, together=4096):
+        for part, _ in _pieces(words, together=1 << 15):
             data, _, contexts = _contexts(part)
             for place, bit in _bits(data, contexts):
                 odds, gate = self._inputs(place, bit, 1.0)
                 first, step, _ = self._mixed(odds, gate)
-                n = np.bincount(gate, minlength=_GATES)[gate] / 8
-                np.add.at(self.weights, gate, (rate / n * (bit - first))[:, None] * odds.T)
-                np.add.at(self.refined, (gate, step), 0.02 / n * (bit - self.refined[gate, step]))
+                n, error = np.maximum(np.bincount(gate, minlength=_GATES), 1), bit - first
+                change = [np.bincount(gate, weights=error * x, minlength=_GATES) for x in odds]
+                self.weights = self.weights + rate * (np.minimum(n, 32) / n)[:, None] * np.transpose(change)
+                cell = gate * _STEPS + step
+                n, ones = (np.bincount(cell, weights=w, minlength=self.refined.size).reshape(self.refined.shape) for w in (None, bit))
+                self.refined = self.refined + (ones - n * self.refined) / (n + 200)
 
     def learned(self) -> np.ndarray:
         """Weights and refinement as one row of numbers."""

@@ -106,8 +106,11 @@ def _uncolumned(data: bytes, n: int, size: int) -> np.ndarray:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], codes: Codes, total: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Words with hashes of those before them, one row per batch of documents and
-    bucket. A row without bucket carries the keys of the batch's documents."""
+    """Words with the three before them, one row per batch of documents and bucket.
+    A row of negative size carries the keys of the batch's documents.
+
+    Words go by their rank in frequency, which packs well; the last word also by a
+    hash, and rare ones before it by a number that few of them share."""
     for b in gathered(batches, "text", _BATCH_BYTES):
         w, n_docs, keys = split_texts(b.column("text"), lower=True), b.num_rows, b.column("key").to_numpy()
         trains = b.column("trains").to_numpy(zero_copy_only=False)
@@ -129,48 +132,58 @@ def _pack(batches: Iterator[pa.RecordBatch], codes: Codes, total: int, n_buckets
 
         last = [before(hashes, k, np.uint64(2**64 - 1)) for k in (1, 2, 3)]
         often = [before(count, k, total) for k in (1, 2)]
-        context = [mix(last[0], seed=11)]
-        context += [mix(context[0] + last[1], seed=12)]
-        context += [mix(context[1] + last[2], seed=13)]
+        rank = codes.rank[word]
+        number = np.where(word < len(codes.hash), rank, len(codes.hash) + (hashes & np.uint64(0xFFFF)).astype(np.int64))
+        number = [before(number, k, 0) for k in (2, 3)]
         # Followers of a frequent word are dealt by the word before it, those of a frequent pair by document.
         by_word = mix(last[1], seed=14) % (1 + often[0] * n_buckets // max(total, 1)).astype(np.uint64)
         by_text = mix(keys.view(np.uint64), seed=15)[owner] % (1 + np.minimum(*often) * n_buckets // max(total, 1)).astype(np.uint64)
         bucket = mix(last[0] + mix(by_word + (by_text << np.uint64(32))), seed=16) % np.uint64(n_buckets)
-        short = [(c >> np.uint64(32)).astype(np.uint32) for c in context]
-        order = np.argsort(bucket << np.uint64(32) | short[0], kind="stable")
-        values = [x[order] for x in (*short, word, owner * 2 + trains[owner])]
+        key = bucket << np.uint64(32) | mix(last[0], seed=11) >> np.uint64(32)
+        order = np.argsort(key, kind="stable")
+        values = [np.diff(key[order], prepend=np.uint64(0)), *(x[order] for x in (*number, rank, owner * 2 + trains[owner]))]
         cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1, dtype=np.uint64))
         used = np.flatnonzero(np.diff(cuts))
         name = int(mix(keys.view(np.uint64) + mix(np.arange(n_docs, dtype=np.uint64))).sum().view(np.int64))
-        rows = [(-1 - abs(name) % n_buckets, n_docs, pa.compress(keys.tobytes(), codec="zstd", asbytes=True))]
+        values[0][cuts[used]] = key[order[cuts[used]]]
+        rows = [(name % n_buckets, -n_docs, pa.compress(keys.tobytes(), codec="zstd", asbytes=True))]
         rows += [(i, int(cuts[i + 1] - cuts[i]), _columns(*(v[cuts[i] : cuts[i + 1]] for v in values))) for i in used.tolist()]
         to, sizes, data = zip(*rows)
         yield pa.record_batch([pa.array(to, pa.int32()), pa.array([name] * len(to), pa.int64()), pa.array(sizes, pa.int32()), pa.array(data, pa.binary())], names=["bucket", "batch", "size", "data"])
 
 
 def _in_context(rows: pa.Table, codes: Codes) -> pa.Table:
-    """Sums over the words of one bucket, by batch and document."""
-    rows = rows.sort_by([("batch", "ascending"), ("size", "ascending")])
+    """Sums over the words of one bucket, by batch and document. Keys of documents pass through."""
+    keys = rows.filter(pc.less(rows.column("size"), 0)).select(["batch", "size", "data"])
+    rows = rows.filter(pc.greater(rows.column("size"), 0)).sort_by([("batch", "ascending"), ("size", "ascending")])
+    if not rows.num_rows:
+        return keys
     sizes = rows.column("size").to_pylist()
-    x = np.concatenate([_uncolumned(d.as_py(), 5, n) for d, n in zip(rows.column("data"), sizes)], axis=1)
+    pieces = [_uncolumned(d.as_py(), 5, n) for d, n in zip(rows.column("data"), sizes)]
+    last = np.concatenate([np.cumsum(p[0], dtype=np.uint32) for p in pieces])
+    x = np.concatenate([p[1:] for p in pieces], axis=1)
     mixed = np.random.default_rng(0).permutation(x.shape[1])  # so that the weights learn from all words alike
+    contexts = [mix(last[mixed].astype(np.uint64), seed=12)]
+    for k in (0, 1):
+        contexts.append(mix(contexts[k] + x[k, mixed], seed=13))
     scores = np.empty(x.shape[1])
-    scores[mixed] = log10_in_context(codes, x[3, mixed].astype(np.int64), x[:3, mixed], (x[4, mixed] & 1).astype(bool))
+    scores[mixed] = log10_in_context(codes, codes.by_rank[x[2, mixed]], contexts, (x[3, mixed] & 1).astype(bool))
     out, at = [], 0
     for n in sizes:
-        doc, group = np.unique(x[4, at : at + n] >> 1, return_inverse=True)
+        doc, group = np.unique(x[3, at : at + n] >> 1, return_inverse=True)
         out.append((len(doc), _columns(doc, np.bincount(group, weights=scores[at : at + n]).astype(np.float32).view(np.uint32))))
         at += n
-    return pa.table({"batch": rows.column("batch"), "size": pa.array([n for n, _ in out], pa.int32()), "data": pa.array([d for _, d in out], pa.binary())})
+    found = pa.table({"batch": rows.column("batch"), "size": pa.array([n for n, _ in out], pa.int32()), "data": pa.array([d for _, d in out], pa.binary())})
+    return pa.concat_tables([keys, found])
 
 
 def _by_document(rows: pa.Table) -> pa.Table:
     """Sums of one batch over all buckets, by the key of the document."""
-    known = rows.filter(pc.less(rows.column("bucket"), 0))
-    n = known.column("size")[0].as_py()
+    known = rows.filter(pc.less(rows.column("size"), 0))
+    n = -known.column("size")[0].as_py()
     keys = np.frombuffer(pa.decompress(known.column("data")[0].as_py(), n * 8, codec="zstd", asbytes=True), dtype=np.int64)
     total = np.zeros(n)
-    for row in rows.filter(pc.greater_equal(rows.column("bucket"), 0)).select(["size", "data"]).to_pylist():
+    for row in rows.filter(pc.greater(rows.column("size"), 0)).to_pylist():
         doc, sums = _uncolumned(row["data"], 2, row["size"])
         total[doc] += sums.view(np.float32)
     return pa.table({"key": keys, "score": total})
@@ -179,10 +192,9 @@ def _by_document(rows: pa.Table) -> pa.Table:
 def _context_scores(texts: DataFrame, codes: Codes, total: int) -> DataFrame:
     """log10 probability of each text's word codes (key, score), of ``texts`` (key, text, trains)."""
     n = buckets(texts.sparkSession)
-    packed = checkpointed(texts.mapInArrow(lambda b: _pack(b, codes, total, n), _PACKED))
-    sums = packed.where("bucket >= 0").groupBy("bucket").applyInArrow(lambda rows: _in_context(rows, codes), _SUMS)
-    both = sums.select(F.lit(0).alias("bucket"), "batch", "size", "data").union(packed.where("bucket < 0"))
-    return both.groupBy("batch").applyInArrow(_by_document, "key long, score double")
+    packed = texts.mapInArrow(lambda b: _pack(b, codes, total, n), _PACKED)
+    sums = packed.groupBy("bucket").applyInArrow(lambda rows: _in_context(rows, codes), _SUMS)
+    return sums.groupBy("batch").applyInArrow(_by_document, "key long, score double")
 
 
 def score_texts(docs: DataFrame, trains: Column) -> DataFrame:

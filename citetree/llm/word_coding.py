@@ -35,6 +35,8 @@ class Codes:
     code: np.ndarray
     length: np.ndarray
     odds: np.ndarray  # by depth and code: log odds of a 1 regardless of context
+    by_rank: np.ndarray  # numbers of the codes, the most frequent word's first
+    rank: np.ndarray
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Number of each word's code."""
@@ -64,13 +66,14 @@ def build_codes(hashes: np.ndarray, counts: np.ndarray, rare: int) -> Codes:
         bit = code[live] >> (length[live] - depth - 1) & 1
         zero, one = (np.bincount(node, weights=counts[live] * (bit == b)) for b in (0, 1))
         odds[depth, live] = np.log((one + _PRIOR) / (zero + _PRIOR))[node]
-    return Codes(hashes, counts[:-1], code, length, odds)
+    by_rank = np.append(np.argsort(-counts[:-1], kind="stable"), len(hashes))
+    return Codes(hashes, counts[:-1], code, length, odds, by_rank, np.argsort(by_rank))
 
 
-def log10_in_context(codes: Codes, word: np.ndarray, contexts: np.ndarray, trains: np.ndarray) -> np.ndarray:
+def log10_in_context(codes: Codes, word: np.ndarray, contexts: list[np.ndarray], trains: np.ndarray) -> np.ndarray:
     """log10 of the probability of each word's code.
 
-    ``word`` numbers the codes, ``contexts`` has one row of hashes per context.
+    ``word`` numbers the codes, ``contexts`` has an array of hashes per context.
     Words that ``trains`` marks are what the model learns from; each of them is
     scored as if it had not occurred itself."""
     total = np.zeros(len(word))
@@ -88,7 +91,7 @@ def log10_in_context(codes: Codes, word: np.ndarray, contexts: np.ndarray, train
         odds, gate = np.empty((CONTEXTS + 1, len(live))), np.zeros(len(live), dtype=np.int64)
         odds[CONTEXTS] = codes.odds[depth, word[live]]
         for k in range(CONTEXTS):
-            slot = (((contexts[k, live].astype(np.uint64) << np.uint64(20)) ^ (node * np.uint64(0xC2B2AE3D27D4EB4F))) * _ODD >> shift).astype(np.int64) * 2
+            slot = ((contexts[k][live] ^ (node * np.uint64(0xC2B2AE3D27D4EB4F))) * _ODD >> shift).astype(np.int64) * 2
             seen = np.bincount(slot + bit, weights=learns, minlength=int(slot.max()) + 2)
             zero, one = seen[slot] - learns * (bit == 0), seen[slot + 1] - learns * bit
             odds[k] = np.log((one + _PRIOR) / (zero + _PRIOR))
