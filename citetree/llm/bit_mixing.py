@@ -85,15 +85,16 @@ class BitMixer:
 
     def _inputs(self, place: np.ndarray, bit: np.ndarray, without: float) -> tuple[np.ndarray, np.ndarray]:
         """Log odds of a 1 in each context, and the gate. ``without`` leaves out the word's own count."""
-        zero, one = self.table[place] - without * (bit == 0), self.table[place + 1] - without * (bit == 1)
-        zero, one = np.maximum(zero, 0), np.maximum(one, 0)
-        return np.log((one + 0.02) / (zero + 0.02)), np.minimum(np.log2(zero[-1] + one[-1] + 1), _GATES - 1).astype(np.int64)
+        zero, one = self.table[place], self.table[place + 1]
+        if without:
+            zero, one = np.maximum(zero - without * (1 - bit), 0), np.maximum(one - without * bit, 0)
+        return np.log(((one + 0.02) / (zero + 0.02)).astype(np.float32)), np.minimum(np.log2((zero[-1] + one[-1] + 1).astype(np.float32)), _GATES - 1).astype(np.int64)
 
     def _mixed(self, odds: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        mixed = np.clip((self.weights[gate] * odds.T).sum(axis=1), -12, 12)
+        mixed = np.clip(sum(w[gate] * x for w, x in zip(self.weights.T.copy(), odds)), -12, 12)
         step = np.clip(np.rint(mixed * 2 + 16), 0, _STEPS - 1).astype(np.int64)
-        first = sigmoid(mixed)
-        return first, step, np.clip((first + self.refined[gate, step]) / 2, 1e-6, 1 - 1e-6)
+        first = 1 / (1 + np.exp(-mixed))
+        return first, step, np.clip((first + self.refined.ravel()[gate * _STEPS + step]) / 2, 1e-6, 1 - 1e-6)
 
     def learn(self, words: list[bytes], rate: float = 0.02) -> None:
         """Adapt weights and refinement, some words at a time, as if each were new."""
@@ -126,6 +127,6 @@ class BitMixer:
             total = np.zeros(len(data))
             for place, bit in _bits(data, contexts):
                 _, _, p = self._mixed(*self._inputs(place, bit, 0.0))
-                total += np.log10(np.where(bit == 1, p, 1 - p))
+                total += np.log10(np.abs(1 - bit - p))
             np.add.at(out, word, np.bincount(owner, weights=total, minlength=len(part)))
         return out

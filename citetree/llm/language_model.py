@@ -162,12 +162,10 @@ def _in_context(rows: pa.Table, codes: Codes) -> pa.Table:
     pieces = [_uncolumned(d.as_py(), 5, n) for d, n in zip(rows.column("data"), sizes)]
     last = np.concatenate([np.cumsum(p[0], dtype=np.uint32) for p in pieces])
     x = np.concatenate([p[1:] for p in pieces], axis=1)
-    mixed = np.random.default_rng(0).permutation(x.shape[1])  # so that the weights learn from all words alike
-    contexts = [mix(last[mixed].astype(np.uint64), seed=12)]
+    contexts = [mix(last.astype(np.uint64), seed=12)]
     for k in (0, 1):
-        contexts.append(mix(contexts[k] + x[k, mixed], seed=13))
-    scores = np.empty(x.shape[1])
-    scores[mixed] = log10_in_context(codes, codes.by_rank[x[2, mixed]], contexts, (x[3, mixed] & 1).astype(bool))
+        contexts.append(mix(contexts[k] + x[k], seed=13))
+    scores = log10_in_context(codes, codes.by_rank[x[2]], contexts, (x[3] & 1).astype(bool))
     out, at = [], 0
     for n in sizes:
         doc, group = np.unique(x[3, at : at + n] >> 1, return_inverse=True)

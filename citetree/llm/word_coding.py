@@ -21,8 +21,9 @@ CONTEXTS = 3
 _LEVELS = 5
 _GATES = _LEVELS**CONTEXTS
 _STEPS = 33
-_TOGETHER = 8192  # words that the weights learn from at a time
+_TOGETHER = 1 << 14  # words handled at a time, or all that share their last word
 _PRIOR = 0.1
+_LEVEL = np.minimum(np.frexp(np.arange(1 << (_LEVELS - 1)))[1], _LEVELS - 1)  # by how often a context has been seen
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,7 +60,7 @@ def build_codes(hashes: np.ndarray, counts: np.ndarray, rare: int) -> Codes:
         length[i] = (-(-total // n) - 1).bit_length()
         code[i] = (below << int(length[i])) // total
         below += n
-    odds = np.zeros((int(length.max()), len(counts)), dtype=np.float16)
+    odds = np.zeros((int(length.max()), len(counts)), dtype=np.float32)
     for depth in range(len(odds)):
         live = np.flatnonzero(length > depth)
         _, node = np.unique(code[live] >> (length[live] - depth), return_inverse=True)
@@ -73,46 +74,60 @@ def build_codes(hashes: np.ndarray, counts: np.ndarray, rare: int) -> Codes:
 def log10_in_context(codes: Codes, word: np.ndarray, contexts: list[np.ndarray], trains: np.ndarray) -> np.ndarray:
     """log10 of the probability of each word's code.
 
-    ``word`` numbers the codes, ``contexts`` has an array of hashes per context.
-    Words that ``trains`` marks are what the model learns from; each of them is
-    scored as if it had not occurred itself."""
-    total = np.zeros(len(word))
-    weights = np.full((_GATES, CONTEXTS + 1), 0.35)
-    refined = np.tile(sigmoid((np.arange(_STEPS) - 16) / 2.0), (_LEVELS, 1))
-    shift = np.uint64(63 - max(10, len(word).bit_length()))
-    code, length = codes.code[word], codes.length[word]
+    ``word`` numbers the codes, ``contexts`` has an array of hashes per context,
+    the shortest first, which the others extend. Words that ``trains`` marks are
+    what the model learns from; each of them is scored as if it had not occurred
+    itself. Words with the same last word are handled together, some thousands at
+    a time, so that their counts stay in the processor's cache."""
+    chance = np.ones(len(word))
+    weights = np.full((CONTEXTS + 1, _GATES), 0.35, dtype=np.float32)
+    refined = np.tile(sigmoid((np.arange(_STEPS) - 16) / 2.0), _LEVELS).astype(np.float32)
+    order = np.argsort(contexts[0], kind="stable")
+    last = contexts[0][order]
+    at = 0
+    while at < len(order):
+        end = int(np.searchsorted(last, last[min(at + _TOGETHER, len(last)) - 1], side="right"))
+        part = order[at:end]
+        chance[part] = _chances(codes, word[part], [c[part] for c in contexts], trains[part], weights, refined)
+        at = end
+    return np.log10(chance)
+
+
+def _chances(codes: Codes, word: np.ndarray, contexts: list[np.ndarray], trains: np.ndarray, weights: np.ndarray, refined: np.ndarray) -> np.ndarray:
+    """Probability of each word's code, with all words that share a context. Adapts weights and refinement."""
+    chance, live, code, length = np.ones(len(word)), np.arange(len(word)), codes.code[word], codes.length[word]
     for depth in range(len(codes.odds)):
-        live = np.flatnonzero(length > depth)
+        kept = length > depth
+        if not kept.all():
+            kept = np.flatnonzero(kept)
+            live, word, trains, code, length, contexts = live[kept], word[kept], trains[kept], code[kept], length[kept], [c[kept] for c in contexts]
         if not len(live):
             break
-        node = (code[live] >> (length[live] - depth)).astype(np.uint64)
-        bit = code[live] >> (length[live] - depth - 1) & 1
-        learns = trains[live].astype(np.float64)
-        odds, gate = np.empty((CONTEXTS + 1, len(live))), np.zeros(len(live), dtype=np.int64)
-        odds[CONTEXTS] = codes.odds[depth, word[live]]
-        for k in range(CONTEXTS):
-            slot = ((contexts[k][live] ^ (node * np.uint64(0xC2B2AE3D27D4EB4F))) * _ODD >> shift).astype(np.int64) * 2
-            seen = np.bincount(slot + bit, weights=learns, minlength=int(slot.max()) + 2)
-            zero, one = seen[slot] - learns * (bit == 0), seen[slot + 1] - learns * bit
-            odds[k] = np.log((one + _PRIOR) / (zero + _PRIOR))
-            level = np.minimum(np.frexp(zero + one)[1], _LEVELS - 1)
-            gate = gate * _LEVELS + np.maximum(level, 0)
-        for at in range(0, len(live), _TOGETHER):
-            part = slice(at, at + _TOGETHER)
-            x, g, b, use = odds[:, part], gate[part], bit[part], learns[part]
-            mixed = np.clip(np.einsum("ki,ik->i", x, weights[g]), -14, 14)
-            first = sigmoid(mixed)
-            step, row = np.clip(np.rint(mixed * 2 + 16), 0, _STEPS - 1).astype(np.int64), g % _LEVELS
-            inner = np.abs(mixed) < 8
-            p = np.where(inner, (first + refined[row, step]) / 2, first)
-            total[live[part]] += np.log10(np.where(b == 1, p, 1 - p))
-            error = use * (b - first)
-            n = np.bincount(g, weights=use, minlength=_GATES)
-            rate = 0.02 * np.minimum(n, 50) / np.maximum(n, 1)
-            for k in range(CONTEXTS + 1):
-                weights[:, k] += rate * np.bincount(g, weights=error * x[k], minlength=_GATES)
-            cell = row * _STEPS + step
-            n = np.bincount(cell, weights=use, minlength=refined.size)
-            ones = np.bincount(cell, weights=use * b, minlength=refined.size)
-            refined += ((ones - n * refined.ravel()) / (n + 200)).reshape(refined.shape)
-    return total
+        left = length - depth
+        node = (code >> left).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+        bit = code >> (left - 1) & 1
+        shift = np.uint64(63 - max(10, len(live).bit_length()))
+        odds, gate = [codes.odds[depth][word]], np.zeros(len(live), dtype=np.int64)
+        learns = trains.astype(np.float64)
+        own_one = learns * bit
+        own_zero = learns - own_one
+        for context in contexts:
+            slot = ((context ^ node) * _ODD >> shift).view(np.int64) * 2
+            seen = np.bincount(slot + bit, weights=learns, minlength=2 << (64 - int(shift)))
+            zero, one = seen[slot] - own_zero, seen[slot + 1] - own_one
+            odds.append(np.log(((one + _PRIOR) / (zero + _PRIOR)).astype(np.float32)))
+            level = _LEVEL[np.minimum(zero + one, len(_LEVEL) - 1).astype(np.int64)]
+            gate = gate * _LEVELS + level
+        mixed = np.clip(sum(w[gate] * x for w, x in zip(weights, odds)), -14, 14)
+        first = 1 / (1 + np.exp(-mixed))
+        cell = level * _STEPS + np.clip(np.rint(mixed * 2 + 16), 0, _STEPS - 1).astype(np.int64)
+        p = np.where(np.abs(mixed) < 8, (first + refined[cell]) / 2, first)
+        chance[live] *= np.abs(1 - bit - p)
+        error = own_one - learns * first
+        n = np.bincount(gate, weights=learns, minlength=_GATES)
+        rate = 0.02 * np.minimum(n, 50) / np.maximum(n, 1)
+        for w, x in zip(weights, odds):
+            w += rate * np.bincount(gate, weights=error * x, minlength=_GATES)
+        n = np.bincount(cell, weights=learns, minlength=len(refined))
+        refined += (np.bincount(cell, weights=own_one, minlength=len(refined)) - n * refined) / (n + 200)
+    return chance
