@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citetree.operators import analysis as ana
+from citetree.operators import discover as dis
 from citetree.operators import history as his
 from citetree.operators import quality as qua
 from citetree.operators import report as rep
@@ -152,6 +153,7 @@ descriptor_similarity_topk = _with_vocab(ana.descriptor_similarity_topk)
 preview_annotations = _with_vocab(ana.preview_annotations)
 journal_subject_drift = _with_vocab(ana.journal_subject_drift)
 journal_subject_enrichment = _with_vocab(ana.journal_subject_enrichment)
+hidden_descriptor_links = _with_vocab(dis.hidden_descriptor_links)
 unknown_descriptors = _with_vocab(qua.unknown_descriptors)
 similar_citations = _with_vocab(sim.similar_citations)
 suggest_headings_from_text = _with_vocab(sug.suggest_headings)
@@ -205,6 +207,11 @@ def evaluate_heading_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return sug.evaluate_suggestions(read_citations_table(spark, folder), read_table(spark, folder, "publisher_texts"), _vocabulary(spark, folder))
 
 
+def vocabulary_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptors that the titles and abstracts of each citation mention by name."""
+    return dis.vocabulary_mentions(read_citations_table(spark, folder), read_table(spark, folder, "publisher_texts"), _vocabulary(spark, folder))
+
+
 def deletion_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per deletion notice: did it remove a delivered citation, and did it come back."""
     return his.deletion_outcomes(read_citations_table(spark, folder), read_deletes_table(spark, folder))
