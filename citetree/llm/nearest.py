@@ -7,8 +7,12 @@ over its tasks. A query visits its own window and the neighbouring ones on every
 curve; there it is compared with all vectors, by its exact inner product, and the
 best of all windows are merged.
 
-How many windows a query visits is set by measured recall: on a bounded sample,
-the reach grows until the curves find the wanted share of the true neighbours.
+How many curves are searched, how large their windows are and how many of them a
+query visits is set by measured recall: of all choices that find the wanted share
+of a bounded sample's true neighbours, the cheapest is taken. Where vectors lie in
+groups, that is a few small windows on several curves. Where they point in all
+directions alike, no curve keeps neighbours together, and one curve visited
+(almost) whole costs least; it never costs more than comparing everything once.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from pyspark.sql import functions as F
 
 NEIGHBOURS = 20
 _BITS = 8
+_VISIT = 2000  # sending a query to a window costs about as much as so many comparisons there
+_SPREAD = 32  # windows are joined only as long as so many are left for the tasks
 
 
 def hilbert_keys(points: np.ndarray, bits: int = _BITS) -> np.ndarray:
@@ -95,9 +101,22 @@ def fit_curves(sample: np.ndarray, total: int, norm: float, curves: int, dims: i
     scores[np.arange(len(own)), own] = -np.inf  # a query is no neighbour of itself
     k = min(len(sample) - 1, max(2, round(NEIGHBOURS * len(sample) / total)))
     best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-    distance = np.abs(model.windows(queries, True)[:, :, None] - model.windows(sample, False)[:, best]).min(axis=0)
-    while (distance <= model.reach).mean() < recall and model.reach < n:
-        model.reach += 1
+    homes, places = model.windows(queries, True), model.windows(sample, False)
+    cheapest = np.inf
+    joined = 1
+    while joined == 1 or n // joined >= _SPREAD:
+        home, last = homes // joined, np.array([len(b) // joined for b in model.bounds])
+        distance = np.minimum.accumulate(np.abs(home[:, :, None] - (places // joined)[:, best]), axis=0)
+        for used, nearest in enumerate(distance, 1):
+            reach = max(1, int(np.quantile(nearest, recall, method="higher")))
+            visits = np.minimum(last[:used, None], home[:used] + reach) - np.maximum(0, home[:used] - reach) + 1
+            cost = visits.sum(axis=0).mean() * (joined * total / n + _VISIT)
+            if cost < cheapest:
+                cheapest, choice = cost, (used, joined, reach)
+        joined *= 2
+    used, joined, model.reach = choice
+    model.axes, model.grid = model.axes[:used], model.grid[:used]
+    model.bounds = [b[joined - 1 :: joined] for b in model.bounds[:used]]
     return model
 
 
@@ -112,7 +131,7 @@ _FOUND = pa.list_(pa.struct([("order", pa.float64()), ("vec_id", pa.int64())]))
 
 def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """The best ``k`` vectors of one window for each query that visits it."""
-    out: list[list[dict]] = []
+    found = []
     if vectors.num_rows and queries.num_rows:
         x, q, ids = _matrix(vectors.column("vector")), _matrix(queries.column("vector")), vectors.column("vec_id").to_numpy()
         for at in range(0, len(q), 256):
@@ -120,12 +139,15 @@ def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
             scores = part @ x.T
             kth = np.partition(scores, max(0, len(x) - k), axis=1)[:, max(0, len(x) - k)]
             slack = 1e-9 * (np.abs(scores).max(axis=1) + 1e-300)  # a product's last digits depend on the block's shape
-            for row, s, limit in zip(part, scores, kth - slack):
-                near = np.flatnonzero(s >= limit)
-                exact = (x[near] * row).sum(axis=1)
-                best = np.lexsort((ids[near], -exact))[:k]
-                out.append([{"order": -e, "vec_id": i} for e, i in zip(exact[best].tolist(), ids[near][best].tolist())])
-    return pa.table({"query": queries.column("vec_id") if out else pa.array([], pa.int64()), "found": pa.array(out, type=_FOUND)})
+            row, near = np.nonzero(scores >= (kth - slack)[:, None])
+            exact = (x[near] * part[row]).sum(axis=1)
+            best = np.lexsort((ids[near], -exact, row))
+            starts = np.searchsorted(row, np.arange(len(part)))
+            best = best[np.arange(len(row)) - starts[row] < k]
+            ends = np.cumsum(np.bincount(row[best], minlength=len(part)))
+            pairs = pa.StructArray.from_arrays([-exact[best], ids[near[best]]], fields=list(_FOUND.value_type))
+            found.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pairs, type=_FOUND))
+    return pa.table({"query": queries.column("vec_id") if found else pa.array([], pa.int64()), "found": pa.chunked_array(found, type=_FOUND)})
 
 
 def usable(vector: Column) -> Column:

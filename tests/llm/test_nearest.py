@@ -61,6 +61,16 @@ def test_reach_is_set_by_other_vectors():
     assert (distance <= model.reach).mean() > 0.945
 
 
+def test_a_query_never_visits_more_than_all_vectors():
+    x = np.random.default_rng(4).normal(size=(5000, 32))  # no direction is more frequent than another
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    model = fit_curves(x, total=100_000, norm=1.0, curves=8, dims=6, window=1000, recall=0.96)
+    last = np.array([[len(b)] for b in model.bounds])
+    home = model.windows(x[:200], True)
+    visited = np.minimum(last, home + model.reach) - np.maximum(0, home - model.reach) + 1
+    assert (visited / (last + 1)).sum(axis=0).max() <= 1
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     odd = [(0, None), (20, [0.0, 0.0]), (40, [1.0, nan]), (60, [inf, 1.0]), (80, [1.0, None]), (100, []), (120, [1.0, 2.0, 3.0]), (None, [1.0, 1.0])]
