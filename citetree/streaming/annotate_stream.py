@@ -1,6 +1,6 @@
 """Annotate citation XML files continuously as they land.
 
-Each micro-batch (by default one file) is parsed once, its records without a
+Each micro-batch (the files that have landed since the last) is parsed once, its records without a
 pmid go to the quarantine folder and its annotations become one run of the
 annotation folder, recorded in the folder's run log like a batch run. A batch
 replayed after a stop skips files the log already lists, so every file's rows
@@ -19,7 +19,7 @@ from citetree.operators.annotate import annotate
 from citetree.operators.vocabulary import Vocabulary
 from citetree.sources.annotation_csv import new_run_id, uncommitted_files, write_annotation_run
 from citetree.sources.citation_xml import canonical_path
-from citetree.streaming.sources import citation_xml_stream, trigger_options
+from citetree.streaming.sources import FILES_PER_BATCH, citation_xml_stream, trigger_options
 
 
 def start_annotation_stream(
@@ -29,7 +29,7 @@ def start_annotation_stream(
     output: str,
     checkpoint: str,
     quarantine: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -37,13 +37,14 @@ def start_annotation_stream(
     vocabulary.closure.persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The files of one micro-batch: bounded by files_per_batch.
-        paths = {r.source_path for r in batch.select("source_path").distinct().collect()}
-        pending = uncommitted_files(spark, output, sorted(paths))
-        if not pending:
-            return
-        rows = batch.where(F.col("source_path").isin(pending)).persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # The files of one micro-batch: bounded by files_per_batch.
+            paths = {r.source_path for r in batch.select("source_path").distinct().collect()}
+            pending = uncommitted_files(spark, output, sorted(paths))
+            if not pending:
+                return
+            rows = batch.where(F.col("source_path").isin(pending))
             run = new_run_id()
             if quarantine is not None:
                 rows.where(F.col("pmid").isNull()).write.mode("error").parquet(f"{quarantine}/run={run}")
@@ -51,7 +52,7 @@ def start_annotation_stream(
             files = [canonical_path(p) for p in pending]
             write_annotation_run(annotate(usable, vocabulary), output, files, run=run)
         finally:
-            rows.unpersist()
+            batch.unpersist()
 
     return (
         citation_xml_stream(spark, landing, files_per_batch)
