@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citetree.operators.annotate import annotate
 from citetree.operators.vocabulary import Vocabulary
 from citetree.sources.commit_log import next_batch, read_batches, write_batch
-from citetree.streaming.sources import citation_table_stream, trigger_options
+from citetree.streaming.sources import FILES_PER_BATCH, citation_table_stream, trigger_options
 
 
 def start_daily_node_counts(
@@ -26,7 +26,7 @@ def start_daily_node_counts(
     output: str,
     checkpoint: str,
     root: str = "A11",
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:

@@ -44,3 +44,14 @@ def test_annotations(spark, scratch):
     assert _batches(checkpoint) == 1
     assert read_annotations(spark, out).count() == 3 * 24
     assert read_run_log(spark, out).select("input_file").distinct().count() == 3
+
+
+def test_daily_counts(spark, scratch):
+    from citetree.streaming.daily_counts import read_daily_node_counts, start_daily_node_counts
+
+    landing, out, checkpoint = (os.path.join(scratch, n) for n in ("landing", "out", "checkpoint"))
+    _backlog(spark, landing, [[(1, "D000001"), (2, "D000001")], [(1, "D000002")]])
+    start_daily_node_counts(spark, landing, _vocabulary(spark), out, checkpoint).awaitTermination()
+    assert _batches(checkpoint) == 1
+    got = {(r.day.day, r.tree_number, r.citation_count) for r in read_daily_node_counts(spark, out).collect()}
+    assert got == {(1, "A11.1", 2), (2, "A11.1", 1), (2, "A11.1.2", 1)}
