@@ -55,3 +55,17 @@ def test_daily_counts(spark, scratch):
     assert _batches(checkpoint) == 1
     got = {(r.day.day, r.tree_number, r.citation_count) for r in read_daily_node_counts(spark, out).collect()}
     assert got == {(1, "A11.1", 2), (2, "A11.1", 1), (2, "A11.1.2", 1)}
+
+
+def test_weekly_revisions_have_a_watermark_for_each_file(spark, scratch):
+    from citetree.streaming.weekly_revisions import read_late_records, read_weekly_revisions, start_weekly_revisions
+
+    landing, state, checkpoint = (os.path.join(scratch, n) for n in ("landing", "state", "checkpoint"))
+    _land(spark, landing, "b1", 1, [(1, dt.date(2026, 3, 2)), (2, None)])
+    _land(spark, landing, "a2", 2, [(3, dt.date(2026, 1, 1)), (4, dt.date(2026, 5, 1))])
+    _land(spark, landing, "a3", 3, [(5, dt.date(2026, 3, 31)), (6, dt.date(2026, 4, 1))])
+    start_weekly_revisions(spark, landing, state, checkpoint).awaitTermination()
+    assert _batches(checkpoint) == 1
+    assert {r.week_start for r in read_weekly_revisions(spark, state).collect()} == {dt.date(2026, 3, 2), dt.date(2026, 4, 27), dt.date(2026, 3, 30)}
+    late = {os.path.basename(r.file): r.late_records for r in read_late_records(spark, state).collect()}
+    assert late == {"b1.parquet": 0, "a2.parquet": 1, "a3.parquet": 1}
