@@ -69,3 +69,15 @@ def test_weekly_revisions_have_a_watermark_for_each_file(spark, scratch):
     assert {r.week_start for r in read_weekly_revisions(spark, state).collect()} == {dt.date(2026, 3, 2), dt.date(2026, 4, 27), dt.date(2026, 3, 30)}
     late = {os.path.basename(r.file): r.late_records for r in read_late_records(spark, state).collect()}
     assert late == {"b1.parquet": 0, "a2.parquet": 1, "a3.parquet": 1}
+
+
+def test_report_is_updated_by_each_file(spark, scratch):
+    from citetree.streaming.subtree_counts import read_current_report, read_report_updates, start_subtree_count_stream
+
+    landing, out, checkpoint = (os.path.join(scratch, n) for n in ("landing", "out", "checkpoint"))
+    _backlog(spark, landing, [[(1, "D000001"), (2, "D000001")], [(1, "D000002"), (3, "D000002")]])
+    start_subtree_count_stream(spark, landing, _vocabulary(spark), out, checkpoint).awaitTermination()
+    assert _batches(checkpoint) == 1
+    updates = {(os.path.basename(r.file), r.tree_number, r.added) for r in read_report_updates(spark, checkpoint).collect()}
+    assert updates == {("0.parquet", "A11.1", 2), ("1.parquet", "A11.1", 1), ("1.parquet", "A11.1.2", 2)}
+    assert {tuple(r) for r in read_current_report(spark, out).collect()} == {("A11.1", "Cells", 3), ("A11.1.2", "Neurons", 2)}
