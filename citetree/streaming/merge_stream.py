@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citetree.operators.history import replay_events
 from citetree.plans.current_table import merge_events
 from citetree.schemas import CITATION_DELETES
-from citetree.streaming.sources import ANY_AGE, citation_table_stream, trigger_options
+from citetree.streaming.sources import ANY_AGE, FILES_PER_BATCH, citation_table_stream, trigger_options
 
 
 def start_current_table_stream(
@@ -25,7 +25,7 @@ def start_current_table_stream(
     notices: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:

@@ -81,3 +81,16 @@ def test_report_is_updated_by_each_file(spark, scratch):
     updates = {(os.path.basename(r.file), r.tree_number, r.added) for r in read_report_updates(spark, checkpoint).collect()}
     assert updates == {("0.parquet", "A11.1", 2), ("1.parquet", "A11.1", 1), ("1.parquet", "A11.1.2", 2)}
     assert {tuple(r) for r in read_current_report(spark, out).collect()} == {("A11.1", "Cells", 3), ("A11.1.2", "Neurons", 2)}
+
+
+def test_current_table(spark, scratch):
+    from citetree.plans.current_table import open_increments, read_current
+    from citetree.schemas import CITATION_DELETES
+    from citetree.streaming.merge_stream import start_current_table_stream
+
+    landing, notices, table, checkpoint = (os.path.join(scratch, n) for n in ("landing", "notices", "table", "checkpoint"))
+    _backlog(spark, landing, [[(1, "D000001"), (2, "D000001")], [(1, "D000002")]])
+    spark.createDataFrame([], CITATION_DELETES).write.parquet(notices)
+    start_current_table_stream(spark, landing, notices, table, checkpoint).awaitTermination()
+    assert len(open_increments(spark, table)) == 1
+    assert {(r.pmid, r.source_file) for r in read_current(spark, table).collect()} == {(1, "f1"), (2, "f0")}
