@@ -16,30 +16,38 @@ from Spark aggregates and joins:
   Without evidence it falls back to the prior, so the most frequent descriptors
   are always candidates.
 
-Token-descriptor pairs are formed per document (bounded by the document) and
-counted with a map-side combined aggregate; the small prior table is the only
-thing brought to the driver (``k`` descriptor ids).
+Nearly every frequent token has some weight for nearly every descriptor, so these
+pairs are never rows. The descriptors are dealt into blocks; a task counts and sums
+one block's weights as a matrix (see ``citetree.operators.evidence``) and returns
+only the descriptors that can be among a document's best.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from citetree.operators import evidence
 from citetree.operators.analysis import descriptor_sets
 from citetree.operators.vocabulary import Vocabulary
 
+_CELLS = 8 << 20  # pairs of a frequent token and a descriptor that a task keeps
+
+
 def document_tokens(citations: DataFrame) -> DataFrame:
-    """Distinct (pmid, token) over all records of each pmid."""
+    """``words``, the hashes of the distinct tokens over all records of each pmid."""
     text = F.lower(F.concat_ws(" ", F.col("title"), F.col("abstract")))
     text = F.regexp_replace(text, r"<[^>]*>", " ")
+    tokens = F.array_remove(F.array_distinct(F.split(text, r"[^\p{L}\p{N}]+")), "")
     return (
         citations.where(F.col("pmid").isNotNull())
-        .select("pmid", F.explode(F.split(text, r"[^\p{L}\p{N}]+")).alias("token"))
-        .where(F.length("token") > 0)
-        .distinct()
+        .select("pmid", F.transform(tokens, lambda t: F.xxhash64(t)).alias("words"))
+        .groupBy("pmid")
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("words")))).alias("words"))
     )
 
 
@@ -55,81 +63,51 @@ def unindexed_pmids(citations: DataFrame) -> DataFrame:
     return flagged.where(F.col("most") <= 0).select("pmid")
 
 
-class NaiveBayesModel:
-    """Trained tables: ``priors (descriptor, log_prior, p)`` and
-    ``evidence (token, descriptor, weight)``."""
-
-    def __init__(self, priors: DataFrame, evidence: DataFrame, top_prior: list[str]):
-        self.priors, self.evidence, self.top_prior = priors, evidence, top_prior
-
-
-def train(
-    doc_tokens: DataFrame,
-    doc_labels: DataFrame,
-    vocabulary: Vocabulary,
-    smoothing: float = 5.0,
-    k: int = 5,
-    only_tokens: DataFrame | None = None,
-) -> NaiveBayesModel:
-    """Learn priors and token evidence. ``only_tokens`` (a ``token`` column)
-    limits the evidence to tokens that the documents to be scored contain:
-    other tokens can never contribute to a score, so this is exact and keeps
-    the token-descriptor pairs proportional to what is needed."""
-    labelled = doc_labels.select("pmid").distinct()
-    n_docs = labelled.select(F.count(F.lit(1))).scalar()
-    tokens = doc_tokens.join(labelled, "pmid", "left_semi")
-    if only_tokens is not None:
-        tokens = tokens.join(only_tokens, "token", "left_semi")
-    df_t = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n_t"))
+def most_frequent(doc_labels: DataFrame, k: int) -> list[tuple[str, int]]:
+    """The ``k`` descriptors that most documents have, and how many have them."""
     counts = doc_labels.groupBy("descriptor").agg(F.count(F.lit(1)).alias("n"))
-    # A known descriptor that no document has ranks behind all others.
-    share = F.coalesce("n", F.lit(0.5)) / n_docs
-    priors = vocabulary.side(vocabulary.known_descriptors.join(counts, "descriptor", "left").select("descriptor", share.alias("p"), F.log(share).alias("log_prior")))
-    n_descriptors = counts.count()
-    n_td = tokens.join(doc_labels, "pmid").groupBy("token", "descriptor").agg(F.count(F.lit(1)).alias("n_td"))
-    m, n = F.lit(smoothing), F.col("n_td")
-    by_chance = F.col("n_t") * F.col("p")
-    lift = F.log((n + m * F.col("p")) / ((F.col("n_t") + m) * F.col("p")))
-    surprise = n * F.log(n / by_chance) - n + by_chance
-    weight = lift / (1 + n_descriptors * F.exp(-surprise))
-    evidence = n_td.join(df_t, "token").join(priors, "descriptor").select("token", "descriptor", weight.alias("weight")).where("weight > 0")
-    top = [r.descriptor for r in priors.orderBy(F.desc("p"), "descriptor").limit(k).collect()]
-    return NaiveBayesModel(priors, evidence, top)
-
-
-def score(model: NaiveBayesModel, doc_tokens: DataFrame, docs: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` descriptors per document of ``docs`` (``pmid``): ``pmid, rank, descriptor, score``."""
-    evidence = (
-        doc_tokens.join(docs, "pmid", "left_semi")
-        .join(model.evidence, "token")
-        .groupBy("pmid", "descriptor")
-        .agg(F.sum("weight").alias("evidence"))
-    )
-    fallback = docs.select("pmid", F.explode(F.array(*[F.lit(d) for d in model.top_prior])).alias("descriptor"))
-    candidates = evidence.unionByName(fallback.select("pmid", "descriptor", F.lit(0.0).alias("evidence")))
-    scored = (
-        candidates.groupBy("pmid", "descriptor")
-        .agg(F.max("evidence").alias("evidence"))
-        .join(model.priors, "descriptor")
-        .select("pmid", "descriptor", (F.col("log_prior") + F.col("evidence")).alias("score"))
-    )
-    w = Window.partitionBy("pmid").orderBy(F.desc("score"), F.asc("descriptor"))
-    return (
-        scored.select("*", F.row_number().over(w).alias("rank"))
-        .where(F.col("rank") <= k)
-        .select("pmid", F.col("rank").cast("int"), "descriptor", "score")
-    )
+    return [(r.descriptor, r.n) for r in counts.orderBy(F.desc("n"), "descriptor").limit(k).collect()]
+
+
+def suggestions(
+    doc_tokens: DataFrame, doc_labels: DataFrame, wanted: DataFrame, vocabulary: Vocabulary, k: int = 5, smoothing: float = 5.0
+) -> DataFrame:
+    """Top ``k`` descriptors of each document of ``wanted`` (``pmid``): ``pmid, rank, descriptor, score``,
+    learned from the documents of ``doc_labels``."""
+    doc_tokens = doc_tokens.persist(StorageLevel.MEMORY_AND_DISK)
+    numbers = vocabulary.known_descriptors.select("descriptor", (F.row_number().over(Window.orderBy("descriptor")) - 1).alias("id"))
+    numbers = vocabulary.side(numbers)
+    words = F.coalesce("words", F.array().cast("array<long>")).alias("words")
+    ids = doc_labels.join(numbers, "descriptor").groupBy("pmid").agg(F.collect_list("id").alias("ids"))
+    indexed = ids.join(doc_tokens, "pmid", "left").select(words, "ids").persist(StorageLevel.MEMORY_AND_DISK)
+    wanted = wanted.join(doc_tokens, "pmid", "left").select("pmid", words).persist(StorageLevel.MEMORY_AND_DISK)
+
+    found = indexed.select(F.explode("words").alias("word"), F.lit(1).alias("n")).union(wanted.select(F.explode("words"), F.lit(0)))
+    # A word that only one side has can't change a score.
+    counts = found.groupBy("word").agg(F.sum("n").alias("n"), F.min("n").alias("least")).where("n > 0 and least = 0").select("word", "n").persist(StorageLevel.MEMORY_AND_DISK)
+    n_documents, n_known = max(indexed.count(), 1), numbers.count()
+    cells = counts.where(F.col("n") >= evidence.FREQUENT).count() * n_known
+    doc_tokens.unpersist()
+    n_descriptors = doc_labels.select("descriptor").distinct().count()
+    frequent = most_frequent(doc_labels, k)
+    least = math.log((frequent[-1][1] if len(frequent) == k else 0.5) / n_documents)
+
+    cores = doc_tokens.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(1, min(n_known, cores * math.ceil(max(cells, 1) / _CELLS / cores)))
+    everywhere = counts.mapInArrow(evidence.packed_counts, evidence.PACKED).union(wanted.mapInArrow(evidence.packed_wanted, evidence.PACKED))
+    everywhere = everywhere.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    packed = everywhere.union(indexed.mapInArrow(evidence.packed_indexed(n_blocks), evidence.PACKED))
+    best = evidence.best_descriptors(n_blocks, n_known, n_documents, n_descriptors, smoothing, least, k)
+    scored = packed.repartitionById(n_blocks, "block").sortWithinPartitions("block", "kind").mapInArrow(best, "pmid long, id int, score double")
+    w = Window.partitionBy("pmid").orderBy(F.desc("score"), F.asc("id"))
+    top = scored.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= k)
+    return top.join(numbers, "id").select("pmid", F.col("rank").cast("int"), "descriptor", "score")
 
 
 def suggest_headings(citations: DataFrame, vocabulary: Vocabulary, k: int = 5) -> DataFrame:
     """Suggestions for every pmid whose records carry no headings, learned
     from every pmid that has at least one known descriptor."""
-    tokens = document_tokens(citations).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = document_labels(citations, vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
-    targets = unindexed_pmids(citations)
-    needed = tokens.join(targets, "pmid", "left_semi").select("token").distinct()
-    model = train(tokens, labels, vocabulary, k=k, only_tokens=needed)
-    return score(model, tokens, targets, k)
+    return suggestions(document_tokens(citations), document_labels(citations, vocabulary), unindexed_pmids(citations), vocabulary, k)
 
 
 def held_out_precision(
@@ -138,23 +116,14 @@ def held_out_precision(
     """Precision at ``k`` on indexed pmids held out of training (chosen by a
     hash of the pmid), and that of always suggesting the ``k`` most frequent
     descriptors: ``(model, baseline, held-out documents)``."""
-    tokens = document_tokens(citations).persist(StorageLevel.MEMORY_AND_DISK)
     labels = document_labels(citations, vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
-    u = F.pmod(F.xxhash64(F.lit(seed), F.col("pmid")), F.lit(1000)) / F.lit(1000.0)
-    test_ids = labels.select("pmid").distinct().where(u < holdout)
-    needed = tokens.join(test_ids, "pmid", "left_semi").select("token").distinct()
-    model = train(
-        tokens.join(test_ids, "pmid", "left_anti"),
-        labels.join(test_ids, "pmid", "left_anti"),
-        vocabulary,
-        k=k,
-        only_tokens=needed,
-    )
-    test_labels = labels.join(test_ids, "pmid", "left_semi")
-    hits = score(model, tokens, test_ids, k).join(test_labels, ["pmid", "descriptor"], "left_semi").count()
-    base_hits = test_labels.where(F.col("descriptor").isin(model.top_prior)).count()
+    held_out = F.pmod(F.xxhash64(F.lit(seed), F.col("pmid")), F.lit(1000)) / F.lit(1000.0) < holdout
+    learning, test_labels = labels.where(~held_out), labels.where(held_out)
+    test_ids = test_labels.select("pmid").distinct()
+    found = suggestions(document_tokens(citations), learning, test_ids, vocabulary, k)
+    hits = found.join(test_labels, ["pmid", "descriptor"], "left_semi").count()
+    base_hits = test_labels.where(F.col("descriptor").isin([d for d, _ in most_frequent(learning, k)])).count()
     n_test = test_ids.count()
-    tokens.unpersist()
     labels.unpersist()
     denom = float(max(n_test * k, 1))
     return hits / denom, base_hits / denom, n_test
@@ -171,11 +140,11 @@ def evaluate_suggestions(citations: DataFrame, texts: DataFrame, vocabulary: Voc
     texts = texts.where("title is not null or abstract is not null")
     labels = document_labels(citations, vocabulary).join(texts.select("pmid").distinct(), "pmid", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     held_out = F.col("pmid") % part == 0
-    learning, tokens = labels.where(~held_out), document_tokens(texts)
-    model = train(tokens.where(~held_out), learning, vocabulary, k=k, only_tokens=tokens.where(held_out).select("token").distinct())
-    frequent = [r.descriptor for r in learning.groupBy("descriptor").count().orderBy(F.desc("count"), "descriptor").limit(k).collect()]
+    learning = labels.where(~held_out)
+    frequent = [d for d, _ in most_frequent(learning, k)]
     indexed = labels.where(held_out).groupBy("pmid").agg(F.collect_list("descriptor").alias("own"))
-    ranked = score(model, tokens.where(held_out), indexed.select("pmid"), k).groupBy("pmid").agg(F.array_sort(F.collect_list(F.struct("rank", "descriptor"))).alias("ranked"))
+    found = suggestions(document_tokens(texts), learning, indexed.select("pmid"), vocabulary, k)
+    ranked = found.groupBy("pmid").agg(F.array_sort(F.collect_list(F.struct("rank", "descriptor"))).alias("ranked"))
     common = F.array(*[F.lit(d) for d in frequent]).cast("array<string>")
     return indexed.join(ranked, "pmid").select(
         "pmid",
