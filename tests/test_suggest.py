@@ -1,9 +1,13 @@
 """Heading suggestions: held-out precision beats the frequency baseline when
 the text carries signal, and never falls far below it when it does not."""
 
+import math
 import random
 from collections import Counter
 
+import pytest
+
+from citetree.operators import suggest
 from citetree.operators.suggest import held_out_precision, suggest_headings
 from citetree.operators.vocabulary import Vocabulary
 from citetree.plans.table_jobs import evaluate_heading_suggestions
@@ -81,3 +85,32 @@ def test_evaluation_on_publisher_texts(spark, data_root):
         assert len(set(r.suggested)) == 10 and set(r.suggested) <= known
         assert (r.indexed, r.hits, r.baseline_hits) == (len(ds), len(ds & set(r.suggested)), len(ds & frequent))
     assert sum(r.hits for r in rows) > 1.5 * sum(r.baseline_hits for r in rows)
+
+
+def test_weights_are_summed_in_blocks(spark, monkeypatch):
+    """Scores are those of the formula, and no plan has a row for each word and descriptor of a text."""
+    monkeypatch.setattr(suggest, "_CELLS", 64)
+    cit, vocab = _planted(spark)
+    got = suggest_headings(cit, vocab, k=3)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "token" not in plan and "evidence" not in plan
+    docs = [(r.pmid, set(f"{r.title} {r.abstract}".lower().split()), {h.descriptor for h in r.headings or []}) for r in cit.collect()]
+    indexed = [(w, d) for _, w, d in docs if d]
+    has, n_word = Counter(x for _, d in indexed for x in d), Counter(x for w, _ in indexed for x in w)
+    both = Counter((x, y) for w, d in indexed for x in w for y in d)
+
+    def weight(word, descriptor):
+        n, p = both[word, descriptor], has[descriptor] / len(indexed)
+        if not n:
+            return 0.0
+        chance = n_word[word] * p
+        lift = math.log((n + 5 * p) / ((n_word[word] + 5) * p))
+        return max(lift, 0.0) / (1 + len(has) * math.exp(n - chance - n * math.log(n / chance)))
+
+    found = {(r.pmid, r.rank): (r.descriptor, r.score) for r in got.collect()}
+    for pmid, words, own in docs:
+        if not own:
+            scores = {d: math.log(has[d] / len(indexed)) + sum(weight(w, d) for w in words) for d in has}
+            for rank, best in enumerate(sorted(scores.values(), reverse=True)[:3], 1):
+                descriptor, score = found[pmid, rank]
+                assert score == pytest.approx(best, abs=1e-4) and scores[descriptor] == pytest.approx(best, abs=1e-4)
