@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from citetree.functions.paths import ancestor_paths, is_strictly_under, path_depth, top_segment
-from citetree.operators.annotate import annotate
+from citetree.operators.annotate import annotate, heading_rows
 from citetree.operators.vocabulary import Vocabulary
 
 
@@ -29,6 +30,22 @@ def count_citations(
     return annotations.groupBy(*by).agg(F.count_distinct("pmid").alias(alias))
 
 
+def count_all_nodes(citations: DataFrame, vocabulary: Vocabulary, alias: str = "citation_count") -> DataFrame:
+    """Distinct pmid of every annotated node of the whole tree.
+
+    A citation reaches many nodes, so its headings are brought together by pmid,
+    each with its nodes as numbers, and only one citation's nodes are made distinct
+    at a time. The rows after that are counted in each task."""
+    pairs = vocabulary.closure
+    numbers = pairs.select("tree_number").distinct().select("tree_number", F.row_number().over(Window.orderBy("tree_number")).alias("node"))
+    numbers = vocabulary.side(numbers)
+    reached = pairs.join(numbers, "tree_number").groupBy("descriptor").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
+    headings = heading_rows(citations).select("pmid", "descriptor").join(vocabulary.side(reached), "descriptor")
+    nodes = headings.groupBy("pmid").agg(F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes"))
+    counts = nodes.select(F.explode("nodes").alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias(alias))
+    return counts.join(numbers, "node").select("tree_number", alias)
+
+
 def attach_names(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Left join with the name index: a node without a name keeps a null name."""
     return counts.join(vocabulary.names, "tree_number", "left")
