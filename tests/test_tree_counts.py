@@ -10,6 +10,7 @@ from citetree.operators.vocabulary import Vocabulary
 COUNTS = {
     "information_content": (analysis.information_content, "citation_count"),
     "multi_root_report": (report.multi_root_report, "citation_count"),
+    "unnamed_nodes": (analysis.unnamed_nodes, "citations"),
 }
 
 
