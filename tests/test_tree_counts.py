@@ -11,6 +11,7 @@ COUNTS = {
     "information_content": (analysis.information_content, "citation_count"),
     "multi_root_report": (report.multi_root_report, "citation_count"),
     "unnamed_nodes": (analysis.unnamed_nodes, "citations"),
+    "full_tree_report": (report.full_tree_report, "citation_count"),
 }
 
 
