@@ -103,7 +103,7 @@ class _Block:
         self.words, self.n = self.words[order], self.n[order]
         self.n_frequent = int((self.n >= FREQUENT).sum())
         self.sorted = np.argsort(self.words)
-        self.matrix = np.zeros((self.n_frequent, self.width), dtype=np.float32)
+        self.matrix = np.zeros((self.n_frequent, self.width))
 
     def _find(self, words: np.ndarray) -> np.ndarray:
         """Number of each word, -1 if it can't matter."""
@@ -137,7 +137,7 @@ class _Block:
         self.prior = np.log(share)
         for at in range(0, self.n_frequent, 512):
             part = slice(at, min(at + 512, self.n_frequent))
-            self.matrix[part] = self._weights(self.matrix[part].astype(float), self.n[part, None], share)
+            self.matrix[part] = self._weights(self.matrix[part], self.n[part, None], share)
         cells, n = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *self.rare]), return_counts=True)
         word, self.rare_ids = np.divmod(cells, self.width)
         self.rare_weights = self._weights(n, self.n[word], share[self.rare_ids])
@@ -152,7 +152,7 @@ class _Block:
         found = []
         for at in range(0, len(lengths), _TEXTS):
             stop = min(at + _TEXTS, len(lengths))
-            sums = np.zeros((stop - at, self.width), dtype=np.float32)
+            sums = np.zeros((stop - at, self.width))
             for i in range(at, stop):
                 own = word[first[i] : first[i + 1]]
                 self.matrix[own[(own >= 0) & (own < self.n_frequent)]].sum(axis=0, out=sums[i - at])
@@ -161,7 +161,7 @@ class _Block:
             n = self.rare_first[own + 1] - self.rare_first[own]
             cells = _joined_ranges(self.rare_first[own], n)
             np.add.at(sums, (np.repeat(text, n), self.rare_ids[cells]), self.rare_weights[cells])
-            text, descriptor = np.nonzero(sums >= (least - 1e-4 - self.prior).astype(np.float32))
+            text, descriptor = np.nonzero(sums >= least - 1e-9 - self.prior)
             score = self.prior[descriptor] + sums[text, descriptor]
             order = np.lexsort((descriptor, -score, text))
             text, descriptor, score = text[order], descriptor[order], score[order]

@@ -113,4 +113,4 @@ def test_weights_are_summed_in_blocks(spark, monkeypatch):
             scores = {d: math.log(has[d] / len(indexed)) + sum(weight(w, d) for w in words) for d in has}
             for rank, best in enumerate(sorted(scores.values(), reverse=True)[:3], 1):
                 descriptor, score = found[pmid, rank]
-                assert score == pytest.approx(best, abs=1e-4) and scores[descriptor] == pytest.approx(best, abs=1e-4)
+                assert score == pytest.approx(best, abs=1e-9) and scores[descriptor] == pytest.approx(best, abs=1e-9)
