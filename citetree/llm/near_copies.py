@@ -31,6 +31,7 @@ from citetree.llm.scratch import buckets, checkpointed
 from citetree.llm.words import gathered, mix, text_bytes
 
 _BATCH_BYTES = 3 << 20
+_PIECE_BYTES = 1 << 19  # text whose shingles are sorted at a time
 _SMALL = 32  # sets up to this size have a block for each shingle
 _BLOCKS = 1.35 / 3  # blocks for each shingle of the largest set of a band
 _CLUSTER_BYTES = 16 << 20  # shingles of a cluster that one task takes
@@ -38,14 +39,34 @@ _PIVOTS = 512
 _KEYS = "bucket int, nodes binary, bands binary, spare binary, counts binary, keys binary"
 
 
-def _sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of all texts, in order of text and hash, and where each text's begin."""
+def _pieces(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Runs of texts of about ``limit`` bytes, one text at least."""
+    at = 0
+    while at < len(offsets) - 1:
+        stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
+        yield at, stop
+        at = stop
+
+
+def _sorted_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of some texts, in order of text and hash, and how many each text has."""
     hashes, owner = shingles(data, offsets)
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
     new = np.ones(len(order), dtype=bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return hashes[new], np.searchsorted(owner[new], np.arange(len(offsets)))
+    return hashes[new], np.bincount(owner[new], minlength=len(offsets) - 1)
+
+
+def _sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of all texts, in order of text and hash, and where each text's begin.
+
+    Hashing and sorting take many times the memory of the text, so they go piece by piece."""
+    found = [_sorted_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in _pieces(offsets, _PIECE_BYTES)]
+    if not found:
+        return np.zeros(0, dtype=np.uint64), np.zeros(1, dtype=np.int64)
+    hashes, sizes = (np.concatenate(x) for x in zip(*found))
+    return hashes, np.append(0, np.cumsum(sizes))
 
 
 def _set_ids(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -59,13 +80,10 @@ def _described(texts: pa.Array) -> pa.Array:
     """Set id and size of each text."""
     ids, sizes = [], []
     data, offsets = text_bytes(texts)
-    at = 0
-    while at < len(texts):
-        stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _BATCH_BYTES, side="right")) - 1)
-        hashes, first = _sets(data[offsets[at] : offsets[stop]], offsets[at : stop + 1] - offsets[at])
+    for a, b in _pieces(offsets, _BATCH_BYTES):
+        hashes, first = _sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
         ids.append(_set_ids(hashes, first).view(np.int64))
         sizes.append(np.diff(first))
-        at = stop
     return pa.StructArray.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(sizes))], names=["node", "n_shingles"]) if ids else pa.array([], type=pa.struct([("node", pa.int64()), ("n_shingles", pa.int64())]))
 
 
@@ -105,41 +123,45 @@ def _sketch(hashes: np.ndarray, first: np.ndarray, band: np.ndarray, differ: np.
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def _packed_keys(texts: pa.Array, n_buckets: int) -> pa.RecordBatch:
+    """Keys of some texts, packed into one row per bucket."""
+    hashes, first = _sets(*text_bytes(texts))
+    nodes = _set_ids(hashes, first)
+    _, once = np.unique(nodes, return_index=True)  # of equal sets, one
+    keep = np.zeros(len(nodes), dtype=bool)
+    keep[once] = nodes[once] != 0
+    sizes = np.diff(first)
+    hashes, nodes, sizes = hashes[np.repeat(keep, sizes)], nodes[keep], sizes[keep]
+    first = np.append(0, np.cumsum(sizes))
+    band = np.frexp(sizes.astype(float))[1] - 1  # sizes from 2**band, which the smaller of two sets has
+    parts = [_sketch(hashes, first, band, sizes // 3)]
+    lower = np.flatnonzero((3 * sizes <= 4 * ((1 << band) - 1)) & (band > 0))  # may be the larger of two
+    if len(lower):
+        own = np.repeat(np.isin(np.arange(len(sizes)), lower), sizes)
+        mine, *rest = _sketch(hashes[own], np.append(0, np.cumsum(sizes[lower])), band[lower] - 1, 2 * sizes[lower] // 7)
+        parts.append((lower[mine], *rest))
+    mine, band, spare, key = (np.concatenate(x) for x in zip(*parts))
+    del hashes, parts
+    bucket = (key % np.uint64(n_buckets)).astype(np.int64)
+    order = np.lexsort((band, mine, bucket))
+    mine, band, spare, key, bucket = (x[order] for x in (mine, band, spare, key, bucket))
+    change = np.ones(len(order), dtype=bool)
+    change[1:] = (mine[1:] != mine[:-1]) | (band[1:] != band[:-1]) | (bucket[1:] != bucket[:-1])
+    run = np.flatnonzero(change)
+    counts = np.diff(np.append(run, len(order)))
+    low = np.searchsorted(bucket, np.arange(n_buckets + 1))
+    low_run = np.searchsorted(run, low)
+    columns = (nodes[mine[run]], band[run].astype(np.int8), spare[run].astype(np.int32), counts.astype(np.int32))
+    key = (key >> np.uint64(32)).astype(np.uint32)
+    full = np.flatnonzero(np.diff(low))
+    rows = [[x[low_run[b] : low_run[b + 1]].tobytes() for b in full] for x in columns] + [[key[low[b] : low[b + 1]].tobytes() for b in full]]
+    return pa.record_batch([pa.array(full.astype(np.int32)), *[pa.array(r, type=pa.binary()) for r in rows]], names=["bucket", "nodes", "bands", "spare", "counts", "keys"])
+
+
 def _keys(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Keys of each batch of documents, packed into one row per bucket."""
+    """Keys of each batch of documents. Only what is returned outlives a batch."""
     for batch in gathered(batches, "text", _BATCH_BYTES):
-        hashes, first = _sets(*text_bytes(batch.column("text")))
-        nodes = _set_ids(hashes, first)
-        _, once = np.unique(nodes, return_index=True)  # of equal sets, one
-        keep = np.zeros(len(nodes), dtype=bool)
-        keep[once] = nodes[once] != 0
-        sizes = np.diff(first)
-        hashes, nodes, sizes = hashes[np.repeat(keep, sizes)], nodes[keep], sizes[keep]
-        if not len(nodes):
-            continue
-        first = np.append(0, np.cumsum(sizes))
-        band = np.frexp(sizes.astype(float))[1] - 1  # sizes from 2**band, which the smaller of two sets has
-        parts = [_sketch(hashes, first, band, sizes // 3)]
-        lower = np.flatnonzero((3 * sizes <= 4 * ((1 << band) - 1)) & (band > 0))  # may be the larger of two
-        if len(lower):
-            own = np.repeat(np.isin(np.arange(len(sizes)), lower), sizes)
-            mine, *rest = _sketch(hashes[own], np.append(0, np.cumsum(sizes[lower])), band[lower] - 1, 2 * sizes[lower] // 7)
-            parts.append((lower[mine], *rest))
-        mine, band, spare, key = (np.concatenate(x) for x in zip(*parts))
-        bucket = (key % np.uint64(n_buckets)).astype(np.int64)
-        order = np.lexsort((band, mine, bucket))
-        mine, band, spare, key, bucket = (x[order] for x in (mine, band, spare, key, bucket))
-        change = np.ones(len(order), dtype=bool)
-        change[1:] = (mine[1:] != mine[:-1]) | (band[1:] != band[:-1]) | (bucket[1:] != bucket[:-1])
-        run = np.flatnonzero(change)
-        counts = np.diff(np.append(run, len(order)))
-        low = np.searchsorted(bucket, np.arange(n_buckets + 1))
-        low_run = np.searchsorted(run, low)
-        columns = (nodes[mine[run]], band[run].astype(np.int8), spare[run].astype(np.int32), counts.astype(np.int32))
-        key = (key >> np.uint64(32)).astype(np.uint32)
-        full = np.flatnonzero(np.diff(low))
-        rows = [[x[low_run[b] : low_run[b + 1]].tobytes() for b in full] for x in columns] + [[key[low[b] : low[b + 1]].tobytes() for b in full]]
-        yield pa.record_batch([pa.array(full.astype(np.int32)), *[pa.array(r, type=pa.binary()) for r in rows]], names=["bucket", "nodes", "bands", "spare", "counts", "keys"])
+        yield _packed_keys(batch.column("text"), n_buckets)
 
 
 def _repeated(rows: pa.Table) -> pa.Table:
@@ -291,7 +313,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     examples = info.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
     examples = checkpointed(clusters.join(examples, "node").select("doc_id", "node", F.col("component").alias("cluster"), "size"))
     weights = checkpointed(examples.groupBy("cluster").agg(F.sum(8 * F.col("size")).alias("weight")))
-    sets = docs.join(examples.hint("shuffle_hash"), "doc_id").select("cluster", "node", F.arrow_udf(_packed_set, "binary")("text", "node").alias("shingles"))
+    packed_set = F.arrow_udf(_packed_set, "binary").asNondeterministic()  # or the filter below would compute all sets once more
+    sets = docs.join(examples.hint("shuffle_hash"), "doc_id").select("cluster", "node", packed_set("text", "node").alias("shingles"))
     sets = sets.where("shingles is not null").dropDuplicates(["node"])  # an id may have several texts
     large = weights.where(F.col("weight") > _CLUSTER_BYTES)
     if large.isEmpty():
