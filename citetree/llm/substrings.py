@@ -89,47 +89,54 @@ def _sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def _pack_batch(batch: pa.RecordBatch, length: int, n_buckets: int) -> pa.RecordBatch | None:
+    """Super-k-mers of some documents, one row per bucket. Rows without text carry
+    the places of windows that the documents themselves repeat."""
+    batch = batch.sort_by("doc_id")
+    words = split_texts(batch.column("text"))
+    where, first, second = _windows(words, length)
+    if not len(where):
+        return None
+    owner = np.searchsorted(words.first, where, side="right") - 1
+    doc = batch.column("doc_id").to_numpy()[owner]
+    at = where - words.first[owner]
+    known = _repeats(first, second, doc, at)
+    k = min(_MINIMISER, length)
+    key = _sliding_minimum(words.sequences(k, seed=2), length - k + 1)[where]
+    bucket = (mix(key, seed=3) % np.uint64(n_buckets)).astype(np.int32)
+
+    rows: dict[str, list] = {name: [] for name in ("bucket", "doc_id", "start", "size", "text")}
+    if known.any():
+        begin, end = _runs(doc[known], at[known] - np.arange(known.sum()))
+        rows["doc_id"].append(doc[known][begin].astype(np.int64).tobytes())
+        rows["start"].append(at[known][begin].astype(np.int32).tobytes())
+        rows["size"].append((end - begin).astype(np.int32).tobytes())
+        rows["bucket"].append(int(bucket[0]))
+        rows["text"].append(None)
+    new = np.flatnonzero(~known)
+    begin, end = _runs(owner[new], where[new] - np.arange(len(new)), bucket[new])
+    low, high = words.start[where[new[begin]]], words.end[where[new[end - 1]] + length - 1]
+    to = bucket[new[begin]]
+    order = np.argsort(to, kind="stable")
+    text = memoryview(words.data)
+    for a, b in zip(*_runs(to[order])):
+        mine = order[a:b]
+        rows["bucket"].append(int(to[mine[0]]))
+        rows["doc_id"].append(doc[new[begin[mine]]].astype(np.int64).tobytes())
+        rows["start"].append(at[new[begin[mine]]].astype(np.int32).tobytes())
+        rows["size"].append((high[mine] - low[mine]).astype(np.int32).tobytes())
+        piece = b"".join([text[i:j] for i, j in zip(low[mine].tolist(), high[mine].tolist())])
+        rows["text"].append(pa.compress(piece, codec="zstd", asbytes=True))
+    kinds = {"bucket": pa.int32()}
+    return pa.record_batch([pa.array(v, type=kinds.get(k, pa.binary())) for k, v in rows.items()], names=list(rows))
+
+
 def _pack(batches: Iterator[pa.RecordBatch], length: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Super-k-mers of each batch of documents, one row per bucket. Rows without
-    text carry the places of windows that the batch itself repeats."""
+    """Packed super-k-mers of each batch of documents. Only they outlive a batch."""
     for batch in gathered(batches, "text", _BATCH_BYTES):
-        batch = batch.sort_by("doc_id")
-        words = split_texts(batch.column("text"))
-        where, first, second = _windows(words, length)
-        if not len(where):
-            continue
-        owner = np.searchsorted(words.first, where, side="right") - 1
-        doc = batch.column("doc_id").to_numpy()[owner]
-        at = where - words.first[owner]
-        known = _repeats(first, second, doc, at)
-        k = min(_MINIMISER, length)
-        key = _sliding_minimum(words.sequences(k, seed=2), length - k + 1)[where]
-        bucket = (mix(key, seed=3) % np.uint64(n_buckets)).astype(np.int32)
-
-        rows: dict[str, list] = {name: [] for name in ("bucket", "doc_id", "start", "size", "text")}
-        if known.any():
-            begin, end = _runs(doc[known], at[known] - np.arange(known.sum()))
-            rows["doc_id"].append(doc[known][begin].astype(np.int64).tobytes())
-            rows["start"].append(at[known][begin].astype(np.int32).tobytes())
-            rows["size"].append((end - begin).astype(np.int32).tobytes())
-            rows["bucket"].append(int(bucket[0]))
-            rows["text"].append(None)
-        new = np.flatnonzero(~known)
-        begin, end = _runs(owner[new], where[new] - np.arange(len(new)), bucket[new])
-        low, high = words.start[where[new[begin]]], words.end[where[new[end - 1]] + length - 1]
-        to = bucket[new[begin]]
-        order = np.argsort(to, kind="stable")
-        text = memoryview(words.data)
-        for a, b in zip(*_runs(to[order])):
-            mine = order[a:b]
-            rows["bucket"].append(int(to[mine[0]]))
-            rows["doc_id"].append(doc[new[begin[mine]]].astype(np.int64).tobytes())
-            rows["start"].append(at[new[begin[mine]]].astype(np.int32).tobytes())
-            rows["size"].append((high[mine] - low[mine]).astype(np.int32).tobytes())
-            piece = b"".join([text[i:j] for i, j in zip(low[mine].tolist(), high[mine].tolist())])
-            rows["text"].append(pa.compress(piece, codec="zstd", asbytes=True))
-        kinds = {"bucket": pa.int32()}
-        yield pa.record_batch([pa.array(v, type=kinds.get(k, pa.binary())) for k, v in rows.items()], names=list(rows))
+        packed = _pack_batch(batch, length, n_buckets)
+        if packed is not None:
+            yield packed
 
 
 def _settle(rows: pa.Table, length: int) -> pa.Table:
@@ -206,7 +213,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW) -> DataFrame
     joined = docs.join(spans.hint("shuffle_hash"), docs["doc_id"] == spans["_cut_id"], "left")
     added = {"text": "_cut.text", "n_words": "_cut.n_words", "n_removed": "_cut.n_removed"}
     names = [*docs.columns, *(x for x in added if x not in docs.columns)]
-    return joined.withColumn("_cut", F.arrow_udf(_cut, f"struct<{_CUT}>")(docs["text"], "_cut_spans")).select(*[F.col(added[x]).alias(x) if x in added else docs[x] for x in names])
+    cut = F.arrow_udf(_cut, f"struct<{_CUT}>").asNondeterministic()  # or a filter on the result would cut all texts once more
+    return joined.withColumn("_cut", cut(docs["text"], "_cut_spans")).select(*[F.col(added[x]).alias(x) if x in added else docs[x] for x in names])
 
 
 def repeated_passages(spark, folder: str) -> DataFrame:

@@ -54,3 +54,9 @@ def test_tables_match_brute_force(spark, data_root, folder):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{path}/documents.parquet").collect()]
     want = {k: (n, d, hashlib.sha256(" ".join(w).encode()).hexdigest()) for k, (n, d, w) in brute_force(rows).items()}
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in repeated_passages(spark, path).collect()} == want
+
+
+def test_a_filter_on_the_cut_texts_does_not_cut_twice(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "c")], "doc_id long, text string")
+    plan = remove_repeated_passages(docs).where("n_words > n_removed")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
