@@ -30,18 +30,31 @@ def count_citations(
     return annotations.groupBy(*by).agg(F.count_distinct("pmid").alias(alias))
 
 
-def count_all_nodes(citations: DataFrame, vocabulary: Vocabulary, alias: str = "citation_count") -> DataFrame:
-    """Distinct pmid of every annotated node of the whole tree.
+def node_numbers(vocabulary: Vocabulary) -> DataFrame:
+    """Every node that a descriptor reaches (``tree_number``) with a number (``node``)."""
+    nodes = vocabulary.closure.select("tree_number").distinct()
+    return vocabulary.side(nodes.select("tree_number", F.row_number().over(Window.orderBy("tree_number")).alias("node")))
+
+
+def numbered_closure(vocabulary: Vocabulary, numbers: DataFrame) -> DataFrame:
+    """The pairs of the closure as (descriptor, node), which take less room than tree numbers."""
+    return vocabulary.side(vocabulary.closure.join(numbers, "tree_number").select("descriptor", "node"))
+
+
+def nodes_by_citation(citations: DataFrame, vocabulary: Vocabulary, numbers: DataFrame) -> DataFrame:
+    """Per annotated pmid, the distinct ``nodes`` it reaches in the whole tree, as ``numbers`` has them.
 
     A citation reaches many nodes, so its headings are brought together by pmid,
-    each with its nodes as numbers, and only one citation's nodes are made distinct
-    at a time. The rows after that are counted in each task."""
-    pairs = vocabulary.closure
-    numbers = pairs.select("tree_number").distinct().select("tree_number", F.row_number().over(Window.orderBy("tree_number")).alias("node"))
-    numbers = vocabulary.side(numbers)
-    reached = pairs.join(numbers, "tree_number").groupBy("descriptor").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
+    each with its nodes, and only one citation's nodes are made distinct at a time."""
+    reached = numbered_closure(vocabulary, numbers).groupBy("descriptor").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
     headings = heading_rows(citations).select("pmid", "descriptor").join(vocabulary.side(reached), "descriptor")
-    nodes = headings.groupBy("pmid").agg(F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes"))
+    return headings.groupBy("pmid").agg(F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes"))
+
+
+def count_all_nodes(citations: DataFrame, vocabulary: Vocabulary, alias: str = "citation_count") -> DataFrame:
+    """Distinct pmid of every annotated node of the whole tree, counted in each task first."""
+    numbers = node_numbers(vocabulary)
+    nodes = nodes_by_citation(citations, vocabulary, numbers)
     counts = nodes.select(F.explode("nodes").alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias(alias))
     return counts.join(numbers, "node").select("tree_number", alias)
 

@@ -29,3 +29,20 @@ def test_nodes_are_counted_per_citation(spark, name):
     if name == "multi_root_report":
         expected = {node: n for node, n in expected.items() if "." in node}
     assert {r.tree_number: r[column] for r in found.collect()} == expected
+
+
+LINES = "line_no long, descriptor string, name string, tree_number string"
+HEADINGS = "headings array<struct<descriptor: string, major_topic: string>>"
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_journals_are_counted_per_citation(spark):
+    vocabulary = Vocabulary(spark.createDataFrame([(1, "D1", None, "A01.100"), (2, "D2", None, "B01")], LINES))
+    rows = [(i, "J1" if i < 20 else "J2", [("D1" if i < 20 else "D2", "N"), ("D9", "N")]) for i in range(60)]
+    rows += [(0, "J1", [("D1", "N")]), (1, None, None), (None, "J1", [("D2", "N")]), (99, "J1", [("D9", "N")])]
+    found = analysis.journal_subject_enrichment(spark.createDataFrame(rows, f"pmid long, journal string, {HEADINGS}"), vocabulary)
+    assert not re.search(r"keys=\[pmid#\d+L, tree_number#", plan_of(found))
+    assert {(r.journal, r.tree_number, r.citations) for r in found.collect()} == {("J1", "A01", 20), ("J1", "A01.100", 20), ("J2", "B01", 40)}
