@@ -96,10 +96,9 @@ def current_from_latest(latest: DataFrame) -> DataFrame:
     """Surviving keys with the winning record's columns; the version is the key's."""
     alive = latest.where(F.col("pos.kind") == RECORD)
     fields = latest.schema["record"].dataType.fieldNames()
-    cols = [
-        F.col("version").alias("pmid_version") if c == "pmid_version" else F.col(f"record.{c}").alias(c)
-        for c in fields
-    ]
+    # Taken from the key, pmid and version tell Spark that each citation's row is already in one place.
+    keys = {"pmid": F.col("pmid"), "pmid_version": F.col("version").alias("pmid_version")}
+    cols = [keys[c] if c in keys else F.col(f"record.{c}").alias(c) for c in fields]
     return alive.select(*cols)
 
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from citetree.operators import analysis, report
+from citetree.operators import analysis, history, report
 from citetree.operators.vocabulary import Vocabulary
 
 COUNTS = {
@@ -46,3 +46,16 @@ def test_journals_are_counted_per_citation(spark):
     found = analysis.journal_subject_enrichment(spark.createDataFrame(rows, f"pmid long, journal string, {HEADINGS}"), vocabulary)
     assert not re.search(r"keys=\[pmid#\d+L, tree_number#", plan_of(found))
     assert {(r.journal, r.tree_number, r.citations) for r in found.collect()} == {("J1", "A01", 20), ("J1", "A01.100", 20), ("J2", "B01", 40)}
+
+
+def test_versions_stay_where_their_records_are(spark):
+    vocabulary = Vocabulary(spark.createDataFrame([(1, "D1", None, "A01.100"), (2, "D2", None, "A01.200")], LINES))
+    records = spark.createDataFrame([(1, None, "f1", 1, "2025-01-01", [("D1", "N"), ("D2", "Y"), ("D2", "N")])], f"pmid long, pmid_version int, source_file string, file_pos int, loaded_at string, {HEADINGS}")
+    notices = spark.createDataFrame([], "pmid long, pmid_version int, source_file string, loaded_at string")
+    found = analysis.rollup_by_version(history.current_citations(records, notices, columns=["headings"]), vocabulary)
+    assert not re.search(r"hashpartitioning\(pmid#\d+L, pmid_version#", plan_of(found))
+    assert {tuple(map(str, r)) for r in found.collect()} == {
+        ("1", "1", "A01", "['D1', 'D2']", "True"),
+        ("1", "1", "A01.100", "['D1']", "False"),
+        ("1", "1", "A01.200", "['D2']", "True"),
+    }
