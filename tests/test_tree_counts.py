@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from citetree.operators import analysis, history, report
+from citetree.operators import analysis, history, report, upgrade
 from citetree.operators.vocabulary import Vocabulary
 
 COUNTS = {
@@ -59,3 +59,12 @@ def test_versions_stay_where_their_records_are(spark):
         ("1", "1", "A01.100", "['D1']", "False"),
         ("1", "1", "A01.200", "['D2']", "True"),
     }
+
+
+def test_changes_are_found_per_citation(spark):
+    old, new = (Vocabulary(spark.createDataFrame(lines, LINES)) for lines in ([(1, "D1", None, "A01.1"), (2, "D2", None, "A01.2")], [(1, "D1", None, "B01.1"), (2, "D2", None, "A01.2")]))
+    rows = [(1, [("D1", "N"), ("D1", "N")]), (2, [("D1", "N")]), (2, [("D2", "N"), (None, "N")]), (3, [("D2", "N")]), (None, [("D1", "N")])]
+    found = upgrade.changed_annotations(spark.createDataFrame(rows, f"pmid long, {HEADINGS}"), old, new)
+    assert not re.search(r"keys=\[pmid#\d+L, tree_number#", plan_of(found))
+    moved = {("A01.1", "removed"), ("B01", "added"), ("B01.1", "added")}
+    assert sorted(map(tuple, found.collect())) == sorted([(1, "A01", "removed"), *((p, *m) for p in (1, 2) for m in moved)])
