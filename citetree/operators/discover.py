@@ -3,9 +3,11 @@ descriptors that a citation's texts mention."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from citetree.operators.analysis import descriptor_sets, pairs_of
 from citetree.operators.annotate import heading_rows
@@ -47,9 +49,9 @@ def hidden_descriptor_links(
     return hidden.select(F.col("a").alias("descriptor_a"), F.col("b").alias("descriptor_b"), F.size("through").alias("links"), "through")
 
 
-def words_of(text: Column) -> Column:
-    """Runs of letters, marks and digits, in lower case."""
-    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)), F.lower)
+def spaced_words(text: Column) -> Column:
+    """Runs of letters, marks and digits, in lower case, with one space between them."""
+    return F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}\p{Nd}]+", " ")))
 
 
 def name_words(lines: DataFrame) -> DataFrame:
@@ -58,7 +60,36 @@ def name_words(lines: DataFrame) -> DataFrame:
     parts = F.split("name", ",")
     turned = F.when(F.size(parts) == 2, F.concat_ws(" ", parts[1], parts[0]))
     names = placements(lines).where("name is not null").select("descriptor", F.explode(F.array("name", turned)).alias("name"))
-    return names.select("descriptor", words_of(F.col("name")).alias("name")).where(F.size("name") > 0).distinct()
+    return names.select("descriptor", spaced_words(F.col("name")).alias("name")).where("name <> ''").distinct()
+
+
+def find_names(names: dict[str, list[str]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From rows (pmid, in_title, text), a row for each descriptor whose name the text has outside longer names."""
+    lengths: dict[str, list[int]] = {}  # of the names that begin with a word, longest first
+    for first, n in sorted({(name.split(" ")[0], name.count(" ") + 1) for name in names}, reverse=True):
+        lengths.setdefault(first, []).append(n)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, descriptors = [], []
+            for row, text in enumerate(batch.column("text")):
+                words, reached, own = text.as_py().split(" "), 0, set()
+                for start, word in enumerate(words):
+                    for n in lengths.get(word, ()):
+                        # What ends no later than an earlier mention lies inside it.
+                        if start + n <= reached:
+                            break
+                        if start + n <= len(words) and (name := " ".join(words[start : start + n])) in names:
+                            reached = start + n
+                            own.update(names[name])
+                            break
+                rows += [row] * len(own)
+                descriptors += own
+            at = pa.array(rows, pa.int64())
+            columns = [batch.column("pmid").take(at), batch.column("in_title").take(at), pa.array(descriptors, pa.string())]
+            yield pa.record_batch(columns, names=["pmid", "in_title", "descriptor"])
+
+    return found
 
 
 def vocabulary_mentions(citations: DataFrame, texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -68,23 +99,14 @@ def vocabulary_mentions(citations: DataFrame, texts: DataFrame, vocabulary: Voca
     a title mentions the descriptor, ``indexed`` whether a record has it as a
     heading. A mention inside a longer one doesn't count: ``bone`` in ``bone marrow``.
 
-    Every word of a text looks up the names that begin with it and the word after
-    it; only names found so are compared in full.
+    Texts are searched where they are read, and only what they mention is shuffled.
+    Every task holds the vocabulary's names.
     """
-    sources = [df.select("pmid", F.col(column).alias("text"), F.lit(column == "title").alias("in_title")) for df in (citations, texts) for column in ("title", "abstract")]
-    every = sources[0].unionAll(sources[1]).unionAll(sources[2]).unionAll(sources[3])
-    split = every.where("pmid is not null and text is not null").select("pmid", "in_title", words_of(F.col("text")).alias("words")).distinct()
-    # Names of one word are looked up by that word alone.
-    starts = split.select("*", F.xxhash64("words").alias("text_id"), F.posexplode("words").alias("start", "first"))
-    following = F.get("words", F.col("start") + 1)
-    starts = starts.select("*", F.explode(F.array(F.array("first"), F.when(following.isNotNull(), F.array(F.col("first"), following)))).alias("begins"))
-    names = vocabulary.side(name_words(vocabulary.lines).groupBy("name").agg(F.collect_set("descriptor").alias("descriptors")))
-    names = names.withColumn("begins", F.slice("name", 1, 2))
-    found = starts.join(names, "begins").where(F.slice("words", F.col("start") + 1, F.size("name")) == F.col("name"))
-    found = found.select("pmid", "in_title", "text_id", "start", (F.col("start") + F.size("name")).alias("end"), "descriptors")
-    # By start, longer ones first: a mention lies inside another if one before it ends as late.
-    before = Window.partitionBy("pmid", "in_title", "text_id").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
-    outer = found.withColumn("reached", F.max("end").over(before)).where("reached is null or reached < end")
-    mentions = outer.select("pmid", "in_title", F.explode("descriptors").alias("descriptor")).groupBy("pmid", "descriptor").agg(F.max("in_title").alias("in_title"))
+    fields = F.array(*[F.struct(F.lit(c == "title").alias("in_title"), F.col(c).alias("text")) for c in ("title", "abstract")])
+    every = citations.select("pmid", F.inline(fields)).unionAll(texts.select("pmid", F.inline(fields)))
+    every = every.where("pmid is not null and text is not null").select("pmid", "in_title", spaced_words(F.col("text")).alias("text"))
+    names = name_words(vocabulary.lines).groupBy("name").agg(F.collect_list("descriptor").alias("descriptors"))
+    found = every.mapInArrow(find_names({r.name: r.descriptors for r in names.toLocalIterator()}), "pmid long, in_title boolean, descriptor string")
+    mentions = found.groupBy("pmid", "descriptor").agg(F.max("in_title").alias("in_title"))
     headings = heading_rows(citations).select("pmid", "descriptor", F.lit(True).alias("has_heading")).distinct()
     return mentions.join(headings, ["pmid", "descriptor"], "left").select("pmid", "descriptor", "in_title", F.coalesce("has_heading", F.lit(False)).alias("indexed"))

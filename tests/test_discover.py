@@ -57,3 +57,9 @@ def test_longer_and_turned_names(spark):
     texts = spark.createDataFrame([(2, "", "Marrow"), (None, "Bone", None)], "pmid long, title string, abstract string")
     got = {tuple(r) for r in vocabulary_mentions(citations, texts, Vocabulary(lines)).collect()}
     assert got == {(1, "D2", True, True), (1, "D3", True, False), (2, "D4", False, False), (2, "D1", False, False)}
+
+
+def test_texts_are_searched_where_they_are_read(spark, small):
+    """A row for each word, with the text it stands in, takes time that grows with the square of a text's length."""
+    plan = table_jobs.vocabulary_mentions(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "posexplode" not in plan
