@@ -20,7 +20,7 @@ FREQUENT = 256  # documents from which a word has a row of the matrix; other wor
 _TEXTS = 256  # documents scored at a time
 
 
-def _joined_ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+def joined_ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The numbers start[i] to start[i] + length[i] - 1 for each i, one range after the other."""
     before = np.cumsum(length) - length
     return np.arange(length.sum()) + np.repeat(start - before, length)
@@ -76,7 +76,7 @@ def packed_indexed(n_blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             for block in np.unique(ids % n_blocks):
                 mine = np.flatnonzero(ids % n_blocks == block)
                 texts = owner[mine]
-                rows.append(_row(block, INDEXED, words[_joined_ranges(first[texts], lengths[texts])], lengths[texts], ids[mine] // n_blocks))
+                rows.append(_row(block, INDEXED, words[joined_ranges(first[texts], lengths[texts])], lengths[texts], ids[mine] // n_blocks))
             if rows:
                 yield _batch(rows)
 
@@ -159,7 +159,7 @@ class _Block:
             own, text = word[first[at] : first[stop]], np.repeat(np.arange(stop - at), lengths[at:stop])
             text, own = text[own >= self.n_frequent], own[own >= self.n_frequent]
             n = self.rare_first[own + 1] - self.rare_first[own]
-            cells = _joined_ranges(self.rare_first[own], n)
+            cells = joined_ranges(self.rare_first[own], n)
             np.add.at(sums, (np.repeat(text, n), self.rare_ids[cells]), self.rare_weights[cells])
             text, descriptor = np.nonzero(sums >= least - 1e-9 - self.prior)
             score = self.prior[descriptor] + sums[text, descriptor]

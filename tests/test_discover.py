@@ -1,9 +1,12 @@
-"""Mentions of vocabulary names equal those that a plain search finds."""
+"""Hidden links and mentions of vocabulary names equal those that a plain search finds."""
+
+from collections import Counter
+from itertools import combinations
 
 import pytest
 import regex
 
-from citetree.operators.discover import vocabulary_mentions
+from citetree.operators.discover import hidden_descriptor_links, vocabulary_mentions
 from citetree.operators.vocabulary import Vocabulary
 from citetree.plans import table_jobs
 
@@ -63,3 +66,28 @@ def test_texts_are_searched_where_they_are_read(spark, small):
     """A row for each word, with the text it stands in, takes time that grows with the square of a text's length."""
     plan = table_jobs.vocabulary_mentions(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "MapInArrow" in plan and "posexplode" not in plan
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_hidden_links_between_blocks(spark, request, which):
+    folder = request.getfixturevalue(which)
+    citations, lines = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("citations", "descriptor_tree"))
+    known = {r.descriptor for r in lines.collect() if r.descriptor is not None and r.tree_number is not None}
+    sets = {}
+    for r in citations.collect():
+        own = {h.descriptor for h in r.headings or [] if h is not None} & known
+        if r.pmid is not None and own:
+            sets.setdefault(r.pmid, set()).update(own)
+    n = Counter(d for s in sets.values() for d in s)
+    both = Counter(p for s in sets.values() for p in combinations(sorted(s), 2))
+    links = {}
+    for (a, b), k in both.items():
+        if k >= 2 and k * len(sets) >= n[a] * n[b]:
+            links.setdefault(a, set()).add(b)
+            links.setdefault(b, set()).add(a)
+    pairs = {(a, b): sorted(links[a] & links[b]) for a, b in combinations(sorted(links), 2) if (a, b) not in both}
+    expected = {(*p, len(t), tuple(t)) for p, t in pairs.items() if t}
+    found = hidden_descriptor_links(citations, Vocabulary(lines), min_citations=2, min_lift=1, min_links=1, block=100)
+    got = [(r.descriptor_a, r.descriptor_b, r.links, tuple(r.through)) for r in found.collect()]
+    assert len(got) == len(set(got)) > 0
+    assert set(got) == expected
