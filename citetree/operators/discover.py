@@ -136,8 +136,8 @@ def find_names(names: dict[str, list[str]]) -> Callable[[Iterator[pa.RecordBatch
             rows, descriptors = [], []
             for row, text in enumerate(batch.column("text")):
                 words, reached, own = text.as_py().split(" "), 0, set()
-                for start, word in enumerate(words):
-                    for n in lengths.get(word, ()):
+                for start in [i for i, word in enumerate(words) if word in lengths]:
+                    for n in lengths[words[start]]:
                         # What ends no later than an earlier mention lies inside it.
                         if start + n <= reached:
                             break
